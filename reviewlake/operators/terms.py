@@ -110,9 +110,9 @@ def collocations(reviews: DataFrame, stop_words: Sequence[str], group_cols: Sequ
         s = s.withColumn("N", F.lit(folded.agg(F.sum("n")).first()[0] or 0).cast("long"))
     k12, k1, k2, N = (F.col("c12").cast("double"), F.col("c1").cast("double"),
                       F.col("c2").cast("double"), F.col("N").cast("double"))
-    p = k2 / N
-    p1 = k12 / k1
-    p2 = (k2 - k12) / (N - k1)
+    p = F.try_divide(k2, N)
+    p1 = F.try_divide(k12, k1)
+    p2 = F.try_divide(k2 - k12, N - k1)
     score = -2 * (_log_likelihood(k12, k1, p) + _log_likelihood(k2 - k12, N - k1, p)
                   - _log_likelihood(k12, k1, p1) - _log_likelihood(k2 - k12, N - k1, p2))
     score = F.when((N <= k1) | (N <= k2), F.lit(0.0)).otherwise(score)
