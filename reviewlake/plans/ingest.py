@@ -75,12 +75,16 @@ def collect_google(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows
 
 
-def ingest(targets: DataFrame, captures: DataFrame, records: DataFrame, root: str) -> DataFrame:
+def ingest(targets: DataFrame, captures: DataFrame, records: DataFrame, root: str,
+           feeds: tuple[str, ...] = schemas.FEEDS) -> DataFrame:
     """Collect the targeted apps into the snapshots under `root`; return the run report.
 
     Report columns: feed, app_id, n_reviews (rows in the new snapshot, NULL when
     not refreshed), max_offset (largest cursor of full non-final API pages),
     refreshed. Untargeted apps and apps whose crawl failed keep their snapshot.
+    Each feed's apps are replaced in one atomic per-app overwrite, so a run
+    stopped midway can simply be run again: finished apps are rewritten with
+    the same rows. `feeds` limits the run to some feeds.
     """
     caps = select_target_captures(captures, targets)
 
@@ -97,15 +101,17 @@ def ingest(targets: DataFrame, captures: DataFrame, records: DataFrame, root: st
         F.max(F.when(full & (F.instr("page.next", "offset=") > 0) & (cursor != ""),
                      cursor.try_cast("long"))).alias("max_offset"))
     api_ok = api_report.where("refreshed").select("app_id")
-    write_raw_snapshot(unnest_api_pages(keep_ok_responses(pages)).join(api_ok, "app_id", "left_semi"),
-                       root, schemas.APPLE_API, refreshed_apps=api_ok)
+    if schemas.APPLE_API in feeds:
+        write_raw_snapshot(unnest_api_pages(keep_ok_responses(pages)).join(api_ok, "app_id", "left_semi"),
+                           root, schemas.APPLE_API, refreshed_apps=api_ok)
 
     # Apple web page: replaced only when every page request succeeded.
     web = caps.where(F.col("feed") == schemas.APPLE_WEB)
     web_verdict = web.groupBy("app_id").agg(F.bool_and(F.col("status") == 200).alias("refreshed"))
     web_ok = web_verdict.where("refreshed").select("app_id")
     cards = apple_web_rows(web.join(web_ok, "app_id", "left_semi")).persist()
-    write_raw_snapshot(cards, root, schemas.APPLE_WEB, refreshed_apps=web_ok)
+    if schemas.APPLE_WEB in feeds:
+        write_raw_snapshot(cards, root, schemas.APPLE_WEB, refreshed_apps=web_ok)
     web_counts = cards.groupBy("app_id").agg(F.count(F.lit(1)).alias("n_rows"))
     web_report = web_verdict.join(web_counts, "app_id", "left").select(
         "app_id", "refreshed", F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
@@ -113,8 +119,9 @@ def ingest(targets: DataFrame, captures: DataFrame, records: DataFrame, root: st
 
     # Google records: always a full refresh of the fetched apps.
     recs = select_target_records(records, targets)
-    write_raw_snapshot(google_rows(recs), root, schemas.GOOGLE,
-                       refreshed_apps=recs.select("app_id").distinct())
+    if schemas.GOOGLE in feeds:
+        write_raw_snapshot(google_rows(recs), root, schemas.GOOGLE,
+                           refreshed_apps=recs.select("app_id").distinct())
     google_report = recs.groupBy("app_id").agg(F.count(F.lit(1)).alias("n_rows")).select(
         "app_id", F.lit(True).alias("refreshed"), "n_rows",
         F.lit(None).cast("long").alias("max_offset"))
@@ -125,9 +132,11 @@ def ingest(targets: DataFrame, captures: DataFrame, records: DataFrame, root: st
                          F.col("max_offset").cast("long").alias("max_offset"),
                          F.col("refreshed"))
 
-    report = (shape(api_report, schemas.APPLE_API)
-              .unionByName(shape(web_report, schemas.APPLE_WEB))
-              .unionByName(shape(google_report, schemas.GOOGLE)))
+    parts = {schemas.APPLE_API: api_report, schemas.APPLE_WEB: web_report, schemas.GOOGLE: google_report}
+    report = None
+    for feed in feeds:
+        part = shape(parts[feed], feed)
+        report = part if report is None else report.unionByName(part)
     # The report is small (one row per app and feed): materialize it into the
     # shared checkpoint folder before the persisted cards are released.
     session.ensure_checkpoint_dir(targets.sparkSession)
