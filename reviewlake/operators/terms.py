@@ -62,12 +62,13 @@ def fold_plurals(freqs: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
 
 
 def _adjacent_pairs(reviews: DataFrame, group_cols: Sequence[str]) -> DataFrame:
-    t = tokenize("review")
-    n = F.size(t) - 1
-    pairs = F.zip_with(F.slice(t, F.lit(1), n), F.slice(t, F.lit(2), n),
+    # Tokens are projected once; the explode below then reads the column
+    # instead of re-running the tokenizer for every use.
+    toks = reviews.select(*group_cols, tokenize("review").alias("t")).where(F.size("t") >= 2)
+    n = F.size("t") - 1
+    pairs = F.zip_with(F.slice("t", F.lit(1), n), F.slice("t", F.lit(2), n),
                        lambda a, b: F.struct(a.alias("w1"), b.alias("w2")))
-    return (reviews.where(F.size(t) >= 2)
-            .select(*group_cols, F.explode(pairs).alias("p"))
+    return (toks.select(*group_cols, F.explode(pairs).alias("p"))
             .select(*group_cols, "p.w1", "p.w2"))
 
 
@@ -152,13 +153,17 @@ def top_terms(reviews: DataFrame, stop_words: Sequence[str], k: int = 200,
 
 
 def term_frequencies_by_app(reviews: DataFrame, stop_words: Sequence[str]) -> DataFrame:
-    """Per (store, app): occurrences of each term and reviews containing it."""
+    """Per (store, app): occurrences of each term and reviews containing it.
+
+    One pass: each token occurrence is counted, and the first occurrence of a
+    term within its review also counts the review.
+    """
     group = ["store", "app_id"]
-    n = term_frequencies(reviews, stop_words, group)
-    kept = F.array_distinct(drop_stop_words(tokenize("review"), stop_words))
-    docs = (reviews.select(*group, F.explode(kept).alias("term"))
-            .groupBy(*group, "term").agg(F.count(F.lit(1)).alias("n_reviews")))
-    return join_null_safe(n, docs, group + ["term"]).select(*group, "term", "n", "n_reviews")
+    kept = reviews.select(*group, drop_stop_words(tokenize("review"), stop_words).alias("kept"))
+    occ = kept.select(*group, "kept", F.posexplode("kept").alias("pos", "term"))
+    first = F.array_position("kept", F.col("term")) == F.col("pos") + 1
+    return (occ.groupBy(*group, "term")
+            .agg(F.count(F.lit(1)).alias("n"), F.count(F.when(first, 1)).alias("n_reviews")))
 
 
 def bigram_counts(reviews: DataFrame) -> DataFrame:
@@ -205,11 +210,12 @@ def keyword_mentions(reviews: DataFrame, keywords: Sequence[str] = DEFAULT_KEYWO
           .select("keyword", F.array_join(tokenize("keyword"), " ").alias("phrase"))
           .where(F.col("phrase") != "").collect())
     padded = F.concat(F.lit(" "), F.array_join(tokenize("review"), " "), F.lit(" "))
-    hits = F.array(*[F.when(F.instr(padded, F.lit(f" {row.phrase} ")) > 0, F.lit(row.keyword))
+    hits = F.array(*[F.when(F.instr("padded", F.lit(f" {row.phrase} ")) > 0, F.lit(row.keyword))
                      for row in kw])
-    dated = reviews.where(F.col("review_date").isNotNull() & F.col("review").isNotNull())
-    mentions = (dated.select("store", "app_id", week_start("review_date").alias("week"), "rating",
-                             F.explode(hits).alias("keyword"))
+    dated = (reviews.where(F.col("review_date").isNotNull() & F.col("review").isNotNull())
+             .select("store", "app_id", week_start("review_date").alias("week"), "rating",
+                     padded.alias("padded")))
+    mentions = (dated.select("store", "app_id", "week", "rating", F.explode(hits).alias("keyword"))
                 .where(F.col("keyword").isNotNull()))
     return (mentions.groupBy("store", "app_id", "week", "keyword")
             .agg(F.count(F.lit(1)).alias("n"),
