@@ -62,5 +62,5 @@ def drop_stop_words(tokens: Column, stop_words: Iterable[str]) -> Column:
     words = sorted({w.lower() for w in stop_words})
     if not words:
         return tokens
-    stop = F.array(*[F.lit(w) for w in words])
-    return F.filter(tokens, lambda t: ~F.array_contains(stop, t))
+    # A long IN list is planned as a hash-set lookup (InSet), one probe per token.
+    return F.filter(tokens, lambda t: ~t.isin(words))
