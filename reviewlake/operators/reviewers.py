@@ -84,26 +84,25 @@ def review_rings(reviews: DataFrame, min_chars: int = 30, min_size: int = 3) ->
 
     Labels (the smallest name of a component) propagate over the name-text graph
     by repeated joins and min-aggregations until no label changes; each round is
-    checkpointed to cut lineage. Texts posted by a single name link nothing and
+    written to the shared checkpoint folder to cut lineage. Texts posted by a single name link nothing and
     are dropped first.
     """
     from reviewlake import session
 
-    spark = reviews.sparkSession
-    session.ensure_checkpoint_dir(spark)
     text = trim_whitespace("review")
     edges = (reviews.where(F.col("user_name").isNotNull() & (F.length(text) >= min_chars))
              .select("user_name", text.alias("text")).distinct())
     linking = (edges.groupBy("text").agg(F.count(F.lit(1)).alias("names"))
                .where(F.col("names") >= 2).select("text"))
-    edges = edges.join(linking, "text", "left_semi").checkpoint()
-    labels = edges.select("user_name").distinct().withColumn("label", F.col("user_name")).checkpoint()
+    edges = session.materialize(edges.join(linking, "text", "left_semi"), "ring-edges")
+    labels = session.materialize(
+        edges.select("user_name").distinct().withColumn("label", F.col("user_name")), "ring-labels")
     while True:
         text_label = (edges.join(labels, "user_name")
                       .groupBy("text").agg(F.min("label").alias("label")))
-        new_labels = (edges.join(text_label, "text")
-                      .groupBy("user_name").agg(F.min("label").alias("label"))
-                      .checkpoint())
+        new_labels = session.materialize(
+            edges.join(text_label, "text").groupBy("user_name").agg(F.min("label").alias("label")),
+            "ring-labels")
         settled = (new_labels.alias("n").join(labels.alias("o"), "user_name")
                    .where(F.col("n.label") != F.col("o.label")).isEmpty())
         labels = new_labels

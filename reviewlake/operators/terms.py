@@ -61,6 +61,19 @@ def fold_plurals(freqs: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
             .agg(F.sum("n").alias("n")))
 
 
+def vocabulary(reviews: DataFrame, stop_words: Sequence[str], group_cols: Sequence[str] = ()) -> DataFrame:
+    """Term counts with their plural-folding target, materialized once.
+
+    The vocabulary feeds several branches of the phrase statistics (folded
+    counts, word mapping, totals); writing it once to the shared checkpoint
+    folder computes it a single time and cuts the lineage back to the scan.
+    """
+    from reviewlake import session
+
+    return session.materialize(
+        plural_targets(term_frequencies(reviews, stop_words, group_cols), group_cols), "vocabulary")
+
+
 def _adjacent_pairs(reviews: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     # Tokens are projected once; the explode below then reads the column
     # instead of re-running the tokenizer for every use.
@@ -89,7 +102,7 @@ def collocations(reviews: DataFrame, stop_words: Sequence[str], group_cols: Sequ
     group_cols = list(group_cols)
     stop = sorted({w.lower() for w in stop_words})
     if targets is None:
-        targets = plural_targets(term_frequencies(reviews, stop_words, group_cols), group_cols)
+        targets = vocabulary(reviews, stop_words, group_cols)
     folded = targets.groupBy(*group_cols, F.col("target").alias("term")).agg(F.sum("n").alias("n"))
     mapping = targets.select(*group_cols, "term", "target")
     pairs = _adjacent_pairs(reviews, group_cols)
@@ -131,7 +144,7 @@ def top_terms(reviews: DataFrame, stop_words: Sequence[str], k: int = 200,
     count is subtracted from both of its words and counts <= 0 are dropped.
     """
     group_cols = list(group_cols)
-    targets = plural_targets(term_frequencies(reviews, stop_words, group_cols), group_cols)
+    targets = vocabulary(reviews, stop_words, group_cols)
     folded = targets.groupBy(*group_cols, F.col("target").alias("term")).agg(F.sum("n").alias("n"))
     coll = collocations(reviews, stop_words, group_cols, targets=targets)
     used = (coll.select(*group_cols, F.col("w1").alias("term"), "n")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC calendar for days and weeks, adaptive
 # execution for runtime re-planning (partition coalescing, skew-join splitting,
@@ -61,3 +61,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write `df` once as Parquet under the shared checkpoint folder and read it back.
+
+    Cuts the lineage like a checkpoint but computes the plan a single time; the
+    data survives the loss of any executor.
+    """
+    path = new_run_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
