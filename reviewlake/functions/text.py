@@ -43,11 +43,15 @@ def tokenize(c: Column | str) -> Column:
 
     Lowercase, take maximal runs of letters/numbers/underscore (apostrophes
     allowed after the first character), cut a trailing "'s" and drop tokens
-    made only of digits.
+    made only of digits. Tokens never contain a space, so the last two steps
+    run as plain regular expressions over the tokens joined by spaces; every
+    step is a built-in expression that stays inside generated code.
     """
     raw = F.regexp_extract_all(F.lower(_col(c)), F.lit(TOKEN_PATTERN), 0)
-    cut = F.transform(raw, lambda t: F.regexp_replace(t, "'s$", ""))
-    return F.filter(cut, lambda t: ~t.rlike(r"^\p{Nd}+$"))
+    joined = F.array_join(raw, " ")
+    cut = F.regexp_replace(joined, r"'s(?= |$)", "")
+    no_numbers = F.regexp_replace(cut, r"(?<![^ ])\p{Nd}+(?![^ ])", "")
+    return F.array_remove(F.split(no_numbers, " "), "")
 
 
 def default_stop_words(spark: SparkSession) -> list[str]:

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlake.functions import drop_stop_words, tokenize, week_start
+from reviewlake.functions import tokenize, week_start
 from reviewlake.operators.ranking import join_null_safe, top_k_per_group
 
 # Collocation scores above this log-likelihood ratio are kept (Dunning 1993).
@@ -30,8 +30,9 @@ def tokenize_reviews(reviews: DataFrame) -> DataFrame:
 
 def _terms(reviews: DataFrame, stop_words: Sequence[str], group_cols: Sequence[str],
            extra: Sequence[Column] = ()) -> DataFrame:
-    kept = drop_stop_words(tokenize("review"), stop_words)
-    return reviews.select(*group_cols, *extra, F.explode(kept).alias("term"))
+    stop = sorted({w.lower() for w in stop_words})
+    terms = reviews.select(*group_cols, *extra, F.explode(tokenize("review")).alias("term"))
+    return terms.where(~F.col("term").isin(stop)) if stop else terms
 
 
 def term_frequencies(reviews: DataFrame, stop_words: Sequence[str],
@@ -61,17 +62,33 @@ def fold_plurals(freqs: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
             .agg(F.sum("n").alias("n")))
 
 
-def vocabulary(reviews: DataFrame, stop_words: Sequence[str], group_cols: Sequence[str] = ()) -> DataFrame:
-    """Term counts with their plural-folding target, materialized once.
+def word_followers(reviews: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
+    """(group..., w1, w2, c): how often token w1 is followed by w2 within a review.
 
-    The vocabulary feeds several branches of the phrase statistics (folded
-    counts, word mapping, totals); writing it once to the shared checkpoint
-    folder computes it a single time and cuts the lineage back to the scan.
+    w2 is NULL for a review's last token, so every token occurrence is counted
+    exactly once as w1: summing c over w2 gives the token counts, and rows with
+    a w2 give the adjacent-pair counts. One tokenizer pass feeds both, and the
+    result (distinct pairs, far fewer than tokens) is written once to the shared
+    checkpoint folder so every later branch reads the small table.
     """
     from reviewlake import session
 
-    return session.materialize(
-        plural_targets(term_frequencies(reviews, stop_words, group_cols), group_cols), "vocabulary")
+    toks = reviews.select(*group_cols, tokenize("review").alias("t")).where(F.size("t") >= 1)
+    following = F.slice("t", F.lit(2), F.greatest(F.size("t") - 1, F.lit(0)))
+    # arrays_zip pads the shorter array with NULL: the last token gets w2 = NULL.
+    pairs = F.arrays_zip(F.col("t").alias("w1"), following.alias("w2"))
+    counts = (toks.select(*group_cols, F.explode(pairs).alias("p"))
+              .groupBy(*group_cols, F.col("p.w1").alias("w1"), F.col("p.w2").alias("w2"))
+              .agg(F.count(F.lit(1)).alias("c")))
+    return session.materialize(counts, "word-followers")
+
+
+def vocabulary(followers: DataFrame, stop_words: Sequence[str], group_cols: Sequence[str] = ()) -> DataFrame:
+    """Non-stop-word term counts with their plural-folding target, from `word_followers`."""
+    stop = sorted({w.lower() for w in stop_words})
+    kept = followers.where(~F.col("w1").isin(stop)) if stop else followers
+    freqs = kept.groupBy(*group_cols, F.col("w1").alias("term")).agg(F.sum("c").alias("n"))
+    return plural_targets(freqs, group_cols)
 
 
 def _adjacent_pairs(reviews: DataFrame, group_cols: Sequence[str]) -> DataFrame:
@@ -79,8 +96,7 @@ def _adjacent_pairs(reviews: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     # instead of re-running the tokenizer for every use.
     toks = reviews.select(*group_cols, tokenize("review").alias("t")).where(F.size("t") >= 2)
     n = F.size("t") - 1
-    pairs = F.zip_with(F.slice("t", F.lit(1), n), F.slice("t", F.lit(2), n),
-                       lambda a, b: F.struct(a.alias("w1"), b.alias("w2")))
+    pairs = F.arrays_zip(F.slice("t", F.lit(1), n).alias("w1"), F.slice("t", F.lit(2), n).alias("w2"))
     return (toks.select(*group_cols, F.explode(pairs).alias("p"))
             .select(*group_cols, "p.w1", "p.w2"))
 
@@ -92,7 +108,7 @@ def _log_likelihood(k: Column, n: Column, x: Column) -> Column:
 
 def collocations(reviews: DataFrame, stop_words: Sequence[str], group_cols: Sequence[str] = (),
                  min_score: float = MIN_COLLOCATION_SCORE,
-                 targets: DataFrame | None = None) -> DataFrame:
+                 followers: DataFrame | None = None) -> DataFrame:
     """Adjacent word pairs far more frequent than chance: (group..., term, n, score, w1, w2).
 
     Pairs are taken within one review before stop-word removal, pairs holding
@@ -101,18 +117,19 @@ def collocations(reviews: DataFrame, stop_words: Sequence[str], group_cols: Sequ
     """
     group_cols = list(group_cols)
     stop = sorted({w.lower() for w in stop_words})
-    if targets is None:
-        targets = vocabulary(reviews, stop_words, group_cols)
+    if followers is None:
+        followers = word_followers(reviews, group_cols)
+    targets = vocabulary(followers, stop_words, group_cols)
     folded = targets.groupBy(*group_cols, F.col("target").alias("term")).agg(F.sum("n").alias("n"))
     mapping = targets.select(*group_cols, "term", "target")
-    pairs = _adjacent_pairs(reviews, group_cols)
+    raw = followers.where(F.col("w2").isNotNull())
     if stop:
-        pairs = pairs.where(~F.col("w1").isin(stop) & ~F.col("w2").isin(stop))
+        raw = raw.where(~F.col("w1").isin(stop) & ~F.col("w2").isin(stop))
     m1 = mapping.select(*group_cols, F.col("term").alias("w1"), F.col("target").alias("f1"))
     m2 = mapping.select(*group_cols, F.col("term").alias("w2"), F.col("target").alias("f2"))
-    pairs = join_null_safe(join_null_safe(pairs, m1, group_cols + ["w1"]), m2, group_cols + ["w2"])
-    c12 = pairs.groupBy(*group_cols, F.col("f1").alias("w1"), F.col("f2").alias("w2")).agg(
-        F.count(F.lit(1)).alias("c12"))
+    raw = join_null_safe(join_null_safe(raw, m1, group_cols + ["w1"]), m2, group_cols + ["w2"])
+    c12 = raw.groupBy(*group_cols, F.col("f1").alias("w1"), F.col("f2").alias("w2")).agg(
+        F.sum("c").alias("c12"))
     c1 = folded.select(*group_cols, F.col("term").alias("w1"), F.col("n").alias("c1"))
     c2 = folded.select(*group_cols, F.col("term").alias("w2"), F.col("n").alias("c2"))
     s = join_null_safe(join_null_safe(c12, c1, group_cols + ["w1"]), c2, group_cols + ["w2"])
@@ -144,9 +161,10 @@ def top_terms(reviews: DataFrame, stop_words: Sequence[str], k: int = 200,
     count is subtracted from both of its words and counts <= 0 are dropped.
     """
     group_cols = list(group_cols)
-    targets = vocabulary(reviews, stop_words, group_cols)
+    followers = word_followers(reviews, group_cols)
+    targets = vocabulary(followers, stop_words, group_cols)
     folded = targets.groupBy(*group_cols, F.col("target").alias("term")).agg(F.sum("n").alias("n"))
-    coll = collocations(reviews, stop_words, group_cols, targets=targets)
+    coll = collocations(reviews, stop_words, group_cols, followers=followers)
     used = (coll.select(*group_cols, F.col("w1").alias("term"), "n")
             .unionByName(coll.select(*group_cols, F.col("w2").alias("term"), "n"))
             .groupBy(*group_cols, "term").agg(F.sum("n").alias("used")))
@@ -172,9 +190,12 @@ def term_frequencies_by_app(reviews: DataFrame, stop_words: Sequence[str]) -> Da
     term within its review also counts the review.
     """
     group = ["store", "app_id"]
-    kept = reviews.select(*group, drop_stop_words(tokenize("review"), stop_words).alias("kept"))
-    occ = kept.select(*group, "kept", F.posexplode("kept").alias("pos", "term"))
-    first = F.array_position("kept", F.col("term")) == F.col("pos") + 1
+    stop = sorted({w.lower() for w in stop_words})
+    toks = reviews.select(*group, tokenize("review").alias("t"))
+    occ = toks.select(*group, "t", F.posexplode("t").alias("pos", "term"))
+    if stop:
+        occ = occ.where(~F.col("term").isin(stop))
+    first = F.array_position("t", F.col("term")) == F.col("pos") + 1
     return (occ.groupBy(*group, "term")
             .agg(F.count(F.lit(1)).alias("n"), F.count(F.when(first, 1)).alias("n_reviews")))
 
@@ -242,8 +263,7 @@ def heavy_hitter_terms(reviews: DataFrame, stop_words: Sequence[str], k: int = 1
     Counting is one grouped aggregation whose per-task state is bounded and
     spills; only terms above the support threshold leave it.
     """
-    kept = drop_stop_words(tokenize("review"), stop_words)
-    total = reviews.where(F.col("review").isNotNull()).agg(F.sum(F.size(kept))).first()[0] or 0
+    total = _terms(reviews, stop_words, []).count()
     return (term_frequencies(reviews, stop_words)
             .where(F.col("n") >= F.lit(total * min_share))
             .orderBy(F.col("n").desc(), F.col("term").asc()).limit(k)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlake import schemas, session
@@ -17,9 +19,14 @@ def open_tables(spark: SparkSession, tables_dir: str) -> Tables:
 
 
 def store_snapshots(tables: Tables, root: str) -> None:
-    """Store each feed's snapshot table as per-app JSON snapshots under `root`."""
-    for feed in schemas.FEEDS:
-        write_raw_snapshot(tables.snapshot(feed), root, feed)
+    """Store each feed's snapshot table as per-app JSON snapshots under `root`.
+
+    The three feeds are independent, so their writes run as concurrent Spark jobs.
+    """
+    with ThreadPoolExecutor(max_workers=len(schemas.FEEDS)) as pool:
+        for done in [pool.submit(write_raw_snapshot, tables.snapshot(feed), root, feed)
+                     for feed in schemas.FEEDS]:
+            done.result()
 
 
 def all_reviews_from_snapshots(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reviewlake import schemas
-from reviewlake.functions import clean_review, drop_stop_words, is_star_rating, parse_review_time, tokenize
+from reviewlake.functions import clean_review, is_star_rating, parse_review_time, tokenize
 
 # State store for large keyed state (for example every review id seen):
 # RocksDB keeps it on local disk with changelog checkpoints instead of the JVM heap.
@@ -74,8 +74,11 @@ def low_rating_alerts(daily: DataFrame, min_rated: int = 20, min_low_share: floa
 
 def term_counts(rows: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     """Running occurrences of non-stop-word tokens of the cleaned review text."""
-    kept = drop_stop_words(tokenize(clean_review("content")), stop_words)
-    return rows.select(F.explode(kept).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    stop = sorted({w.lower() for w in stop_words})
+    terms = rows.select(F.explode(tokenize(clean_review("content"))).alias("term"))
+    if stop:
+        terms = terms.where(~F.col("term").isin(stop))
+    return terms.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
 
 
 def replace_output(path: str, finish=None):
