@@ -689,6 +689,86 @@ SELECT term, count(*) AS n FROM (SELECT unnest({_kept(_clean('content'))}) AS te
 GROUP BY term
 """
 
+def _json_int(j: str, path: str) -> str:
+    return (f"CASE WHEN json_type({j}, '{path}') IN ('UBIGINT', 'BIGINT') "
+            f"THEN TRY_CAST(json_extract({j}, '{path}') AS INTEGER) END")
+
+
+def _json_str(j: str, path: str) -> str:
+    return f"CASE WHEN json_type({j}, '{path}') <> 'NULL' THEN json_extract_string({j}, '{path}') END"
+
+
+def _json_time(j: str, path: str) -> str:
+    return (f"CASE WHEN json_type({j}, '{path}') = 'VARCHAR' THEN "
+            f"timezone('UTC', TRY_CAST(json_extract_string({j}, '{path}') AS TIMESTAMPTZ)) END")
+
+
+_API_ROWS = f"""
+WITH p AS ({_PAGES}),
+e AS (SELECT app_id, next, n_data, unnest(json_extract(j, '$.data[*]')) AS el
+      FROM p WHERE feed = 'apple_api' AND status = 200 AND parsed)
+SELECT {_json_str('el', '$.id')} AS id, {_json_str('el', '$.type')} AS type,
+       CASE WHEN json_type(el, '$.attributes') = 'OBJECT' THEN struct_pack(
+         date := {_json_time('el', '$.attributes.date')},
+         developerResponse := CASE WHEN json_type(el, '$.attributes.developerResponse') = 'OBJECT'
+           THEN struct_pack(id := {_json_int('el', '$.attributes.developerResponse.id')},
+                            body := {_json_str('el', '$.attributes.developerResponse.body')},
+                            modified := {_json_time('el', '$.attributes.developerResponse.modified')}) END,
+         review := {_json_str('el', '$.attributes.review')},
+         rating := {_json_int('el', '$.attributes.rating')},
+         isEdited := CASE WHEN json_type(el, '$.attributes.isEdited') = 'BOOLEAN'
+                          THEN json_extract(el, '$.attributes.isEdited')::BOOLEAN END,
+         userName := {_json_str('el', '$.attributes.userName')},
+         title := {_json_str('el', '$.attributes.title')}) END AS attributes,
+       {_offset('next')} AS "offset", n_data::INTEGER AS n_batch, app_id
+FROM e
+"""
+
+COLLECT_APPLE_API_SQL = _API_ROWS
+
+NEW_APPLE_REVIEWS_SQL = f"""
+WITH c AS ({_API_ROWS})
+SELECT app_id, id, arg_max_null(attributes.date, {_key("attributes.date", "attributes.rating")}) AS review_date,
+       arg_max_null(attributes.rating, {_key("attributes.date", "attributes.rating")}) AS rating
+FROM c
+WHERE id IS NOT NULL AND (app_id, id) NOT IN (
+  SELECT (app_id, id) FROM appstore_api_reviews WHERE id IS NOT NULL AND app_id IS NOT NULL)
+GROUP BY app_id, id
+"""
+
+_FETCH_KEY = _key("at", "content", "score", "app_id", "userName", "thumbsUpCount", "replyContent", "appVersion")
+_STORED_KEY = _key("t", "content", "app_id", "userName", "score", "thumbsUpCount", "replyContent", "appVersion")
+
+UPSERT_GOOGLE_HISTORY_SQL = f"""
+WITH f AS (SELECT * FROM play_records WHERE reviewId IS NOT NULL),
+s AS (SELECT *, {_parse('at')} AS t FROM play_reviews
+      WHERE reviewId IS NOT NULL AND reviewId NOT IN (SELECT reviewId FROM f))
+SELECT reviewId, arg_max_null(app_id, {_FETCH_KEY}) AS app_id, arg_max_null(userName, {_FETCH_KEY}) AS userName,
+       arg_max_null(content, {_FETCH_KEY}) AS content, arg_max_null(score, {_FETCH_KEY}) AS score,
+       arg_max_null(thumbsUpCount, {_FETCH_KEY}) AS thumbsUpCount,
+       timezone('UTC', arg_max_null("at", {_FETCH_KEY})) AS "at",
+       arg_max_null(replyContent, {_FETCH_KEY}) AS replyContent,
+       arg_max_null(appVersion, {_FETCH_KEY}) AS appVersion, 'fetch' AS source
+FROM f GROUP BY reviewId
+UNION ALL
+SELECT reviewId, arg_max_null(app_id, {_STORED_KEY}), arg_max_null(userName, {_STORED_KEY}),
+       arg_max_null(content, {_STORED_KEY}), arg_max_null(score, {_STORED_KEY}),
+       arg_max_null(thumbsUpCount, {_STORED_KEY}), arg_max_null(t, {_STORED_KEY}),
+       arg_max_null(replyContent, {_STORED_KEY}), arg_max_null(appVersion, {_STORED_KEY}), 'stored'
+FROM s GROUP BY reviewId
+"""
+
+EDITED_SHARE_SQL = """
+WITH d AS (SELECT app_id, id, any_value(coalesce(attributes.isEdited, false)) AS edited,
+                  any_value(attributes.rating) AS rating
+           FROM appstore_api_reviews WHERE id IS NOT NULL GROUP BY app_id, id)
+SELECT app_id, count(*) AS n, count(*) FILTER (edited) AS n_edited,
+       (count(*) FILTER (edited))::DOUBLE / count(*) AS edited_share,
+       avg(rating) FILTER (edited) AS edited_mean_rating
+FROM d GROUP BY app_id
+"""
+
+
 # Job name -> statement, for every job whose result this module states.
 BY_JOB = {
     name[: -len("_SQL")].lower(): value
