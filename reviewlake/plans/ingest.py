@@ -88,7 +88,7 @@ def ingest(targets: DataFrame, captures: DataFrame, records: DataFrame, root: st
     """
     caps = select_target_captures(captures, targets)
 
-    # Apple review API: one verdict per app from page-level facts, no explode.
+    # Apple review API: one outcome per app from page-level facts, no explode.
     pages = parse_api_pages(caps).withColumn("parsed", F.col("page.data").isNotNull())
     page_ok = F.col("status").isin(200, 404) & ~((F.col("status") == 200) & ~F.col("parsed"))
     full = ((F.col("status") == 200) & F.col("parsed")
@@ -107,13 +107,13 @@ def ingest(targets: DataFrame, captures: DataFrame, records: DataFrame, root: st
 
     # Apple web page: replaced only when every page request succeeded.
     web = caps.where(F.col("feed") == schemas.APPLE_WEB)
-    web_verdict = web.groupBy("app_id").agg(F.bool_and(F.col("status") == 200).alias("refreshed"))
-    web_ok = web_verdict.where("refreshed").select("app_id")
+    web_outcome = web.groupBy("app_id").agg(F.bool_and(F.col("status") == 200).alias("refreshed"))
+    web_ok = web_outcome.where("refreshed").select("app_id")
     cards = apple_web_rows(web.join(web_ok, "app_id", "left_semi")).persist()
     if schemas.APPLE_WEB in feeds:
         write_raw_snapshot(cards, root, schemas.APPLE_WEB, refreshed_apps=web_ok)
     web_counts = cards.groupBy("app_id").agg(F.count(F.lit(1)).alias("n_rows"))
-    web_report = web_verdict.join(web_counts, "app_id", "left").select(
+    web_report = web_outcome.join(web_counts, "app_id", "left").select(
         "app_id", "refreshed", F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
         F.lit(None).cast("long").alias("max_offset"))
 
