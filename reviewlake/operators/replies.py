@@ -12,14 +12,19 @@ _HOUR_MICROS = 3_600_000_000
 
 
 def reply_facts(api: DataFrame, google: DataFrame) -> DataFrame:
-    """(store, app_id, rating, replied, reply_text, review_time, reply_time) of both stores."""
+    """(store, app_id, rating, replied, reply_text, review_time, reply_time, stamped_reply_time).
+
+    `reply_time` counts only an actual reply (Google needs reply text);
+    `stamped_reply_time` is the stored reply time whatever the text.
+    """
     apple = api.select(
         F.lit("apple").alias("store"), "app_id",
         F.col("attributes.rating").alias("rating"),
         F.col("attributes.developerResponse").isNotNull().alias("replied"),
         F.col("attributes.developerResponse.body").alias("reply_text"),
         F.col("attributes.date").alias("review_time"),
-        F.col("attributes.developerResponse.modified").alias("reply_time"))
+        F.col("attributes.developerResponse.modified").alias("reply_time"),
+        F.col("attributes.developerResponse.modified").alias("stamped_reply_time"))
     replied = F.col("replyContent").isNotNull()
     play = google.select(
         F.lit("google").alias("store"), "app_id",
@@ -27,7 +32,8 @@ def reply_facts(api: DataFrame, google: DataFrame) -> DataFrame:
         replied.alias("replied"),
         F.col("replyContent").alias("reply_text"),
         parse_review_time("at").alias("review_time"),
-        F.when(replied, parse_review_time("repliedAt")).alias("reply_time"))
+        F.when(replied, parse_review_time("repliedAt")).alias("reply_time"),
+        parse_review_time("repliedAt").alias("stamped_reply_time"))
     return apple.unionByName(play)
 
 
@@ -43,13 +49,14 @@ def reply_rate(api: DataFrame, google: DataFrame) -> DataFrame:
 
 
 def _delay_hours() -> F.Column:
-    return ((F.unix_micros("reply_time") - F.unix_micros("review_time")) / F.lit(float(_HOUR_MICROS)))
+    return ((F.unix_micros("stamped_reply_time") - F.unix_micros("review_time"))
+            / F.lit(float(_HOUR_MICROS)))
 
 
 def reply_latency(api: DataFrame, google: DataFrame) -> DataFrame:
     """Per app: replies with a valid delay, median and 90th percentile delay in hours (exact)."""
     delays = (reply_facts(api, google)
-              .where(F.col("reply_time").isNotNull() & F.col("review_time").isNotNull())
+              .where(F.col("stamped_reply_time").isNotNull() & F.col("review_time").isNotNull())
               .select("store", "app_id", _delay_hours().alias("delay"))
               .where(F.col("delay") >= 0))
     return first_reaching(delays, ["store", "app_id"], "delay", {"p50_hours": 0.5, "p90_hours": 0.9})

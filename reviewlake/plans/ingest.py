@@ -8,6 +8,8 @@ keeps the previous snapshot and is reported as not refreshed.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,17 +103,16 @@ def ingest(targets: DataFrame, captures: DataFrame, records: DataFrame, root: st
         F.max(F.when(full & (F.instr("page.next", "offset=") > 0) & (cursor != ""),
                      cursor.try_cast("long"))).alias("max_offset"))
     api_ok = api_report.where("refreshed").select("app_id")
-    if schemas.APPLE_API in feeds:
-        write_raw_snapshot(unnest_api_pages(keep_ok_responses(pages)).join(api_ok, "app_id", "left_semi"),
-                           root, schemas.APPLE_API, refreshed_apps=api_ok)
+    writes = {}
+    writes[schemas.APPLE_API] = (
+        unnest_api_pages(keep_ok_responses(pages)).join(api_ok, "app_id", "left_semi"), api_ok)
 
     # Apple web page: replaced only when every page request succeeded.
     web = caps.where(F.col("feed") == schemas.APPLE_WEB)
     web_outcome = web.groupBy("app_id").agg(F.bool_and(F.col("status") == 200).alias("refreshed"))
     web_ok = web_outcome.where("refreshed").select("app_id")
     cards = apple_web_rows(web.join(web_ok, "app_id", "left_semi")).persist()
-    if schemas.APPLE_WEB in feeds:
-        write_raw_snapshot(cards, root, schemas.APPLE_WEB, refreshed_apps=web_ok)
+    writes[schemas.APPLE_WEB] = (cards, web_ok)
     web_counts = cards.groupBy("app_id").agg(F.count(F.lit(1)).alias("n_rows"))
     web_report = web_outcome.join(web_counts, "app_id", "left").select(
         "app_id", "refreshed", F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
@@ -119,9 +120,13 @@ def ingest(targets: DataFrame, captures: DataFrame, records: DataFrame, root: st
 
     # Google records: always a full refresh of the fetched apps.
     recs = select_target_records(records, targets)
-    if schemas.GOOGLE in feeds:
-        write_raw_snapshot(google_rows(recs), root, schemas.GOOGLE,
-                           refreshed_apps=recs.select("app_id").distinct())
+    writes[schemas.GOOGLE] = (google_rows(recs), recs.select("app_id").distinct())
+
+    # The feeds are independent: their snapshot writes run as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=len(feeds)) as pool:
+        for done in [pool.submit(write_raw_snapshot, writes[feed][0], root, feed,
+                                 refreshed_apps=writes[feed][1]) for feed in feeds]:
+            done.result()
     google_report = recs.groupBy("app_id").agg(F.count(F.lit(1)).alias("n_rows")).select(
         "app_id", F.lit(True).alias("refreshed"), "n_rows",
         F.lit(None).cast("long").alias("max_offset"))
@@ -139,8 +144,7 @@ def ingest(targets: DataFrame, captures: DataFrame, records: DataFrame, root: st
         report = part if report is None else report.unionByName(part)
     # The report is small (one row per app and feed): materialize it into the
     # shared checkpoint folder before the persisted cards are released.
-    session.ensure_checkpoint_dir(targets.sparkSession)
-    report = report.checkpoint(eager=True)
+    report = session.materialize(report, "ingest-report")
     cards.unpersist()
     return report
 

@@ -510,11 +510,12 @@ SELECT 'apple' AS store, app_id, attributes.rating AS rating,
        attributes.developerResponse IS NOT NULL AS replied,
        attributes.developerResponse.body AS reply_text,
        timezone('UTC', attributes.date) AS review_time,
-       timezone('UTC', attributes.developerResponse.modified) AS reply_time
+       timezone('UTC', attributes.developerResponse.modified) AS reply_time,
+       timezone('UTC', attributes.developerResponse.modified) AS stamped_reply_time
 FROM appstore_api_reviews
 UNION ALL
 SELECT 'google', app_id, score, replyContent IS NOT NULL, replyContent, {_parse('at')},
-       CASE WHEN replyContent IS NOT NULL THEN {_parse('repliedAt')} END
+       CASE WHEN replyContent IS NOT NULL THEN {_parse('repliedAt')} END, {_parse('repliedAt')}
 FROM play_reviews
 """
 
@@ -529,8 +530,8 @@ FROM f GROUP BY store, app_id
 
 REPLY_LATENCY_SQL = f"""
 WITH f AS ({_REPLIES}),
-d AS (SELECT store, app_id, (epoch_us(reply_time) - epoch_us(review_time)) / 3600000000.0 AS delay
-      FROM f WHERE reply_time IS NOT NULL AND review_time IS NOT NULL),
+d AS (SELECT store, app_id, (epoch_us(stamped_reply_time) - epoch_us(review_time)) / 3600000000.0 AS delay
+      FROM f WHERE stamped_reply_time IS NOT NULL AND review_time IS NOT NULL),
 k AS (SELECT *, row_number() OVER (PARTITION BY store, app_id ORDER BY delay) AS pos,
              count(*) OVER (PARTITION BY store, app_id) AS n
       FROM d WHERE delay >= 0)
