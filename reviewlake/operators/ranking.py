@@ -24,7 +24,10 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     renamed = {k: f"__right_{k}" for k in keys}
     r = right.select(*[F.col(c).alias(renamed.get(c, c)) for c in right.columns])
     cond = [left[k].eqNullSafe(r[renamed[k]]) for k in keys]
-    return left.join(r, cond, how).drop(*renamed.values())
+    joined = left.join(r, cond, how)
+    if how in ("left_semi", "semi", "leftsemi", "left_anti", "anti", "leftanti"):
+        return joined
+    return joined.drop(*renamed.values())
 
 
 def add_position(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reviewlake.operators.ranking import add_position, first_reaching
-from reviewlake.operators.sampling import sample_for_labeling
+from reviewlake.operators.sampling import sample_for_labeling, stratified_sample, uniform_draw
 from reviewlake.plans.reviews import open_tables, reviews_of
 from tests.conftest import tables_dir
 
@@ -51,3 +51,19 @@ def test_first_reaching_is_exact(spark):
     df = spark.createDataFrame([("a", v) for v in values] + [("b", 7.0)], "g string, v double")
     out = {x.g: (x.n, x.p50, x.p90) for x in first_reaching(df, ["g"], "v", {"p50": 0.5, "p90": 0.9}).collect()}
     assert out == {"a": (7, 4.0, 10.0), "b": (1, 7.0, 7.0)}
+
+
+def test_candidate_sampling_equals_ranking_every_row(spark):
+    r = reviews_of(open_tables(spark, tables_dir("sf0.01"))).where(F.col("review").isNotNull())
+    strata = ["store", "app_id", "rating"]
+    rows = r.withColumn("u", uniform_draw(r.columns, 11)).collect()
+    groups = {}
+    for x in rows:
+        groups.setdefault((x.store, x.app_id, x.rating), []).append(x)
+    want = []
+    for members in groups.values():
+        k = int(math.floor(0.05 * len(members) + 0.5))
+        want += [tuple(x)[:-1] for x in sorted(members, key=lambda x: x.u)[:k]]
+    for margin in (5.0, -3.0):  # the negative margin forces the full-ranking fallback
+        got = stratified_sample(r, strata, 0.05, 11, margin_sd=margin).collect()
+        assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
