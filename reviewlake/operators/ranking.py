@@ -69,17 +69,43 @@ def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Co
             .withColumn(name, F.col(name).cast("int")))
 
 
-def first_reaching(df: DataFrame, group_cols: Sequence[str], value: str, fractions: dict[str, float]) -> DataFrame:
+def first_reaching(df: DataFrame, group_cols: Sequence[str], value: str, fractions: dict[str, float],
+                   accuracy: int = 10_000, band: float = 0.002) -> DataFrame:
     """Per group, for each fraction q the smallest value d with at least q of the
-    group's values <= d (exact, computed through `add_position`).
+    group's values <= d (exact).
+
+    No group is sorted in full: `percentile_approx` (rank error at most n /
+    `accuracy`) brackets each answer between its estimates at q - `band` and
+    q + `band`; rows below the bracket are only counted, and only the rows
+    inside it (about 2 * `band` of the group) are ranked with `add_position`.
     """
     group_cols = list(group_cols)
-    ranked = add_position(df.select(*group_cols, value), group_cols, [F.col(value).asc()], "__pos")
-    sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"))
-    ranked = join_null_safe(ranked, sizes, group_cols)
+    items = list(fractions.items())
+    probes = []
+    for _, q in items:
+        probes += [max(0.0, q - band), min(1.0, q + band)]
+    brackets = df.groupBy(*group_cols).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx(value, probes, accuracy).alias("__pa"))
+    keyed = join_null_safe(df.select(*group_cols, value), brackets, group_cols)
+    lows = [F.col("__pa")[2 * i] for i in range(len(items))]
+    highs = [F.col("__pa")[2 * i + 1] for i in range(len(items))]
+    below = keyed.groupBy(*group_cols).agg(
+        *[F.count(F.when(F.col(value) < lows[i], 1)).alias(f"__below{i}") for i in range(len(items))])
+    bands = None
+    for i in range(len(items)):
+        part = (keyed.where(F.col(value).between(lows[i], highs[i]))
+                .select(*group_cols, value, F.lit(i).alias("__q")))
+        bands = part if bands is None else bands.unionByName(part)
+    ranked = add_position(bands, group_cols + ["__q"], [F.col(value).asc()], "__pos")
+    ranked = join_null_safe(join_null_safe(ranked, below, group_cols), brackets.drop("__pa"), group_cols)
     aggs = []
-    for out_name, q in fractions.items():
+    for i, (out_name, q) in enumerate(items):
         ratio = Fraction(str(q)).limit_denominator(10_000)
         num, den = ratio.numerator, ratio.denominator
-        aggs.append(F.min(F.when(F.col("__pos") * den >= F.col("n") * num, F.col(value))).alias(out_name))
-    return ranked.groupBy(*group_cols, "n").agg(*aggs)
+        rank = F.col(f"__below{i}") + F.col("__pos")
+        reached = (F.col("__q") == i) & (rank * den >= F.col("n") * num)
+        aggs.append(F.min(F.when(reached, F.col(value))).alias(out_name))
+    answers = ranked.groupBy(*group_cols).agg(*aggs)
+    return join_null_safe(brackets.drop("__pa"), answers, group_cols, "left").select(
+        *group_cols, "n", *[name for name, _ in items])

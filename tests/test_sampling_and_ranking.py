@@ -67,3 +67,17 @@ def test_candidate_sampling_equals_ranking_every_row(spark):
     for margin in (5.0, -3.0):  # the negative margin forces the full-ranking fallback
         got = stratified_sample(r, strata, 0.05, 11, margin_sd=margin).collect()
         assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
+
+
+def test_first_reaching_exact_on_a_large_skewed_group(spark):
+    df = spark.range(0, 200_000).select(
+        F.when(F.col("id") % 5 < 4, F.lit("hot")).otherwise(F.concat(F.lit("g"), (F.col("id") % 3).cast("string"))).alias("g"),
+        (((F.col("id") * 2654435761) % 100_003) / 7.0).alias("v"))
+    got = {x.g: (x.n, x.p50, x.p90) for x in first_reaching(df, ["g"], "v", {"p50": 0.5, "p90": 0.9}).collect()}
+    values = {}
+    for x in df.collect():
+        values.setdefault(x.g, []).append(x.v)
+    for g, vs in values.items():
+        vs.sort()
+        n = len(vs)
+        assert got[g] == (n, vs[math.ceil(0.5 * n) - 1], vs[math.ceil(0.9 * n) - 1])
