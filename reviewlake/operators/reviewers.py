@@ -83,8 +83,8 @@ def review_rings(reviews: DataFrame, min_chars: int = 30, min_size: int = 3) ->
     """Names linked by posting the same long text, grouped into connected components.
 
     Labels (the smallest name of a component) propagate over the name-text graph
-    by repeated joins and min-aggregations until no label changes; each round is
-    written to the shared checkpoint folder to cut lineage. Texts posted by a single name link nothing and
+    by repeated joins and min-aggregations, with pointer jumping, until no label
+    changes; each round is written to the shared checkpoint folder to cut lineage. Texts posted by a single name link nothing and
     are dropped first.
     """
     from reviewlake import session
@@ -100,8 +100,14 @@ def review_rings(reviews: DataFrame, min_chars: int = 30, min_size: int = 3) ->
     while True:
         text_label = (edges.join(labels, "user_name")
                       .groupBy("text").agg(F.min("label").alias("label")))
+        hop = (edges.join(text_label, "text")
+               .groupBy("user_name").agg(F.min("label").alias("label")))
+        # Pointer jumping: a name also takes its label's label, so long chains
+        # of linked names settle in a logarithmic number of rounds.
+        jump = hop.alias("h").join(hop.alias("j"), F.col("h.label") == F.col("j.user_name"), "left")
         new_labels = session.materialize(
-            edges.join(text_label, "text").groupBy("user_name").agg(F.min("label").alias("label")),
+            jump.select(F.col("h.user_name").alias("user_name"),
+                        F.least(F.col("h.label"), F.coalesce(F.col("j.label"), F.col("h.label"))).alias("label")),
             "ring-labels")
         settled = (new_labels.alias("n").join(labels.alias("o"), "user_name")
                    .where(F.col("n.label") != F.col("o.label")).isEmpty())

@@ -66,3 +66,16 @@ def test_review_rings_match_union_find(spark):
                 truth[n] = (min(names, key=lambda s: s.encode("utf-8")), len(names))
     got = {x.user_name: (x.ring_id, x.ring_size) for x in reviewers.review_rings(r).collect()}
     assert got == truth
+
+
+def test_review_rings_on_a_long_chain(spark):
+    # Made-up chain: name i and name i+1 post the same long text, 60 names in one ring.
+    texts = [f"this exact long review text number {i:03d} is repeated" for i in range(60)]
+    rows = []
+    for i in range(60):
+        rows.append((texts[i], 5, f"name{i:03d}", None, "app", "google"))
+        rows.append((texts[i], 5, f"name{i + 1:03d}", None, "app", "google"))
+    from reviewlake import schemas
+    df = spark.createDataFrame(rows, schemas.UNIFIED_SCHEMA)
+    got = {x.user_name: (x.ring_id, x.ring_size) for x in reviewers.review_rings(df).collect()}
+    assert got == {f"name{i:03d}": ("name000", 61) for i in range(61)}
