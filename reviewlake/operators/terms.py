@@ -84,11 +84,17 @@ def word_followers(reviews: DataFrame, group_cols: Sequence[str] = ()) -> DataFr
 
 
 def vocabulary(followers: DataFrame, stop_words: Sequence[str], group_cols: Sequence[str] = ()) -> DataFrame:
-    """Non-stop-word term counts with their plural-folding target, from `word_followers`."""
+    """Non-stop-word term counts with their plural-folding target, from `word_followers`.
+
+    Written once to the shared checkpoint folder: folded counts, the word
+    mapping and the totals all read it.
+    """
+    from reviewlake import session
+
     stop = sorted({w.lower() for w in stop_words})
     kept = followers.where(~F.col("w1").isin(stop)) if stop else followers
     freqs = kept.groupBy(*group_cols, F.col("w1").alias("term")).agg(F.sum("c").alias("n"))
-    return plural_targets(freqs, group_cols)
+    return session.materialize(plural_targets(freqs, group_cols), "vocabulary")
 
 
 def _adjacent_pairs(reviews: DataFrame, group_cols: Sequence[str]) -> DataFrame:
@@ -108,7 +114,7 @@ def _log_likelihood(k: Column, n: Column, x: Column) -> Column:
 
 def collocations(reviews: DataFrame, stop_words: Sequence[str], group_cols: Sequence[str] = (),
                  min_score: float = MIN_COLLOCATION_SCORE,
-                 followers: DataFrame | None = None) -> DataFrame:
+                 followers: DataFrame | None = None, targets: DataFrame | None = None) -> DataFrame:
     """Adjacent word pairs far more frequent than chance: (group..., term, n, score, w1, w2).
 
     Pairs are taken within one review before stop-word removal, pairs holding
@@ -119,7 +125,8 @@ def collocations(reviews: DataFrame, stop_words: Sequence[str], group_cols: Sequ
     stop = sorted({w.lower() for w in stop_words})
     if followers is None:
         followers = word_followers(reviews, group_cols)
-    targets = vocabulary(followers, stop_words, group_cols)
+    if targets is None:
+        targets = vocabulary(followers, stop_words, group_cols)
     folded = targets.groupBy(*group_cols, F.col("target").alias("term")).agg(F.sum("n").alias("n"))
     mapping = targets.select(*group_cols, "term", "target")
     raw = followers.where(F.col("w2").isNotNull())
@@ -164,7 +171,7 @@ def top_terms(reviews: DataFrame, stop_words: Sequence[str], k: int = 200,
     followers = word_followers(reviews, group_cols)
     targets = vocabulary(followers, stop_words, group_cols)
     folded = targets.groupBy(*group_cols, F.col("target").alias("term")).agg(F.sum("n").alias("n"))
-    coll = collocations(reviews, stop_words, group_cols, followers=followers)
+    coll = collocations(reviews, stop_words, group_cols, followers=followers, targets=targets)
     used = (coll.select(*group_cols, F.col("w1").alias("term"), "n")
             .unionByName(coll.select(*group_cols, F.col("w2").alias("term"), "n"))
             .groupBy(*group_cols, "term").agg(F.sum("n").alias("used")))
