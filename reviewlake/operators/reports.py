@@ -160,3 +160,39 @@ def quarantine_rule(reviews: DataFrame, latest: str = "2025-01-05 00:00:00") ->
               .when(F.coalesce(F.col("review_date") > F.lit(latest).cast("timestamp"), F.lit(True)), "date")
               .when(F.coalesce(trim_whitespace("review") == "", F.lit(True)), "text"))
     return reviews.withColumn("reason", reason)
+
+
+# Lowercase letters used in Vietnamese but not in English: the vowels with
+# circumflex, breve or horn, each vowel with its five tone marks, and đ.
+VIETNAMESE_LETTERS = (
+    "àáạảãâầấậẩẫăằắặẳẵ"
+    "èéẹẻẽêềếệểễ"
+    "ìíịỉĩ"
+    "òóọỏõôồốộổỗơờớợởỡ"
+    "ùúụủũưừứựửữ"
+    "ỳýỵỷỹ"
+    "đ"
+)
+
+
+def language_of_review() -> F.Column:
+    """'vi' when the cleaned text holds a Vietnamese letter, 'en' when its letters
+    are all ASCII, 'other' for texts with other letters, NULL without letters."""
+    text = F.col("review")
+    return (F.when(text.rlike(f"[{VIETNAMESE_LETTERS}]"), "vi")
+            .when(text.rlike(r"[a-z]") & ~text.rlike(r"[\p{L}&&[^\x00-\x7F]]"), "en")
+            .when(text.rlike(r"\p{L}"), "other"))
+
+
+def review_language_mix(reviews: DataFrame) -> DataFrame:
+    """Per app and week: reviews with letters, and the share written in Vietnamese,
+    in plain English letters, or in other scripts."""
+    lang = language_of_review()
+    dated = reviews.where(F.col("review_date").isNotNull()).select(
+        "store", "app_id", week_start("review_date").alias("week"), lang.alias("lang"))
+    return (dated.where(F.col("lang").isNotNull())
+            .groupBy("store", "app_id", "week")
+            .agg(F.count(F.lit(1)).alias("n"),
+                 F.avg((F.col("lang") == "vi").cast("double")).alias("vi_share"),
+                 F.avg((F.col("lang") == "en").cast("double")).alias("en_share"),
+                 F.avg((F.col("lang") == "other").cast("double")).alias("other_share")))

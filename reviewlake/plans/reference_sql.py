@@ -770,6 +770,22 @@ FROM d GROUP BY app_id
 """
 
 
+_NON_ASCII_LETTER = "regexp_matches(regexp_replace(review, '[\\x00-\\x7F]', '', 'g'), '\\p{L}')"
+
+REVIEW_LANGUAGE_MIX_SQL = f"""
+WITH {_R}, l AS (
+  SELECT store, app_id, date_trunc('week', review_date)::DATE AS week,
+         CASE WHEN regexp_matches(review, '[àáạảãâầấậẩẫăằắặẳẵèéẹẻẽêềếệểễìíịỉĩòóọỏõôồốộổỗơờớợởỡùúụủũưừứựửữỳýỵỷỹđ]') THEN 'vi'
+              WHEN regexp_matches(review, '[a-z]') AND NOT {_NON_ASCII_LETTER} THEN 'en'
+              WHEN regexp_matches(review, '\\p{{L}}') THEN 'other' END AS lang
+  FROM r WHERE review_date IS NOT NULL)
+SELECT store, app_id, week, count(*) AS n,
+       avg((lang = 'vi')::DOUBLE) AS vi_share, avg((lang = 'en')::DOUBLE) AS en_share,
+       avg((lang = 'other')::DOUBLE) AS other_share
+FROM l WHERE lang IS NOT NULL GROUP BY ALL
+"""
+
+
 # Job name -> statement, for every job whose result this module states.
 BY_JOB = {
     name[: -len("_SQL")].lower(): value

@@ -320,3 +320,7 @@ def target_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = open_tables(spark, tables_dir)
     return crawl.target_coverage(t.target_apps, t.appstore_api_reviews, t.appstore_web_reviews,
                                  t.play_reviews)
+
+
+def review_language_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.review_language_mix(_reviews(spark, tables_dir))
