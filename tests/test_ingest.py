@@ -106,3 +106,32 @@ def test_quarantine_reasons(spark):
     reasons = sorted((r.app_id, r.reason) for r in crawl.capture_problems(caps).where(
         F.col("reason").isNotNull()).collect())
     assert reasons == [("1", "status"), ("2", "body"), ("3", "cursor"), ("4", "status")]
+
+
+def test_broken_cursor_chains_reports_first_problem(spark):
+    caps = _captures(spark, [
+        _page("1", 0, 20, 21), _page("1", 1, 20, 99, start=20),                 # page 1 points to a wrong offset
+        _page("1", 2, 3, start=40),
+        _page("2", 0, 20, 21),                                                   # page 1 never captured
+        _page("3", 0, 20, 21), _page("3", 1, 5, start=20),
+        ("apple_api", "3", "vn", 1, 200, json.dumps({"data": []}), dt.datetime(2025, 1, 6)),  # page 1 twice
+        ("apple_api", "4", "vn", 0, 200, json.dumps({"data": [], "next": "/r?l=en"}), T0),    # link without offset
+    ])
+    got = sorted(tuple(r) for r in crawl.broken_cursor_chains(caps).collect())
+    assert got == [("1", "vn", 1, "offset"), ("2", "vn", 0, "missing_next"), ("3", "vn", 1, "repeated"),
+                   ("4", "vn", 0, "offset")]
+
+
+def test_crawl_outcomes_last_status_and_completeness(spark):
+    caps = _captures(spark, [
+        _page("1", 0, 20, 21), _page("1", 1, 3, start=20),                      # ends without a next link
+        _page("2", 0, 20, 21), ("apple_api", "2", "vn", 1, 429, "", T0),         # cut by rate limit
+        _page("3", 0, 20, 21), ("apple_api", "3", "vn", 1, 404, "", T0),         # ends with 404
+        ("apple_web", "1", "vn", 0, 200, "<html></html>", T0),
+        ("apple_web", "2", "vn", 0, 503, "", T0),
+    ])
+    got = {(r.feed, r.app_id): (r.pages, r.n_reviews, r.last_status, r.complete)
+           for r in crawl.crawl_outcomes(caps).collect()}
+    assert got == {("apple_api", "1"): (2, 23, 200, True), ("apple_api", "2"): (2, 20, 429, False),
+                   ("apple_api", "3"): (2, 20, 404, True), ("apple_web", "1"): (1, 0, 200, True),
+                   ("apple_web", "2"): (1, 0, 503, False)}
