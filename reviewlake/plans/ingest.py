@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake import schemas, session
+from reviewlake.functions import next_offset
 from reviewlake.operators.targets import (
     keep_ok_responses,
     select_target_captures,
@@ -59,7 +60,8 @@ def collect_apple_web(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = open_tables(spark, tables_dir)
     web = tables.captures.where(F.col("feed") == schemas.APPLE_WEB)
     root = session.new_run_folder(spark, "snapshots")
-    rows = apple_web_rows(tables.captures).persist()
+    # Cards come from Python parsing: written once, then both stored and returned.
+    rows = session.materialize(apple_web_rows(tables.captures), "web-cards")
     ok_apps = (web.groupBy("app_id").agg(F.bool_and(F.col("status") == 200).alias("ok"))
                .where("ok").select("app_id"))
     write_raw_snapshot(rows.join(ok_apps, "app_id", "left_semi"), root, schemas.APPLE_WEB,
@@ -95,13 +97,12 @@ def ingest(targets: DataFrame, captures: DataFrame, records: DataFrame, root: st
     page_ok = F.col("status").isin(200, 404) & ~((F.col("status") == 200) & ~F.col("parsed"))
     full = ((F.col("status") == 200) & F.col("parsed")
             & (F.size("page.data") == schemas.API_PAGE_SIZE))
-    cursor = F.regexp_extract(F.substring_index("page.next", "offset=", -1), "^([0-9]+)", 1)
+    cursor = next_offset("page.next")
     api_report = pages.groupBy("app_id").agg(
         F.bool_and(page_ok).alias("refreshed"),
         F.sum(F.when((F.col("status") == 200) & F.col("parsed"), F.size("page.data"))
               .otherwise(0)).cast("long").alias("n_rows"),
-        F.max(F.when(full & (F.instr("page.next", "offset=") > 0) & (cursor != ""),
-                     cursor.try_cast("long"))).alias("max_offset"))
+        F.max(F.when(full, cursor.try_cast("long"))).alias("max_offset"))
     api_ok = api_report.where("refreshed").select("app_id")
     writes = {}
     writes[schemas.APPLE_API] = (
@@ -111,7 +112,8 @@ def ingest(targets: DataFrame, captures: DataFrame, records: DataFrame, root: st
     web = caps.where(F.col("feed") == schemas.APPLE_WEB)
     web_outcome = web.groupBy("app_id").agg(F.bool_and(F.col("status") == 200).alias("refreshed"))
     web_ok = web_outcome.where("refreshed").select("app_id")
-    cards = apple_web_rows(web.join(web_ok, "app_id", "left_semi")).persist()
+    # Cards come from Python parsing: written once, then stored and counted.
+    cards = session.materialize(apple_web_rows(web.join(web_ok, "app_id", "left_semi")), "web-cards")
     writes[schemas.APPLE_WEB] = (cards, web_ok)
     web_counts = cards.groupBy("app_id").agg(F.count(F.lit(1)).alias("n_rows"))
     web_report = web_outcome.join(web_counts, "app_id", "left").select(
@@ -142,11 +144,9 @@ def ingest(targets: DataFrame, captures: DataFrame, records: DataFrame, root: st
     for feed in feeds:
         part = shape(parts[feed], feed)
         report = part if report is None else report.unionByName(part)
-    # The report is small (one row per app and feed): materialize it into the
-    # shared checkpoint folder before the persisted cards are released.
-    report = session.materialize(report, "ingest-report")
-    cards.unpersist()
-    return report
+    # The report is small (one row per app and feed): written once so callers
+    # read the run's outcome, not a recomputation over the new snapshots.
+    return session.materialize(report, "ingest-report")
 
 
 def ingest_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
