@@ -185,3 +185,29 @@ def score_change_after_reply(stored: DataFrame, fetched: DataFrame) -> DataFrame
                  F.count(F.when(delta > 0, 1)).alias("n_raised"),
                  F.count(F.when(delta < 0, 1)).alias("n_lowered"),
                  F.avg(delta).alias("mean_delta")))
+
+
+# Problem keywords tracked per release: English and Vietnamese words for
+# crashes, lag and login failures ("lỗi" = error, "giật" = stutter).
+PROBLEM_KEYWORDS = ("crash", "crashes", "lag", "login", "lỗi", "giật")
+
+
+def version_keyword_share(stored: DataFrame, keywords=PROBLEM_KEYWORDS) -> DataFrame:
+    """Per app version: reviews, those mentioning a problem keyword, their share,
+    and the previous version's share (versions ordered by first review time)."""
+    from reviewlake.functions import clean_review, tokenize
+
+    words = sorted({k.lower() for k in keywords})
+    mentions = F.arrays_overlap(tokenize(clean_review("content")), F.array(*[F.lit(w) for w in words]))
+    per_version = (stored.where(F.col("appVersion").isNotNull())
+                   .groupBy("app_id", "appVersion")
+                   .agg(F.count(F.lit(1)).alias("n"),
+                        F.count(F.when(F.coalesce(mentions, F.lit(False)), 1)).alias("n_mentions"),
+                        F.min(parse_review_time("at")).alias("first_at"))
+                   .where(F.col("first_at").isNotNull())
+                   .withColumn("mention_share", F.col("n_mentions") / F.col("n")))
+    w = Window.partitionBy("app_id").orderBy("first_at", "appVersion")
+    return per_version.select(
+        "app_id", "appVersion", "n", "n_mentions", "mention_share",
+        F.lag("appVersion").over(w).alias("prev_version"),
+        F.lag("mention_share").over(w).alias("prev_share"))

@@ -786,6 +786,20 @@ FROM l WHERE lang IS NOT NULL GROUP BY ALL
 """
 
 
+VERSION_KEYWORD_SHARE_SQL = f"""
+WITH v AS (
+  SELECT app_id, appVersion, count(*) AS n,
+         count(*) FILTER (len(list_filter({_tokens(_clean('content'))},
+                          lambda t: t IN ('crash', 'crashes', 'giật', 'lag', 'login', 'lỗi'))) > 0) AS n_mentions,
+         min({_parse('at')}) AS first_at
+  FROM play_reviews WHERE appVersion IS NOT NULL GROUP BY ALL)
+SELECT app_id, appVersion, n, n_mentions, n_mentions / n AS mention_share,
+       lag(appVersion) OVER w AS prev_version, lag(n_mentions / n) OVER w AS prev_share
+FROM v WHERE first_at IS NOT NULL
+WINDOW w AS (PARTITION BY app_id ORDER BY first_at, appVersion)
+"""
+
+
 # Job name -> statement, for every job whose result this module states.
 BY_JOB = {
     name[: -len("_SQL")].lower(): value

@@ -324,3 +324,7 @@ def target_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def review_language_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.review_language_mix(_reviews(spark, tables_dir))
+
+
+def version_keyword_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return google.version_keyword_share(open_tables(spark, tables_dir).play_reviews)
