@@ -66,22 +66,26 @@ def replace_table(df: DataFrame, name: str, root: str, partition_by: tuple[str,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(location)
-    if table_exists(spark, name) and not partition_by:
+    if table_exists(spark, name):
+        # One metadata change: readers see the old version or the new one.
         spark.sql(f"ALTER TABLE {quote_identifier(name)} SET LOCATION {_quote_path(location)}")
         spark.catalog.refreshTable(name)
         return location
-    if table_exists(spark, name):
-        # Partition entries of a partitioned table point into the old version;
-        # re-register the table on the new folder (external table: no data is removed).
-        spark.sql(f"DROP TABLE {quote_identifier(name)}")
     ordered = [c for c in df.columns if c not in partition_by] + list(partition_by)
     schema = StructType([df.schema[c] for c in ordered])
     partitioned = (f" PARTITIONED BY ({', '.join(quote_identifier(c) for c in partition_by)})"
                    if partition_by else "")
-    spark.sql(f"CREATE TABLE {quote_identifier(name)} ({_columns_ddl(schema)}) USING parquet"
-              f"{partitioned} LOCATION {_quote_path(location)}")
-    if partition_by:
-        spark.sql(f"ALTER TABLE {quote_identifier(name)} RECOVER PARTITIONS")
+    # Partitions are found by listing the table folder rather than registered in
+    # the catalog, so moving the table to a new version folder needs no partition
+    # bookkeeping; the declared schema keeps partition values as strings.
+    key = "spark.sql.hive.manageFilesourcePartitions"
+    previous = spark.conf.get(key, "true")
+    spark.conf.set(key, "false")
+    try:
+        spark.sql(f"CREATE TABLE {quote_identifier(name)} ({_columns_ddl(schema)}) USING parquet"
+                  f"{partitioned} LOCATION {_quote_path(location)}")
+    finally:
+        spark.conf.set(key, previous)
     return location
 
 

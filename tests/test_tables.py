@@ -55,3 +55,12 @@ def test_partitioned_table_keeps_ids_and_replaces_per_app(spark):
     replace_apps(new, "t_part.reviews")
     back = sorted(r.review for r in read_reviews_table(spark, "t_part.reviews").collect())
     assert back == ["a", "b", "c", "d", "f"]
+
+
+def test_partitioned_table_republished_then_refreshed(spark):
+    root = tempfile.mkdtemp(prefix="wh-")
+    publish_partitioned_reviews(_reviews(spark, ROWS), "t_part2.reviews", root)
+    publish_partitioned_reviews(_reviews(spark, ROWS[:2]), "t_part2.reviews", root)
+    assert sorted(r.review for r in read_reviews_table(spark, "t_part2.reviews").collect()) == ["a", "b"]
+    replace_apps(_reviews(spark, [("z", 1, "u9", None, "007", "apple")]), "t_part2.reviews")
+    assert [r.review for r in read_reviews_table(spark, "t_part2.reviews").collect()] == ["z"]
