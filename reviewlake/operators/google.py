@@ -10,7 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlake.functions import is_star_rating, parse_review_time, trim_whitespace, week_start
+from reviewlake.functions import (
+    clean_review,
+    is_star_rating,
+    parse_review_time,
+    tokenize,
+    trim_whitespace,
+    week_start,
+)
 from reviewlake.operators.ranking import add_position, join_null_safe, top_k_per_group
 
 
@@ -195,8 +202,6 @@ PROBLEM_KEYWORDS = ("crash", "crashes", "lag", "login", "lỗi", "giật")
 def version_keyword_share(stored: DataFrame, keywords=PROBLEM_KEYWORDS) -> DataFrame:
     """Per app version: reviews, those mentioning a problem keyword, their share,
     and the previous version's share (versions ordered by first review time)."""
-    from reviewlake.functions import clean_review, tokenize
-
     words = sorted({k.lower() for k in keywords})
     mentions = F.arrays_overlap(tokenize(clean_review("content")), F.array(*[F.lit(w) for w in words]))
     per_version = (stored.where(F.col("appVersion").isNotNull())

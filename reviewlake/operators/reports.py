@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlake.functions import is_star_rating, month_start, tokenize, utc_day, week_start
+from reviewlake.functions import is_star_rating, month_start, tokenize, trim_whitespace, utc_day, week_start
 from reviewlake.operators.ranking import join_null_safe
 
 APP = ["store", "app_id"]
@@ -153,8 +153,6 @@ def approx_length_quantiles(reviews: DataFrame, accuracy: int = 10_000) -> DataF
 
 def quarantine_rule(reviews: DataFrame, latest: str = "2025-01-05 00:00:00") -> DataFrame:
     """Unified rows with the first failed rule: 'app', 'rating', 'date', 'text' or NULL."""
-    from reviewlake.functions import trim_whitespace
-
     reason = (F.when(F.coalesce(F.col("app_id") == "", F.lit(True)), "app")
               .when(~_star(), "rating")
               .when(F.coalesce(F.col("review_date") > F.lit(latest).cast("timestamp"), F.lit(True)), "date")
