@@ -79,3 +79,41 @@ def test_review_rings_on_a_long_chain(spark):
     df = spark.createDataFrame(rows, schemas.UNIFIED_SCHEMA)
     got = {x.user_name: (x.ring_id, x.ring_size) for x in reviewers.review_rings(df).collect()}
     assert got == {f"name{i:03d}": ("name000", 61) for i in range(61)}
+
+
+def _exact_pairs(sets, threshold):
+    """All pairs with Jaccard >= threshold by prefix filtering (exact)."""
+    import math
+
+    freq = {}
+    for s in sets.values():
+        for w in s:
+            freq[w] = freq.get(w, 0) + 1
+    ordered = {k: sorted(s, key=lambda w: (freq[w], w)) for k, s in sets.items()}
+    index, out = {}, set()
+    for k in sorted(ordered, key=lambda k: len(ordered[k])):
+        words = ordered[k]
+        prefix = len(words) - math.ceil(threshold * len(words)) + 1
+        seen = set()
+        for w in words[:prefix]:
+            for other in index.get(w, ()):
+                if other in seen:
+                    continue
+                seen.add(other)
+                a, b = sets[k], sets[other]
+                if len(a & b) / len(a | b) >= threshold:
+                    out.add(tuple(sorted((k, other))))
+            index.setdefault(w, []).append(k)
+    return out
+
+
+def test_near_duplicates_recall_on_larger_tables(spark):
+    stored = open_tables(spark, tables_dir("sf0.01")).play_reviews
+    docs = (stored.where(F.col("reviewId").isNotNull()).groupBy("reviewId")
+            .agg(F.max("content").alias("content"))
+            .select("reviewId", F.array_distinct(tokenize("content")).alias("w")).collect())
+    sets = {d.reviewId: set(d.w) for d in docs if d.w is not None and len(set(d.w)) >= 5}
+    truth = _exact_pairs(sets, 0.8)
+    got = {(r.id_a, r.id_b) for r in similarity.near_duplicate_reviews(stored).collect()}
+    assert got <= truth
+    assert len(got & truth) >= 0.9 * len(truth)
