@@ -6,6 +6,8 @@ putting a whole group into one task: a global sort range-partitions the rows
 comes from `monotonically_increasing_id`, and a small table of per-(group,
 partition) counts supplies the offset of the rows of that group in earlier
 partitions. The offset table has at most one row per group and partition.
+The sorted rows are written once: a second sort for the offsets could draw
+other partition boundaries and so disagree with the first.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewlake.session import materialize
+
 _ROW_BITS = 33  # monotonically_increasing_id = partition index << 33 | row index
 
 
@@ -41,10 +45,10 @@ def add_position(df: DataFrame, group_cols: Sequence[str], order: Sequence[Colum
     ordered = df.orderBy(*[F.col(g).asc_nulls_first() for g in group_cols], *order)
     rid = F.monotonically_increasing_id()
     indexed = ordered.select("*", rid.alias("__rid"))
-    indexed = indexed.select(
+    indexed = materialize(indexed.select(
         *df.columns,
         F.shiftright("__rid", _ROW_BITS).alias("__part"),
-        F.col("__rid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)).alias("__row"))
+        F.col("__rid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)).alias("__row")), "positions")
     stats = indexed.groupBy(*group_cols, "__part").agg(
         F.min("__row").alias("__first"), F.count(F.lit(1)).alias("__n"))
     before = Window.partitionBy(*group_cols).orderBy("__part").rowsBetween(
