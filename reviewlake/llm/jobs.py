@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.llm import byte_bpe, line_dedup, sharding
+from reviewlake.llm import byte_bpe, line_dedup, near_dedup, sharding
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -27,3 +27,8 @@ def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of every document's byte-level BPE ids and of their decoded bytes."""
     return byte_bpe.encoding_digests(_table(spark, folder, "documents"), byte_bpe.read_ranks())
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 80% of their four-word shingles."""
+    return near_dedup.near_duplicate_groups(_table(spark, folder, "documents"), words=4, percent=80)
