@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.llm import byte_bpe, line_dedup, near_dedup, sharding
+from reviewlake.llm import byte_bpe, line_dedup, mixing, near_dedup, sharding
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,3 +32,8 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 80% of their four-word shingles."""
     return near_dedup.near_duplicate_groups(_table(spark, folder, "documents"), words=4, percent=80)
+
+
+def mixed_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """What a mix of all sources to their target weights takes of every document."""
+    return mixing.mixed_sizes(_table(spark, folder, "documents"))
