@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.llm import byte_bpe, line_dedup, mixing, near_dedup, sharding
+from reviewlake.llm import byte_bpe, line_dedup, mixing, near_dedup, sharding, url_filter
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -37,3 +37,8 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """What a mix of all sources to their target weights takes of every document."""
     return mixing.mixed_sizes(_table(spark, folder, "documents"))
+
+
+def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """The verdict on every page's address, by rule or by trees that learn from the rules."""
+    return url_filter.judge_urls(_table(spark, folder, "pages"))
