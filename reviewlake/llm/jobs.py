@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.llm import byte_bpe, line_dedup, mixing, near_dedup, sharding, url_filter
+from reviewlake.llm import byte_bpe, licenses, line_dedup, mixing, near_dedup, sharding, url_filter, vector_search
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -42,3 +42,16 @@ def mixed_sizes(spark: SparkSession, folder: str) -> DataFrame:
 def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict on every page's address, by rule or by trees that learn from the rules."""
     return url_filter.judge_urls(_table(spark, folder, "pages"))
+
+
+def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Known licences among the documents, as entire texts or entire lines."""
+    return licenses.scan_licenses(_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding, in steps of 1/256, among all others."""
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    whole = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = _table(spark, folder, "embeddings").select("vec_id", F.when(whole, steps).alias("vector"))
+    return vector_search.top_k_by_inner_product(vectors, F.col("vec_id") % 50 == 0)
