@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.llm import byte_bpe, licenses, line_dedup, mixing, near_dedup, sharding, url_filter, vector_search
+from reviewlake.llm import (
+    byte_bpe,
+    edit_fingerprints,
+    licenses,
+    line_dedup,
+    mixing,
+    near_dedup,
+    sharding,
+    url_filter,
+    vector_search,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -55,3 +65,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     whole = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     vectors = _table(spark, folder, "embeddings").select("vec_id", F.when(whole, steps).alias("vector"))
     return vector_search.top_k_by_inner_product(vectors, F.col("vec_id") % 50 == 0)
+
+
+def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Edit-distance fingerprints of all documents, each compared with an edited text and the next one."""
+    return edit_fingerprints.fingerprint_documents(_table(spark, folder, "documents"))
