@@ -13,6 +13,7 @@ from reviewlake.llm import (
     mixing,
     near_dedup,
     sharding,
+    toxicity,
     url_filter,
     vector_search,
 )
@@ -70,3 +71,11 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Edit-distance fingerprints of all documents, each compared with an edited text and the next one."""
     return edit_fingerprints.fingerprint_documents(_table(spark, folder, "documents"))
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document, learnt from the labels that are not held out."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    scored = toxicity.score_documents(docs, _table(spark, folder, "labels"))
+    return scored.select("document.doc_id", toxicity.held_out("document.doc_id").alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
