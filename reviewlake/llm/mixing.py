@@ -105,8 +105,9 @@ def _packed(rows: DataFrame, targets: DataFrame, block_words: int) -> tuple[Data
     return placed.join(filled.select("source_no", "bucket", "first_block"), ["source_no", "bucket"]), sources
 
 
-def _taken_blocks(packed: DataFrame, sources: DataFrame, block_words: int) -> DataFrame:
-    """For each row (`key`) and block that holds words of it: the words' place and how often they are taken."""
+def _taken_blocks(packed: DataFrame, sources: DataFrame, block_words: int, how: str = "inner") -> DataFrame:
+    """For each row (`key`) and block that holds words of it: the words' place and how often they
+    are taken. Blocks that are not drawn are left out, or with `how` "left" have NULL `times`."""
     drawn = draw_blocks(sources.select("source_no", "blocks", "draws")).groupBy("source_no", "block").agg(
         F.count("*").alias("times"))
     end = F.col("start") + F.col("size")
@@ -116,14 +117,17 @@ def _taken_blocks(packed: DataFrame, sources: DataFrame, block_words: int) -> Da
     own = own.select("source_no", "key", (F.col("first_block") + F.col("i")).alias("block"),
                      (low - F.col("start")).alias("first"),
                      (F.least((F.col("i") + 1) * block_words, end) - low).alias("words"))
-    return own.join(drawn, ["source_no", "block"])
+    return own.join(drawn, ["source_no", "block"], how)
 
 
-def _sized(docs: DataFrame, *more: Column) -> DataFrame:
-    """The texts' sizes with a key for each row, the same in every run."""
+def _row_key() -> Column:
+    """The same in every run; only rows with equal ids and texts share it."""
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("hash"))
+
+
+def _sized(docs: DataFrame) -> DataFrame:
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("hash"))
-    return docs.select(key.alias("key"), F.col("source").cast("string").alias("source"), size.alias("size"), *more)
+    return docs.select(_row_key().alias("key"), F.col("source").cast("string").alias("source"), size.alias("size"))
 
 
 def _targets(rows: DataFrame) -> DataFrame:
@@ -153,3 +157,32 @@ def mixed_sizes(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     return out.select("*", copy.alias("copy")).select(
         F.col("key.doc_id").alias("doc_id"), "size", "source_size", "target",
         (F.floor(total / F.col("copies")) + (F.col("copy") < F.pmod(total, F.col("copies"))).cast("long")).alias("taken"))
+
+
+def mix_documents(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """The documents of the mix, with the columns of `docs`.
+
+    A document whose blocks are all drawn stays as it is, and comes again if they are all
+    drawn twice. Of others the words in drawn blocks stay, with the blanks after them.
+    Documents without words, or without any drawn block, go. Rows equal in id and text
+    are taken alike.
+    """
+    rows = materialize(_sized(docs).distinct(), "sizes")
+    packed, sources = _packed(rows, _targets(rows), block_words)
+    times = F.sort_array(F.collect_list(F.struct("first", "words", F.coalesce("times", F.lit(0)).alias("times"))))
+    blocks = (_taken_blocks(packed, sources, block_words, "left").groupBy("key").agg(times.alias("blocks"))
+              .where(F.exists("blocks", lambda b: b["times"] > 0)))
+    copy = F.explode(F.sequence(F.lit(0).cast("long"), F.array_max(F.transform("blocks", lambda b: b["times"])) - 1))
+    taken = (docs.select(F.struct("*").alias("document"), _row_key().alias("key")).join(blocks, "key")
+             .select("document", "blocks", copy.alias("copy")))
+
+    def is_taken(_: Column, i: Column) -> Column:
+        first = F.get("blocks", F.lit(0))["words"]
+        block = F.when(i < first, 0).otherwise(F.floor((i - first) / block_words) + 1).cast("int")
+        return F.get("blocks", block)["times"] > F.col("copy")
+
+    words = F.regexp_extract_all("document.text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
+    whole = F.forall("blocks", lambda b: b["times"] > F.col("copy"))
+    text = F.when(whole, F.col("document.text")).otherwise(F.array_join(F.filter(words, is_taken), ""))
+    columns = [F.col("text") if c == "text" else F.col("document").getField(c).alias(c) for c in docs.columns]
+    return taken.withColumn("text", text).select(*columns)

@@ -196,3 +196,14 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     return grouped.join(first, "root", "left").select(
         F.nullif("id", F.lit(LAST_ID)).alias("doc_id"), "n_shingles", F.nullif(component, F.lit(LAST_ID)).alias("component_id"),
         (component == F.col("id")).alias("kept"))
+
+
+def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """Keep the document with the smallest doc_id of each group of near duplicates.
+
+    The rows that repeat a doc_id are one document and stay or go together. Rows without
+    a doc_id go only where a group has a document with one.
+    """
+    groups = near_duplicate_groups(docs, words, percent)
+    gone = groups.where("NOT kept").select(F.col("doc_id").alias("gone")).distinct()
+    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("gone")), "left_anti")
