@@ -21,10 +21,10 @@ from reviewlake.session import materialize
 
 # A pair with a similarity of 0.8 misses all 32 bands of 5 samples 3 times in a million.
 BANDS, ROWS = 32, 5
-SAMPLES = BANDS * ROWS
+SAMPLES = 3 * BANDS * ROWS  # all go into the sketch, the first third into the bands
 SKETCH_BITS = 1024
-# Estimates spread by about 0.035 around a similarity of 0.8; five times that may not be lost.
-SPREAD = 0.18
+# Estimates spread by about 0.022 around a similarity of 0.8; four times that may not be lost.
+SPREAD = 0.1
 LAST_ID = (1 << 63) - 1  # stands for a NULL id, which comes after all others
 
 SET_KIND = "id long, n_shingles long, node binary, bands array<long>, sketch array<long>"
@@ -100,7 +100,7 @@ def _signatures(docs: DataFrame, words: int) -> DataFrame:
                     sketches.append(None)
                     continue
                 samples = _mix(numbers + _samples(s))
-                bands.append(_mix((samples.reshape(BANDS, ROWS) * factors).sum(axis=1)).view("i8"))
+                bands.append(_mix((samples[:BANDS * ROWS].reshape(BANDS, ROWS) * factors).sum(axis=1)).view("i8"))
                 odd = np.bincount((samples % np.uint64(SKETCH_BITS)).astype("i8"), minlength=SKETCH_BITS) & 1
                 sketches.append(np.packbits(odd.astype(bool)).view("i8"))
             yield pa.RecordBatch.from_arrays(
@@ -112,15 +112,17 @@ def _signatures(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("id", "text").mapInArrow(sign, SET_KIND)
 
 
-def _may_reach(threshold: float) -> Column:
-    """Whether the similarity of `sketch_a` and `sketch_b` may reach the threshold.
+def _may_reach(percent: int) -> Column:
+    """Whether two sets may be similar enough, by `size_a`, `size_b`, `sketch_a` and `sketch_b`.
 
-    Each of the samples in which two sets differ flips one bit in either sketch.
+    The smaller set has at least that share of the larger one. Each of the samples in
+    which two sets differ flips one bit in either sketch.
     """
+    sizes = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
     differing = sum(F.bit_count(F.get("sketch_a", F.lit(i)).bitwiseXOR(F.get("sketch_b", F.lit(i))))
                     for i in range(SKETCH_BITS // 64))
-    samples = SAMPLES * (1 - (threshold - SPREAD))
-    return differing <= SKETCH_BITS / 2 * (1 - (1 - 2 / SKETCH_BITS) ** (2 * samples))
+    samples = SAMPLES * (1 - (percent / 100 - SPREAD))
+    return sizes & (differing <= SKETCH_BITS / 2 * (1 - (1 - 2 / SKETCH_BITS) ** (2 * samples)))
 
 
 def _digest(shingles: np.ndarray) -> bytes:
@@ -152,10 +154,10 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     `component_id` (the smallest doc_id reachable over links) and `kept` (whether it is the
     row's own).
 
-    In a band's bucket every node is first compared with the lowest and the highest one,
-    which joins a large group of copies without comparing all its pairs. Then nodes of
-    one bucket that still lie in different components are compared with each other, so no
-    link between two components is lost.
+    In a band's bucket every node is first compared with the one that meets most others
+    and with the lowest, which joins a large group of copies without comparing all its
+    pairs. Then nodes of one bucket that still lie in different components are compared
+    with each other, so no link between two components is lost.
 
     Texts without words, empty and NULL ones have no shingles and no links. Rows that
     repeat a doc_id are linked by their own texts. A NULL doc_id comes after all others;
@@ -164,27 +166,31 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("id"), "text")
     signed = materialize(_signatures(docs, words), "signatures")
     nodes = materialize(signed.where("n_shingles > 0").groupBy("node")
-                        .agg(F.min(F.struct("id", "bands", "sketch")).alias("first")).select("node", "first.*"), "nodes")
+                        .agg(F.min(F.struct("id", F.col("n_shingles").alias("size"), "bands", "sketch")).alias("first")).select("node", "first.*"), "nodes")
     members = nodes.select("node", F.explode("bands").alias("band"))
-    ends = members.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    shared = materialize(members.join(materialize(ends, "buckets"), "band"), "bucket-members")
-    a, b = (nodes.select(F.col("node").alias(x), F.col("sketch").alias(f"sketch_{x}")) for x in "ab")
-
-    stars = (shared.select(F.explode(F.array("low", "high")).alias("end"), "node").where("end <> node")
+    full = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    shared = materialize(members.join(materialize(full, "buckets"), "band"), "bucket-members")
+    # The original of a group of copies meets more of them than they meet each other.
+    met = materialize(shared.groupBy("node").agg(F.sum("n").alias("met")), "bucket-members")
+    centres = materialize(shared.join(met, "node").groupBy("band").agg(
+        F.max_by("node", F.struct("met", "node")).alias("centre"), F.min("node").alias("low")), "buckets")
+    a, b = (nodes.select(F.col("node").alias(x), *[F.col(c).alias(f"{c}_{x}") for c in ("size", "sketch")]) for x in "ab")
+
+    stars = (shared.join(centres, "band").select(F.explode(F.array("centre", "low")).alias("end"), "node").where("end <> node")
              .select(F.least("end", "node").alias("a"), F.greatest("end", "node").alias("b")).distinct()
-             .join(a, "a").join(b, "b").where(_may_reach(percent / 100)).select("a", "b"))
+             .join(a, "a").join(b, "b").where(_may_reach(percent)).select("a", "b"))
     links = _confirmed(stars, nodes, docs, words, percent)
-    placed = shared.select("band", "node").join(connected_components(links), "node", "left").select(
-        "band", "node", F.coalesce("root", "node").alias("root"))
-    split = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    placed = materialize(placed.join(split.select("band"), "band").join(nodes.select("node", "sketch"), "node"),
-                         "bucket-members")
-    roots = placed.select("band", "root").distinct()
-    across = roots.withColumnRenamed("root", "root_a").join(roots.withColumnRenamed("root", "root_b"), "band").where(
-        "root_a < root_b")
-    a, b = (placed.select("band", F.col("root").alias(f"root_{x}"), F.col("node").alias(x),
-                          F.col("sketch").alias(f"sketch_{x}")) for x in "ab")
-    rest = (across.join(a, ["band", "root_a"]).join(b, ["band", "root_b"]).where(_may_reach(percent / 100))
+    placed = materialize(shared.select("band", "node").join(connected_components(links), "node", "left").select(
+        "band", "node", F.coalesce("root", "node").alias("root")), "bucket-members")
+    # Two nodes of different components are not both in the bucket's largest one.
+    largest = materialize(placed.groupBy("band", "root").agg(F.count("*").alias("n")).groupBy("band").agg(
+        F.max_by("root", "n").alias("largest"), F.count("*").alias("roots")).where("roots > 1").select("band", "largest"),
+        "buckets")
+    placed = materialize(placed.join(largest, "band").join(nodes.select("node", "size", "sketch"), "node"), "bucket-members")
+    a, b = (placed.select("band", "largest", *[F.col(c).alias(f"{c}_{x}") for c in ("root", "size", "sketch")],
+                          F.col("node").alias(x)) for x in "ab")
+    rest = (a.where("root_a <> largest").drop("largest").join(b, "band")
+            .where("root_a <> root_b AND (root_b = largest OR root_a < root_b)").where(_may_reach(percent))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     more = _confirmed(rest, nodes, docs, words, percent)
     components = materialize(connected_components(links.unionByName(more)), "components")
