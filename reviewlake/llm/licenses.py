@@ -54,8 +54,8 @@ def _digest(text: Column) -> Column:
 
 def known_digests(spark: SparkSession, texts: tuple[tuple[str, str], ...] = KNOWN_TEXTS) -> DataFrame:
     """`license` and `digest` of each known text; as small as the list itself."""
-    table = spark.createDataFrame(list(texts), "license string, text string")
-    return table.select("license", _digest(canonical(F.col("text"))).alias("digest")).distinct()
+    table = F.array(*[F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in texts])
+    return spark.range(1).select(F.inline(table)).select("license", _digest(canonical(F.col("text"))).alias("digest")).distinct()
 
 
 def scan_licenses(docs: DataFrame, texts: tuple[tuple[str, str], ...] = KNOWN_TEXTS) -> DataFrame:

@@ -9,10 +9,11 @@ most one per shard, reach the driver.
 
 from __future__ import annotations
 
+import json
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlake.operators.ranking import add_position
@@ -68,12 +69,20 @@ def _coordinates(docs: DataFrame, dimensions: list[str]) -> list[Column]:
     return out
 
 
+def _small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A DataFrame of a few rows, made inside the plan."""
+    names = [c.split()[0] for c in schema.split(", ")]
+    text = json.dumps([dict(zip(names, row, strict=True)) for row in rows])
+    kind = ", ".join(f"{n}: {c.split()[1]}" for n, c in zip(names, schema.split(", "), strict=True))
+    return spark.range(1).select(F.inline(F.from_json(F.lit(text), f"array<struct<{kind}>>")))
+
+
 def _find_splits(rows: DataFrame, splits: list[Split], tolerance: float) -> None:
     """Narrow every split's bracket until the bytes inside it no longer matter."""
     keys = F.array(*[F.col(c) for c in rows.columns if c.startswith("key")])
     while open_splits := [s for s in splits if s.key is None]:
-        table = rows.sparkSession.createDataFrame(
-            [(s.node, s.dimension, s.low, s.high, s.width, s.wanted - s.below) for s in open_splits],
+        table = _small_table(
+            rows.sparkSession, [(s.node, s.dimension, s.low, s.high, s.width, s.wanted - s.below) for s in open_splits],
             "node long, dimension int, low long, high long, width long, rest double")
         key = F.get(keys, F.col("dimension"))
         bins = (rows.join(table, "node").where((key >= F.col("low")) & (key < F.col("high")))
@@ -133,8 +142,8 @@ def kd_tree_shards(docs: DataFrame, dimensions: list[str], bytes_column: str, ta
             break
         _find_splits(rows, splits, tolerance)
         # A node is numbered by its first shard, so that the leaves end as the shards.
-        table = rows.sparkSession.createDataFrame(
-            [(s.node, s.dimension, s.key, s.node + s.left) for s in splits],
+        table = _small_table(
+            rows.sparkSession, [(s.node, s.dimension, s.key, s.node + s.left) for s in splits],
             "node long, dimension int, split long, upper long")
         key = F.get(F.array(*names), F.col("dimension"))
         rows = materialize(rows.join(table, "node", "left").select(
