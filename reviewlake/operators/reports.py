@@ -160,25 +160,27 @@ def quarantine_rule(reviews: DataFrame, latest: str = "2025-01-05 00:00:00") ->
     return reviews.withColumn("reason", reason)
 
 
-# Lowercase letters used in Vietnamese but not in English: the vowels with
-# circumflex, breve or horn, each vowel with its five tone marks, and đ.
+# Lowercase letters that Vietnamese uses and other Latin alphabets of the stores do
+# not: đ, the vowels with breve or horn, and those with a hook, a dot or two marks.
 VIETNAMESE_LETTERS = (
-    "àáạảãâầấậẩẫăằắặẳẵ"
-    "èéẹẻẽêềếệểễ"
-    "ìíịỉĩ"
-    "òóọỏõôồốộổỗơờớợởỡ"
-    "ùúụủũưừứựửữ"
-    "ỳýỵỷỹ"
-    "đ"
+    "ăđơư"
+    "ạảấầẩẫậắằẳẵặ"
+    "ẹẻẽếềểễệ"
+    "ịỉ"
+    "ọỏốồổỗộớờởỡợ"
+    "ụủứừửữự"
+    "ỵỷỹ"
+    r"\x{306}\x{309}\x{31B}\x{323}"  # breve, hook, horn and dot below, written as marks of their own
 )
 
 
 def language_of_review() -> F.Column:
-    """'vi' when the cleaned text holds a Vietnamese letter, 'en' when its letters
-    are all ASCII, 'other' for texts with other letters, NULL without letters."""
+    """'vi' when the cleaned text holds a letter or mark that only Vietnamese uses,
+    'en' when its letters are all ASCII, 'other' for texts with other letters, NULL
+    without letters."""
     text = F.col("review")
     return (F.when(text.rlike(f"[{VIETNAMESE_LETTERS}]"), "vi")
-            .when(text.rlike(r"[a-z]") & ~text.rlike(r"[\p{L}&&[^\x00-\x7F]]"), "en")
+            .when(text.rlike(r"[a-z]") & ~text.rlike(r"[\p{L}&&[^\x00-\x7F]]|\p{M}"), "en")
             .when(text.rlike(r"\p{L}"), "other"))
 
 

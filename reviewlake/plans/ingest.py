@@ -152,7 +152,6 @@ def ingest(targets: DataFrame, captures: DataFrame, records: DataFrame, root: st
 def ingest_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the previous snapshots, collect this crawl over them, return the run report."""
     tables = open_tables(spark, tables_dir)
-    session.ensure_checkpoint_dir(spark)
     root = session.new_run_folder(spark, "snapshots")
     store_snapshots(tables, root)
     return ingest(tables.target_apps, tables.captures, tables.play_records, root)
@@ -170,7 +169,6 @@ def refresh(tables, root: str) -> DataFrame:
 def refresh_and_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily run: collect into snapshots, then rebuild and publish the serving table."""
     tables = open_tables(spark, tables_dir)
-    session.ensure_checkpoint_dir(spark)
     root = session.new_run_folder(spark, "snapshots")
     store_snapshots(tables, root)
     return refresh(tables, root)

@@ -775,8 +775,9 @@ _NON_ASCII_LETTER = "regexp_matches(regexp_replace(review, '[\\x00-\\x7F]', '',
 REVIEW_LANGUAGE_MIX_SQL = f"""
 WITH {_R}, l AS (
   SELECT store, app_id, date_trunc('week', review_date)::DATE AS week,
-         CASE WHEN regexp_matches(review, '[àáạảãâầấậẩẫăằắặẳẵèéẹẻẽêềếệểễìíịỉĩòóọỏõôồốộổỗơờớợởỡùúụủũưừứựửữỳýỵỷỹđ]') THEN 'vi'
-              WHEN regexp_matches(review, '[a-z]') AND NOT {_NON_ASCII_LETTER} THEN 'en'
+         CASE WHEN regexp_matches(review, '[ăđơưạảấầẩẫậắằẳẵặẹẻẽếềểễệịỉọỏốồổỗộớờởỡợụủứừửữựỵỷỹ\\x{{306}}\\x{{309}}\\x{{31B}}\\x{{323}}]') THEN 'vi'
+              WHEN regexp_matches(review, '[a-z]') AND NOT {_NON_ASCII_LETTER}
+                   AND NOT regexp_matches(review, '\\p{{M}}') THEN 'en'
               WHEN regexp_matches(review, '\\p{{L}}') THEN 'other' END AS lang
   FROM r WHERE review_date IS NOT NULL)
 SELECT store, app_id, week, count(*) AS n,

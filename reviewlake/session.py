@@ -43,14 +43,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make DataFrame.checkpoint() write under the shared checkpoint folder."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, never reused folder under the shared checkpoint folder for one run."""
     return f"{checkpoint_root(spark)}/reviewlake/{purpose}/{uuid.uuid4().hex}"

@@ -153,7 +153,8 @@ def delete_apps(spark: SparkSession, name: str, app_ids: DataFrame, root: str) -
         F.col("app_id").isNotNull()).distinct()
     kept = spark.table(name).join(ids, "app_id", "left_anti")
     kept = kept.select(*spark.table(name).columns)
-    replace_table(kept, name, root)
+    partitions = tuple(c.name for c in spark.catalog.listColumns(name) if c.isPartition)
+    replace_table(kept, name, root, partition_by=partitions)
     return True
 
 

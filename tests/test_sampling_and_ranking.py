@@ -81,3 +81,15 @@ def test_first_reaching_exact_on_a_large_skewed_group(spark):
         vs.sort()
         n = len(vs)
         assert got[g] == (n, vs[math.ceil(0.5 * n) - 1], vs[math.ceil(0.9 * n) - 1])
+
+
+def test_positions_of_a_large_table_with_columns_outside_the_order(spark):
+    rows = spark.range(1_200_000).select(
+        (F.col("id") % 3).alias("app"), F.pmod(F.xxhash64("id"), F.lit(1000)).alias("score"),
+        F.repeat(F.lit("text "), F.pmod("id", F.lit(9)).cast("int")).alias("text"), "id")
+    out = add_position(rows, ["app"], [F.col("score").desc()])
+    got = out.groupBy("app").agg(F.count("*").alias("n"), F.countDistinct("position").alias("positions"),
+                                 F.min("position").alias("low"), F.max("position").alias("high"),
+                                 F.countDistinct("id").alias("ids"),
+                                 F.sum(F.length("text"))).collect()
+    assert len(got) == 3 and all(r.n == r.positions == r.high == r.ids == 400_000 and r.low == 1 for r in got)

@@ -64,3 +64,12 @@ def test_partitioned_table_republished_then_refreshed(spark):
     assert sorted(r.review for r in read_reviews_table(spark, "t_part2.reviews").collect()) == ["a", "b"]
     replace_apps(_reviews(spark, [("z", 1, "u9", None, "007", "apple")]), "t_part2.reviews")
     assert [r.review for r in read_reviews_table(spark, "t_part2.reviews").collect()] == ["z"]
+
+
+def test_delete_from_partitioned_table_keeps_its_partitions(spark):
+    root = tempfile.mkdtemp(prefix="wh-")
+    publish_partitioned_reviews(_reviews(spark, ROWS), "t_part3.reviews", root)
+    ids = spark.createDataFrame([("007",), ("g.app",)], "app_id string")
+    assert delete_apps(spark, "t_part3.reviews", ids, root) is True
+    left = sorted((r.review, r.app_id) for r in read_reviews_table(spark, "t_part3.reviews").collect())
+    assert left == [("c", ""), ("d", None)]
