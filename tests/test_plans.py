@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from reviewlake import session
 from reviewlake.functions import default_stop_words
-from reviewlake.operators import google, reports, terms
+from reviewlake.operators import google, ranking, reports, terms
 from reviewlake.plans.reviews import open_tables, reviews_of
 from tests.conftest import tables_dir
 
@@ -36,6 +37,14 @@ def test_per_group_top_k_limits_before_the_shuffle(spark):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
-def test_full_ordering_is_range_partitioned(spark):
+def test_full_ordering_is_range_partitioned(spark, monkeypatch):
+    written = []
+
+    def materialize(df, purpose):
+        written.append(_plan(df))
+        return session.materialize(df, purpose)
+
+    monkeypatch.setattr(ranking, "materialize", materialize)
     plan = _plan(google.newest_first(open_tables(spark, tables_dir("sf0.001")).play_reviews))
-    assert "rangepartitioning(app_id" in plan
+    assert len(written) == 1 and "rangepartitioning(app_id" in written[0]
+    assert "rangepartitioning" not in plan  # the order is not drawn a second time
