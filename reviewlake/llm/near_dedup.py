@@ -129,8 +129,8 @@ def _digest(shingles: np.ndarray) -> bytes:
     return xxhash.xxh3_128_digest(shingles.tobytes())
 
 
-def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs of nodes (`a`, `b`) whose sketches, and then whose full sets, are similar enough."""
+def _full_sets(wanted: DataFrame, nodes: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """The shingles of every node in `wanted`."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(at, 1000) for b in batches for at in range(0, b.num_rows, 1000)):
             found = shingle_sets(batch["text"].to_pylist(), words)
@@ -138,16 +138,47 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int,
                 [pa.array([_digest(s) for s in found], pa.binary()),
                  pa.array([s.view("i8") for s in found], pa.list_(pa.int64()))], names=["node", "shingles"])
 
-    pairs = materialize(pairs, "similar-pairs")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("id")
-    full = materialize(docs.join(needed, "id", "left_semi").select("text")
+    ids = wanted.join(nodes, "node").select("id")
+    return materialize(docs.join(ids, "id", "left_semi").select("text")
                        .mapInArrow(sets, "node binary, shingles array<long>").dropDuplicates(["node"]), "shingle-sets")
+
+
+def _confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """The pairs of nodes (`a`, `b`) whose full sets are similar enough."""
     a, b = (full.select(F.col("node").alias(x), F.col("shingles").alias(f"shingles_{x}")) for x in "ab")
     common, both = F.size(F.array_intersect("shingles_a", "shingles_b")), F.size("shingles_a") + F.size("shingles_b")
     return materialize(pairs.join(a, "a").join(b, "b").where(100 * common >= percent * (both - common))
                        .select("a", "b"), "links")
 
 
+def _pairs_across(mixed: DataFrame, full: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """All pairs of nodes of different components (`node`, `root`) that may be similar enough.
+
+    Two such sets share one of their rarest shingles, those that remain when a set
+    gives up as many as it must share. Texts around a common passage differ in just
+    these, so they do not meet, however many there are.
+    """
+    shingles = full.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    times = shingles.groupBy("shingle").agg(F.count("*").alias("times"))
+    by_rarity = shingles.join(times, "shingle").groupBy("node", "size").agg(
+        F.array_sort(F.collect_list(F.struct("times", "shingle"))).alias("shingles"))
+    spare = F.col("size") - F.ceil(F.col("size") * percent / 100).cast("int")
+    rare = materialize(by_rarity.select("node", F.posexplode(F.slice("shingles", F.lit(1), spare + 1)).alias("at", "rare"))
+                       .where("rare.times > 1").select("node", "at", "rare.shingle").join(mixed, "node"), "rare-shingles")
+    # Two nodes of different components are not both in the largest one that has the shingle.
+    largest = (rare.groupBy("shingle", "root").agg(F.count("*").alias("n")).groupBy("shingle").agg(
+        F.max_by("root", "n").alias("largest"), F.count("*").alias("roots")).where("roots > 1").select("shingle", "largest"))
+    rare = materialize(rare.join(largest, "shingle").join(nodes.select("node", "size", "sketch"), "node"), "rare-shingles")
+    a, b = (rare.select("shingle", "largest", *[F.col(c).alias(f"{c}_{x}") for c in ("root", "at", "size", "sketch")],
+                        F.col("node").alias(x)) for x in "ab")
+    # Sets share no shingle before the first common one, so at most all from there on.
+    most = F.least(F.col("size_a") - F.col("at_a"), F.col("size_b") - F.col("at_b"))
+    return (a.where("root_a <> largest").drop("largest").join(b, "shingle")
+            .where("root_a <> root_b AND (root_b = largest OR root_a < root_b)")
+            .where((100 + percent) * most >= percent * (F.col("size_a") + F.col("size_b"))).where(_may_reach(percent))
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Link documents whose sets of `words`-word shingles have a Jaccard similarity of at
     least `percent` / 100, and return for each row `doc_id`, `n_shingles` (long), the group
@@ -156,8 +187,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
 
     In a band's bucket every node is first compared with the one that meets most others
     and with the lowest, which joins a large group of copies without comparing all its
-    pairs. Then nodes of one bucket that still lie in different components are compared
-    with each other, so no link between two components is lost.
+    pairs. Nodes that still share a bucket with other components are then compared with
+    all nodes there with which they share a rare shingle, so no link is lost.
 
     Texts without words, empty and NULL ones have no shingles and no links. Rows that
     repeat a doc_id are linked by their own texts. A NULL doc_id comes after all others;
@@ -179,21 +210,19 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     stars = (shared.join(centres, "band").select(F.explode(F.array("centre", "low")).alias("end"), "node").where("end <> node")
              .select(F.least("end", "node").alias("a"), F.greatest("end", "node").alias("b")).distinct()
              .join(a, "a").join(b, "b").where(_may_reach(percent)).select("a", "b"))
-    links = _confirmed(stars, nodes, docs, words, percent)
-    placed = materialize(shared.select("band", "node").join(connected_components(links), "node", "left").select(
+    stars = materialize(stars, "similar-pairs")
+    ends = stars.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    links = _confirmed(stars, _full_sets(ends, nodes, docs, words), percent)
+    linked = materialize(connected_components(links), "components")
+
+    placed = materialize(shared.select("band", "node").join(linked, "node", "left").select(
         "band", "node", F.coalesce("root", "node").alias("root")), "bucket-members")
-    # Two nodes of different components are not both in the bucket's largest one.
-    largest = materialize(placed.groupBy("band", "root").agg(F.count("*").alias("n")).groupBy("band").agg(
-        F.max_by("root", "n").alias("largest"), F.count("*").alias("roots")).where("roots > 1").select("band", "largest"),
-        "buckets")
-    placed = materialize(placed.join(largest, "band").join(nodes.select("node", "size", "sketch"), "node"), "bucket-members")
-    a, b = (placed.select("band", "largest", *[F.col(c).alias(f"{c}_{x}") for c in ("root", "size", "sketch")],
-                          F.col("node").alias(x)) for x in "ab")
-    rest = (a.where("root_a <> largest").drop("largest").join(b, "band")
-            .where("root_a <> root_b AND (root_b = largest OR root_a < root_b)").where(_may_reach(percent))
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    more = _confirmed(rest, nodes, docs, words, percent)
-    components = materialize(connected_components(links.unionByName(more)), "components")
+    several = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    mixed = materialize(placed.join(several, "band", "left_semi").select("node", "root").distinct(), "mixed-nodes")
+    full = _full_sets(mixed, nodes, docs, words)
+    more = _confirmed(materialize(_pairs_across(mixed, full, nodes, percent), "similar-pairs"), full, percent)
+    stars = linked.select(F.col("node").alias("a"), F.col("root").alias("b"))
+    components = materialize(connected_components(stars.unionByName(more)), "components")
 
     grouped = materialize(signed.select("id", "n_shingles", "node").join(components, "node", "left").select(
         "id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("root", "node")).alias("root")), "groups")
