@@ -89,8 +89,9 @@ def review_rings(reviews: DataFrame, min_chars: int = 30, min_size: int = 3) ->
     are dropped first.
     """
     text = trim_whitespace("review")
+    # Every round shuffles the texts' digests, not the texts.
     edges = (reviews.where(F.col("user_name").isNotNull() & (F.length(text) >= min_chars))
-             .select("user_name", text.alias("text")).distinct())
+             .select("user_name", F.unhex(F.sha2(text, 256)).alias("text")).distinct())
     linking = (edges.groupBy("text").agg(F.count(F.lit(1)).alias("names"))
                .where(F.col("names") >= 2).select("text"))
     edges = session.materialize(edges.join(linking, "text", "left_semi"), "ring-edges")

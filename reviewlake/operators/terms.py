@@ -9,6 +9,7 @@ form their own group.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -72,7 +73,8 @@ def word_followers(reviews: DataFrame, group_cols: Sequence[str] = ()) -> DataFr
     result (distinct pairs, far fewer than tokens) is written once to the shared
     checkpoint folder so every later branch reads the small table.
     """
-    toks = reviews.select(*group_cols, tokenize("review").alias("t")).where(F.size("t") >= 1)
+    # No filter on the tokens: it would move below this projection and tokenize again.
+    toks = reviews.select(*group_cols, tokenize("review").alias("t"))
     following = F.slice("t", F.lit(2), F.greatest(F.size("t") - 1, F.lit(0)))
     # arrays_zip pads the shorter array with NULL: the last token gets w2 = NULL.
     pairs = F.arrays_zip(F.col("t").alias("w1"), following.alias("w2"))
@@ -97,8 +99,8 @@ def vocabulary(followers: DataFrame, stop_words: Sequence[str], group_cols: Sequ
 def _adjacent_pairs(reviews: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     # Tokens are projected once; the explode below then reads the column
     # instead of re-running the tokenizer for every use.
-    toks = reviews.select(*group_cols, tokenize("review").alias("t")).where(F.size("t") >= 2)
-    n = F.size("t") - 1
+    toks = reviews.select(*group_cols, tokenize("review").alias("t"))
+    n = F.greatest(F.size("t") - 1, F.lit(0))
     pairs = F.arrays_zip(F.slice("t", F.lit(1), n).alias("w1"), F.slice("t", F.lit(2), n).alias("w2"))
     return (toks.select(*group_cols, F.explode(pairs).alias("p"))
             .select(*group_cols, "p.w1", "p.w2"))
@@ -190,16 +192,18 @@ def top_terms(reviews: DataFrame, stop_words: Sequence[str], k: int = 200,
 def term_frequencies_by_app(reviews: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     """Per (store, app): occurrences of each term and reviews containing it.
 
-    One pass: each token occurrence is counted, and the first occurrence of a
-    term within its review also counts the review.
+    One pass: each token occurrence is counted, and the first of a run of equal
+    tokens in the review's sorted tokens also counts the review.
     """
     group = ["store", "app_id"]
     stop = sorted({w.lower() for w in stop_words})
-    toks = reviews.select(*group, tokenize("review").alias("t"))
-    occ = toks.select(*group, "t", F.posexplode("t").alias("pos", "term"))
+    toks = reviews.select(*group, F.sort_array(tokenize("review")).alias("t"))
+    before = F.concat(F.array(F.lit(None).cast("string")), "t")
+    occ = (toks.select(*group, F.explode(F.arrays_zip(F.col("t").alias("term"), before.alias("before"))).alias("o"))
+           .select(*group, "o.term", "o.before").where(F.col("term").isNotNull()))
     if stop:
         occ = occ.where(~F.col("term").isin(stop))
-    first = F.array_position("t", F.col("term")) == F.col("pos") + 1
+    first = ~F.col("before").eqNullSafe(F.col("term"))
     return (occ.groupBy(*group, "term")
             .agg(F.count(F.lit(1)).alias("n"), F.count(F.when(first, 1)).alias("n_reviews")))
 
@@ -260,15 +264,21 @@ def keyword_mentions(reviews: DataFrame, keywords: Sequence[str] = DEFAULT_KEYWO
                  F.count(F.when(F.col("rating").isin(1, 2), 1)).alias("low_n")))
 
 
+# Terms the sketch tracks at once; its error is a few times N / this for N tokens.
+TRACKED_TERMS = 100_000
+
+
 def heavy_hitter_terms(reviews: DataFrame, stop_words: Sequence[str], k: int = 100,
-                       min_share: float = 1 / 200) -> DataFrame:
-    """Terms holding at least `min_share` of all kept tokens, the k largest: (term, n_est).
+                       min_share: float = 0.0075) -> DataFrame:
+    """Terms holding about `min_share` of all kept tokens or more, the k largest: (term, n_est).
 
-    Counting is one grouped aggregation whose per-task state is bounded and
-    spills; only terms above the support threshold leave it.
+    One pass with bounded memory: a frequent-items sketch estimates the counts
+    beside the total. Every term clearly above the share is found.
     """
-    total = _terms(reviews, stop_words, []).count()
-    return (term_frequencies(reviews, stop_words)
-            .where(F.col("n") >= F.lit(total * min_share))
-            .orderBy(F.col("n").desc(), F.col("term").asc()).limit(k)
-            .select("term", F.col("n").alias("n_est")))
+    found = _terms(reviews, stop_words, []).agg(
+        F.count(F.lit(1)).alias("total"),
+        F.expr(f"approx_top_k(term, {math.ceil(1 / min_share)}, {TRACKED_TERMS})").alias("top"))
+    return (found.select("total", F.explode("top").alias("t"))
+            .where(F.col("t.count") >= F.col("total") * min_share)
+            .select(F.col("t.item").alias("term"), F.col("t.count").alias("n_est"))
+            .orderBy(F.col("n_est").desc(), F.col("term").asc()).limit(k))

@@ -53,9 +53,28 @@ def _columns_ddl(schema: StructType) -> str:
     return ", ".join(f"{quote_identifier(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
 
 
+def _drop_other_definition(df: DataFrame, name: str, partition_by: tuple[str, ...]) -> None:
+    """Make way for `df` if table `name` has another format, schema or partitioning.
+
+    A table that owns its files is renamed instead, as dropping it would delete them.
+    """
+    spark = df.sparkSession
+    about = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {quote_identifier(name)}").collect()}
+    partitions = tuple(c.name for c in spark.catalog.listColumns(name) if c.isPartition)
+    kinds = {f.name: f.dataType.simpleString() for f in spark.table(name).schema}
+    if (about.get("Provider", "").lower() == "parquet" and partitions == tuple(partition_by)
+            and kinds == {f.name: f.dataType.simpleString() for f in df.schema}):
+        return
+    if about.get("Type") == "EXTERNAL":
+        spark.sql(f"DROP TABLE {quote_identifier(name)}")
+    else:
+        spark.sql(f"ALTER TABLE {quote_identifier(name)} RENAME TO {quote_identifier(f'{name}_{uuid.uuid4().hex}')}")
+
+
 def replace_table(df: DataFrame, name: str, root: str, partition_by: tuple[str, ...] = ()) -> str:
     """Replace table `name` whole with `df`; creates its namespace if missing.
 
+    A table of another format, schema or partitioning is defined anew.
     Returns the version folder now holding the table.
     """
     spark = df.sparkSession
@@ -66,6 +85,8 @@ def replace_table(df: DataFrame, name: str, root: str, partition_by: tuple[str,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(location)
+    if table_exists(spark, name):
+        _drop_other_definition(df, name, partition_by)
     if table_exists(spark, name):
         # One metadata change: readers see the old version or the new one.
         spark.sql(f"ALTER TABLE {quote_identifier(name)} SET LOCATION {_quote_path(location)}")

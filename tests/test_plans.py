@@ -31,6 +31,13 @@ def test_global_top_terms_use_a_bounded_top_k(spark):
     assert "TakeOrderedAndProject" in plan
 
 
+def test_texts_are_tokenized_once_per_feed(spark):
+    r = reviews_of(open_tables(spark, tables_dir("sf0.001")))
+    for df in (terms.bigram_counts(r), terms.term_frequencies_by_app(r, default_stop_words(spark))):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("regexp_extract_all") == 3
+
+
 def test_per_group_top_k_limits_before_the_shuffle(spark):
     df = google.most_helpful_reviews(open_tables(spark, tables_dir("sf0.001")).play_reviews)
     plan = df._jdf.queryExecution().sparkPlan().toString()

@@ -73,3 +73,21 @@ def test_delete_from_partitioned_table_keeps_its_partitions(spark):
     assert delete_apps(spark, "t_part3.reviews", ids, root) is True
     left = sorted((r.review, r.app_id) for r in read_reviews_table(spark, "t_part3.reviews").collect())
     assert left == [("c", ""), ("d", None)]
+
+
+def test_replace_table_of_another_format_schema_or_partitioning(spark):
+    root = tempfile.mkdtemp(prefix="wh-")
+    spark.sql("CREATE NAMESPACE IF NOT EXISTS t_other")
+    old = f"{root}/old-json"
+    spark.createDataFrame([("x", 1)], "review string, stars int").write.json(old)
+    spark.sql(f"CREATE TABLE t_other.external (review string, stars int) USING json LOCATION '{old}'")
+    spark.sql("CREATE TABLE t_other.owned USING parquet AS SELECT 'kept' AS review")
+    for name in ("t_other.external", "t_other.owned"):
+        overwrite_table(_reviews(spark, ROWS), name, root)
+        assert sorted(map(tuple, read_reviews_table(spark, name).collect()), key=str) == sorted(ROWS, key=str)
+    publish_partitioned_reviews(_reviews(spark, ROWS), "t_other.external", root)
+    assert [r.review for r in read_app_reviews(spark, "t_other.external", "google", "g.app").collect()] == ["e", "e"]
+    # No data of the replaced tables is lost.
+    assert spark.read.json(old).count() == 1
+    aside = [t.name for t in spark.catalog.listTables("t_other") if t.name.startswith("owned_")]
+    assert [r.review for r in spark.table(f"t_other.{aside[0]}").collect()] == ["kept"]

@@ -16,7 +16,7 @@ def _reviews(spark, texts, app="a"):
 def test_counts_and_plural_folding(spark):
     r = _reviews(spark, ["the bug's bugs 10 glass news"])
     tf = {x.term: x.n for x in terms.term_frequencies(r, STOP).collect()}
-    assert tf == {"bug": 2, "glass": 1, "news": 1} or tf == {"bug": 1, "bugs": 1, "glass": 1, "news": 1}
+    assert tf == {"bug": 1, "bugs": 1, "glass": 1, "news": 1}
     folded = {x.term: x.n for x in terms.fold_plurals(terms.term_frequencies(r, STOP)).collect()}
     assert folded == {"bug": 2, "glass": 1, "news": 1}
 
