@@ -44,22 +44,36 @@ def google_rows(records: DataFrame) -> DataFrame:
     return stamp_google_records(records)
 
 
-def collect_apple_api(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Review API captures of this crawl as API snapshot rows, written per app."""
-    tables = open_tables(spark, tables_dir)
-    rows = apple_api_rows(tables.captures)
-    root = session.new_run_folder(spark, "snapshots")
-    write_raw_snapshot(rows, root, schemas.APPLE_API,
-                       refreshed_apps=tables.captures.where(
-                           F.col("feed") == schemas.APPLE_API).select("app_id").distinct())
+def _page_ok():
+    """Whether an API page was answered: reviews that parse, or the end of the data."""
+    return (F.col("status").isin(200, 404)
+            & ~((F.col("status") == 200) & F.col("page.data").isNull()))
+
+
+def collect_apple_api(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Review API captures of this crawl as API snapshot rows, written per app.
+
+    The snapshots go under `root`, by default a new folder. Apps with a failed page
+    keep the snapshot they have there.
+    """
+    captures = open_tables(spark, tables_dir).captures
+    rows = apple_api_rows(captures)
+    ok_apps = (parse_api_pages(captures).groupBy("app_id").agg(F.bool_and(_page_ok()).alias("ok"))
+               .where("ok").select("app_id"))
+    write_raw_snapshot(rows.join(ok_apps, "app_id", "left_semi"), root or session.new_run_folder(spark, "snapshots"),
+                       schemas.APPLE_API, refreshed_apps=ok_apps)
     return rows
 
 
-def collect_apple_web(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Review cards of this crawl's web pages as web snapshot rows, written per app."""
+def collect_apple_web(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Review cards of this crawl's web pages as web snapshot rows, written per app.
+
+    The snapshots go under `root`, by default a new folder. Apps whose page failed
+    keep the snapshot they have there.
+    """
     tables = open_tables(spark, tables_dir)
     web = tables.captures.where(F.col("feed") == schemas.APPLE_WEB)
-    root = session.new_run_folder(spark, "snapshots")
+    root = root or session.new_run_folder(spark, "snapshots")
     # Cards come from Python parsing: written once, then both stored and returned.
     rows = session.materialize(apple_web_rows(tables.captures), "web-cards")
     ok_apps = (web.groupBy("app_id").agg(F.bool_and(F.col("status") == 200).alias("ok"))
@@ -69,11 +83,14 @@ def collect_apple_web(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows
 
 
-def collect_google(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """This fetch's Google records as Google snapshot rows, written per app."""
+def collect_google(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """This fetch's Google records as Google snapshot rows, written per app.
+
+    The snapshots go under `root`, by default a new folder, where other apps keep theirs.
+    """
     tables = open_tables(spark, tables_dir)
     rows = google_rows(tables.play_records)
-    root = session.new_run_folder(spark, "snapshots")
+    root = root or session.new_run_folder(spark, "snapshots")
     write_raw_snapshot(rows, root, schemas.GOOGLE,
                        refreshed_apps=tables.play_records.select("app_id").distinct())
     return rows
@@ -94,12 +111,11 @@ def ingest(targets: DataFrame, captures: DataFrame, records: DataFrame, root: st
 
     # Apple review API: one outcome per app from page-level facts, no explode.
     pages = parse_api_pages(caps).withColumn("parsed", F.col("page.data").isNotNull())
-    page_ok = F.col("status").isin(200, 404) & ~((F.col("status") == 200) & ~F.col("parsed"))
     full = ((F.col("status") == 200) & F.col("parsed")
             & (F.size("page.data") == schemas.API_PAGE_SIZE))
     cursor = next_offset("page.next")
     api_report = pages.groupBy("app_id").agg(
-        F.bool_and(page_ok).alias("refreshed"),
+        F.bool_and(_page_ok()).alias("refreshed"),
         F.sum(F.when((F.col("status") == 200) & F.col("parsed"), F.size("page.data"))
               .otherwise(0)).cast("long").alias("n_rows"),
         F.max(F.when(full, cursor.try_cast("long"))).alias("max_offset"))
@@ -157,12 +173,12 @@ def ingest_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest(tables.target_apps, tables.captures, tables.play_records, root)
 
 
-def refresh(tables, root: str) -> DataFrame:
+def refresh(tables, root: str, warehouse: str | None = None) -> DataFrame:
     """Collect over snapshots already under `root`, then rebuild and publish the table."""
     spark = tables.spark
     ingest(tables.target_apps, tables.captures, tables.play_records, root)
     overwrite_table(all_reviews_from_snapshots(spark, root), SERVING_TABLE,
-                    session.new_run_folder(spark, "warehouse"))
+                    warehouse or session.new_run_folder(spark, "warehouse"))
     return read_reviews_table(spark, SERVING_TABLE)
 
 

@@ -20,17 +20,23 @@ from reviewlake.sinks.tables import (
 PARTITIONED_TABLE = "reviews.all_reviews_by_app"
 
 
-def publish_all_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replace the serving table reviews.all_reviews with all_reviews; return it read back."""
+def publish_all_reviews(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Replace the serving table reviews.all_reviews with all_reviews; return it read back.
+
+    Its data lies under `warehouse`, which should be lasting storage; the default is a run folder.
+    """
     reviews = all_reviews(spark, tables_dir)
-    overwrite_table(reviews, SERVING_TABLE, session.new_run_folder(spark, "warehouse"))
+    overwrite_table(reviews, SERVING_TABLE, warehouse or session.new_run_folder(spark, "warehouse"))
     return read_reviews_table(spark, SERVING_TABLE)
 
 
-def publish_catalog_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write all_reviews as a Parquet table partitioned by store and app; return it read back."""
+def publish_catalog_table(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Write all_reviews as a Parquet table partitioned by store and app; return it read back.
+
+    Its data lies under `warehouse`, which should be lasting storage; the default is a run folder.
+    """
     reviews = all_reviews(spark, tables_dir)
-    publish_partitioned_reviews(reviews, PARTITIONED_TABLE, session.new_run_folder(spark, "warehouse"))
+    publish_partitioned_reviews(reviews, PARTITIONED_TABLE, warehouse or session.new_run_folder(spark, "warehouse"))
     return read_reviews_table(spark, PARTITIONED_TABLE)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reviewlake import schemas
 from reviewlake.operators import crawl
-from reviewlake.plans.ingest import apple_api_rows, ingest
+from reviewlake.plans.ingest import apple_api_rows, collect_apple_api, ingest
 from reviewlake.sinks.snapshots import write_raw_snapshot
 from reviewlake.sources.snapshots import scan_feed
 from reviewlake.sources.tables import TARGET_APPS_SCHEMA
@@ -135,3 +135,19 @@ def test_crawl_outcomes_last_status_and_completeness(spark):
     assert got == {("apple_api", "1"): (2, 23, 200, True), ("apple_api", "2"): (2, 20, 429, False),
                    ("apple_api", "3"): (2, 20, 404, True), ("apple_web", "1"): (1, 0, 200, True),
                    ("apple_web", "2"): (1, 0, 503, False)}
+
+
+def test_collecting_again_keeps_other_and_failed_apps(spark):
+    root = tempfile.mkdtemp(prefix="snap-")
+
+    def collect(rows):
+        tables = tempfile.mkdtemp(prefix="tables-")
+        _captures(spark, rows).write.parquet(f"{tables}/captures.parquet")
+        collect_apple_api(spark, tables, root)
+        return {r.app_id: r["count"] for r in scan_feed(spark, root, schemas.APPLE_API).groupBy("app_id").count().collect()}
+
+    first = [_page(app, 0, 4) for app in ("1", "2", "3", "4")]
+    assert collect(first) == {"1": 4, "2": 4, "3": 4, "4": 4}
+    # App 1 is not crawled, app 2 is cut off by an error, app 3 has no reviews now.
+    again = [_page("2", 0, 20, 21), ("apple_api", "2", "vn", 1, 503, "", T0), _page("3", 0, 0), _page("4", 0, 2)]
+    assert collect(again) == {"1": 4, "2": 4, "4": 2}
