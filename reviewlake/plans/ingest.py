@@ -50,15 +50,20 @@ def _page_ok():
             & ~((F.col("status") == 200) & F.col("page.data").isNull()))
 
 
+def _stored_pages(captures: DataFrame) -> DataFrame:
+    """The decoded API pages, written once: rows, outcomes and reports all read them."""
+    return session.materialize(parse_api_pages(captures).select("app_id", "status", "page"), "api-pages")
+
+
 def collect_apple_api(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Review API captures of this crawl as API snapshot rows, written per app.
 
     The snapshots go under `root`, by default a new folder. Apps with a failed page
     keep the snapshot they have there.
     """
-    captures = open_tables(spark, tables_dir).captures
-    rows = apple_api_rows(captures)
-    ok_apps = (parse_api_pages(captures).groupBy("app_id").agg(F.bool_and(_page_ok()).alias("ok"))
+    pages = _stored_pages(open_tables(spark, tables_dir).captures)
+    rows = unnest_api_pages(keep_ok_responses(pages))
+    ok_apps = (pages.groupBy("app_id").agg(F.bool_and(_page_ok()).alias("ok"))
                .where("ok").select("app_id"))
     write_raw_snapshot(rows.join(ok_apps, "app_id", "left_semi"), root or session.new_run_folder(spark, "snapshots"),
                        schemas.APPLE_API, refreshed_apps=ok_apps)
@@ -110,7 +115,7 @@ def ingest(targets: DataFrame, captures: DataFrame, records: DataFrame, root: st
     caps = select_target_captures(captures, targets)
 
     # Apple review API: one outcome per app from page-level facts, no explode.
-    pages = parse_api_pages(caps).withColumn("parsed", F.col("page.data").isNotNull())
+    pages = _stored_pages(caps).withColumn("parsed", F.col("page.data").isNotNull())
     full = ((F.col("status") == 200) & F.col("parsed")
             & (F.size("page.data") == schemas.API_PAGE_SIZE))
     cursor = next_offset("page.next")

@@ -8,20 +8,47 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, TimestampType, VariantType
 
 from reviewlake import schemas
 from reviewlake.functions import format_review_time, next_offset
 
 
+def _as_written(kind: DataType) -> DataType:
+    """`kind` with texts and times as variants, which keep their JSON type."""
+    if isinstance(kind, StructType):
+        return StructType([StructField(f.name, _as_written(f.dataType)) for f in kind])
+    if isinstance(kind, ArrayType):
+        return ArrayType(_as_written(kind.elementType))
+    return VariantType() if isinstance(kind, (StringType, TimestampType)) else kind
+
+
+def _typed(value: Column, kind: DataType) -> Column:
+    """`value` as `kind`; texts and times that are no JSON strings are NULL."""
+    if isinstance(kind, StructType):
+        fields = [_typed(value[f.name], f.dataType).alias(f.name) for f in kind]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(kind, ArrayType):
+        return F.transform(value, lambda x: _typed(x, kind.elementType))
+    if isinstance(kind, (StringType, TimestampType)):
+        return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", kind.simpleString()))
+    return value
+
+
+def with_page(captures: DataFrame) -> DataFrame:
+    """Add `page`, the decoded body of review API captures; NULL for other feeds."""
+    body = F.when(F.col("feed") == schemas.APPLE_API, F.col("body"))
+    return (captures.withColumn("page", F.from_json(body, _as_written(schemas.API_PAGE_SCHEMA)))
+            .withColumn("page", _typed(F.col("page"), schemas.API_PAGE_SCHEMA)))
+
+
 def parse_api_pages(captures: DataFrame) -> DataFrame:
     """Review API captures with the body decoded into `page` (data array, next link).
 
     A body that is not a JSON object with array `data` gives `page.data` NULL; a
     field of the wrong JSON type inside a review is NULL, the rest is kept.
     """
-    return (captures
-            .where(F.col("feed") == schemas.APPLE_API)
-            .withColumn("page", F.from_json("body", schemas.API_PAGE_SCHEMA)))
+    return with_page(captures.where(F.col("feed") == schemas.APPLE_API))
 
 
 def page_is_parseable() -> Column:

@@ -151,3 +151,16 @@ def test_collecting_again_keeps_other_and_failed_apps(spark):
     # App 1 is not crawled, app 2 is cut off by an error, app 3 has no reviews now.
     again = [_page("2", 0, 20, 21), ("apple_api", "2", "vn", 1, 503, "", T0), _page("3", 0, 0), _page("4", 0, 2)]
     assert collect(again) == {"1": 4, "2": 4, "4": 2}
+
+
+def test_fields_of_the_wrong_json_type_are_null(spark):
+    odd = _review(1) | {"id": 7, "type": ["x"]}
+    odd["attributes"] |= {"date": 12, "review": 5, "rating": "3", "userName": "An"}
+    body = json.dumps({"data": [odd, _review(2)], "next": 21})
+    rows = apple_api_rows(_captures(spark, [("apple_api", "1", "vn", 0, 200, body, T0)])).orderBy("id").collect()
+    assert len(rows) == 2
+    first, second = rows
+    assert (first.id, first.type, first.offset, first.n_batch) == (None, None, None, 2)
+    assert (first.attributes.date, first.attributes.review, first.attributes.rating) == (None, None, None)
+    assert first.attributes.userName == "An"
+    assert (second.id, second.attributes.date) == ("r2", dt.datetime(2024, 10, 1, 3, 4, 5))
