@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewlake import session
 from reviewlake.functions import is_star_rating, trim_whitespace
+from reviewlake.operators.pairs import pair_within
 from reviewlake.operators.ranking import top_k_per_group
 
 
@@ -48,19 +49,16 @@ def repeat_reviewers(deduped: DataFrame, min_rows: int = 3) -> DataFrame:
 def similar_audience_apps(reviews: DataFrame, k: int = 10, min_shared: int = 3) -> DataFrame:
     """For each app, the k apps whose reviewer-name sets overlap most (Jaccard).
 
-    Shared names are counted by a self-join of distinct (name, app) rows on the
-    name, emitting each unordered app pair once per name; per-pair counts are
-    partially aggregated before the shuffle. The work per name grows with the
-    square of the apps that name reviewed, bounded by the number of apps.
+    Each name gives every pair of apps that it reviewed once; per-pair counts are
+    partially aggregated before the shuffle. The pairs of a name that reviewed
+    very many apps are made by many tasks.
     """
     members = (reviews.where(F.col("user_name").isNotNull() & F.col("app_id").isNotNull())
                .select("user_name", "store", "app_id").distinct())
     sizes = members.groupBy("store", "app_id").agg(F.count(F.lit(1)).alias("size"))
-    a = members.select("user_name", F.col("store").alias("a_store"), F.col("app_id").alias("a_app"))
-    b = members.select("user_name", F.col("store").alias("b_store"), F.col("app_id").alias("b_app"))
-    a_first = (F.col("a_store") < F.col("b_store")) | (
-        (F.col("a_store") == F.col("b_store")) & (F.col("a_app") < F.col("b_app")))
-    shared = (a.join(b, "user_name").where(a_first)
+    shared = (pair_within(members, ["user_name"], ["store", "app_id"])
+              .select(F.col("a.store").alias("a_store"), F.col("a.app_id").alias("a_app"),
+                      F.col("b.store").alias("b_store"), F.col("b.app_id").alias("b_app"))
               .groupBy("a_store", "a_app", "b_store", "b_app")
               .agg(F.count(F.lit(1)).alias("shared"))
               .where(F.col("shared") >= min_shared))
