@@ -9,7 +9,7 @@ a stopped write leaves no partial snapshot and a rerun is idempotent.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake import schemas
@@ -23,11 +23,20 @@ JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": SNAPSHOT_TIME_FO
 APP_PARTITION = "app"
 
 
+def app_partition(app_id: Column) -> Column:
+    """The partition value of an app, different for any two apps.
+
+    Spark stores an empty value in the partition of NULL. So ids that are empty or
+    hold nothing but underscores get one more underscore.
+    """
+    return F.when(app_id.rlike(r"\A_*\z"), F.concat(app_id, F.lit("_"))).otherwise(app_id)
+
+
 def snapshot_lines(rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """(app, value): each row as one JSON object, keys in column order, nulls kept."""
     columns = columns or rows.columns
     return rows.select(
-        F.col("app_id").alias(APP_PARTITION),
+        app_partition(F.col("app_id")).alias(APP_PARTITION),
         F.to_json(F.struct(*[F.col(c) for c in columns]), JSON_OPTIONS).alias("value"))
 
 
@@ -44,7 +53,7 @@ def write_raw_snapshot(rows: DataFrame, root: str, feed: str,
     if refreshed_apps is not None:
         # One blank line per refreshed app: JSON readers skip it, and it makes
         # the overwrite replace that app's folder even when it has no reviews.
-        marks = refreshed_apps.select(F.col("app_id").alias(APP_PARTITION),
+        marks = refreshed_apps.select(app_partition(F.col("app_id")).alias(APP_PARTITION),
                                       F.lit("").alias("value"))
         lines = lines.unionByName(marks)
     (lines

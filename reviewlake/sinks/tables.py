@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reviewlake import schemas
+from reviewlake.sinks.snapshots import app_partition
 
-# Partition column of the partitioned review table: a copy of app_id. The
-# record keeps app_id itself, so NULL and empty ids (which share Spark's
-# default partition) and leading zeros come back exactly.
+# Partition column of the partitioned review table, made from app_id. The record
+# keeps app_id itself, so empty ids and leading zeros come back exactly.
 APP_PARTITION_COLUMN = "app_part"
 
 
@@ -118,7 +118,7 @@ def overwrite_table(df: DataFrame, name: str, root: str) -> str:
 def with_app_partition(reviews: DataFrame) -> DataFrame:
     """Unified rows plus the partition copy of app_id, in table column order."""
     return reviews.select(*schemas.UNIFIED_COLUMNS,
-                          F.col("app_id").alias(APP_PARTITION_COLUMN))
+                          app_partition(F.col("app_id")).alias(APP_PARTITION_COLUMN))
 
 
 def publish_partitioned_reviews(reviews: DataFrame, name: str, root: str) -> str:
@@ -135,7 +135,7 @@ def read_reviews_table(spark: SparkSession, name: str) -> DataFrame:
 def read_app_reviews(spark: SparkSession, name: str, store: str, app_id: str) -> DataFrame:
     """Rows of one app from the partitioned table; reads only that app's partition."""
     t = spark.table(name)
-    return (t.where((F.col("store") == store) & (F.col(APP_PARTITION_COLUMN) == app_id)
+    return (t.where((F.col("store") == store) & (F.col(APP_PARTITION_COLUMN) == app_partition(F.lit(app_id)))
                     & (F.col("app_id") == app_id))
             .select(*schemas.UNIFIED_COLUMNS))
 

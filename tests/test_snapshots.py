@@ -135,3 +135,16 @@ def test_result_does_not_depend_on_partitioning(spark, golden_root):
     b = sorted(map(tuple, df.repartition(7).collect()), key=str)
     assert a == b
     assert df.where(F.col("store") == "google").count() == 2
+
+
+def test_null_and_empty_app_ids_have_snapshots_of_their_own(spark):
+    root = tempfile.mkdtemp(prefix="snapshots-")
+
+    def rows(*found):
+        return spark.createDataFrame([tuple({"app_id": a, "title": t}.get(f) for f in schemas.APPLE_WEB_SCHEMA.names)
+                                      for a, t in found], schemas.APPLE_WEB_SCHEMA)
+
+    write_raw_snapshot(rows((None, "old"), ("", "old"), ("_", "old")), root, schemas.APPLE_WEB)
+    write_raw_snapshot(rows(("", "new")), root, schemas.APPLE_WEB)
+    got = {(r.app_id, r.title) for r in scan_feed(spark, root, schemas.APPLE_WEB).collect()}
+    assert got == {(None, "old"), ("", "new"), ("_", "old")}
