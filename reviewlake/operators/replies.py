@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlake.functions import parse_review_time, trim_whitespace, week_start
+from reviewlake.functions import is_star_rating, parse_review_time, trim_whitespace, week_start
 from reviewlake.operators.ranking import first_reaching, join_null_safe
 
 _HOUR_MICROS = 3_600_000_000
@@ -82,3 +82,20 @@ def reply_templates(api: DataFrame, google: DataFrame) -> DataFrame:
     totals = replies.groupBy("store", "app_id").agg(F.count(F.lit(1)).alias("total"))
     return (join_null_safe(counts, totals, ["store", "app_id"])
             .select("store", "app_id", "reply_text", "n", (F.col("n") / F.col("total")).alias("share")))
+
+
+def reply_effect_on_rating_trend(api: DataFrame, google: DataFrame) -> DataFrame:
+    """Weekly mean rating of an app, counted from the week in which its developer
+    first replied to a review of one or two stars.
+
+    Reviews with and without a reply count alike. Apps without such a reply have no rows.
+    """
+    week = week_start("review_time")
+    rated = F.when(is_star_rating("rating") & F.col("review_time").isNotNull(), F.col("rating"))
+    weekly = reply_facts(api, google).groupBy("store", "app_id", week.alias("week")).agg(
+        F.count(rated).alias("n"), F.avg(rated).alias("mean_rating"),
+        F.min(F.when(F.col("rating").isin(1, 2), F.col("reply_time"))).alias("first_reply"))
+    start = week_start(F.min("first_reply").over(Window.partitionBy("store", "app_id")))
+    weeks = (F.datediff("week", "start") / 7).cast("int")
+    return (weekly.withColumn("start", start).where("n > 0 AND start IS NOT NULL")
+            .select("store", "app_id", "week", weeks.alias("weeks_from_start"), "n", "mean_rating"))

@@ -549,6 +549,16 @@ SELECT store, app_id, date_trunc('week', review_time)::DATE AS week, count(*) AS
 FROM f WHERE rating IN (1, 2) AND review_time IS NOT NULL GROUP BY ALL
 """
 
+REPLY_EFFECT_ON_RATING_TREND_SQL = f"""
+WITH f AS ({_REPLIES}),
+s AS (SELECT store, app_id, date_trunc('week', min(reply_time))::DATE AS start
+      FROM f WHERE rating IN (1, 2) AND reply_time IS NOT NULL GROUP BY ALL),
+w AS (SELECT store, app_id, date_trunc('week', review_time)::DATE AS week, count(*) AS n, avg(rating) AS mean_rating
+      FROM f WHERE {_star()} AND review_time IS NOT NULL GROUP BY ALL)
+SELECT w.store, w.app_id, week, ((week - start) // 7)::INTEGER AS weeks_from_start, n, mean_rating
+FROM w JOIN s ON w.store = s.store AND w.app_id IS NOT DISTINCT FROM s.app_id
+"""
+
 REPLY_TEMPLATES_SQL = f"""
 WITH f AS (SELECT store, app_id, {_trim('reply_text')} AS reply_text FROM ({_REPLIES}) WHERE reply_text IS NOT NULL),
 c AS (SELECT store, app_id, reply_text, count(*) AS n FROM f GROUP BY ALL)

@@ -260,6 +260,11 @@ def reply_within_48h(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replies.reply_within_48h(t.appstore_api_reviews, t.play_reviews)
 
 
+def reply_effect_on_rating_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = open_tables(spark, tables_dir)
+    return replies.reply_effect_on_rating_trend(t.appstore_api_reviews, t.play_reviews)
+
+
 def reply_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = open_tables(spark, tables_dir)
     return replies.reply_templates(t.appstore_api_reviews, t.play_reviews)
