@@ -53,8 +53,9 @@ def similar_audience_apps(reviews: DataFrame, k: int = 10, min_shared: int = 3)
     partially aggregated before the shuffle. The pairs of a name that reviewed
     very many apps are made by many tasks.
     """
-    members = (reviews.where(F.col("user_name").isNotNull() & F.col("app_id").isNotNull())
-               .select("user_name", "store", "app_id").distinct())
+    members = session.materialize(
+        reviews.where(F.col("user_name").isNotNull() & F.col("app_id").isNotNull())
+        .select("user_name", "store", "app_id").distinct(), "audience-members")
     sizes = members.groupBy("store", "app_id").agg(F.count(F.lit(1)).alias("size"))
     shared = (pair_within(members, ["user_name"], ["store", "app_id"])
               .select(F.col("a.store").alias("a_store"), F.col("a.app_id").alias("a_app"),
