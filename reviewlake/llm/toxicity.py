@@ -14,6 +14,7 @@ import re
 import string
 from collections import Counter
 from collections.abc import Iterator
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ LOOKALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6":
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l", "¡": "i"}
 FILLERS = ".-_*'~^`,:;/\\#"
 LIKE_COST, DROP_COST = 0.5, 2.0  # in nats, for a lookalike and for a sign that is left out
+BREAK_COST = 2.0  # for a blank or filler that parts words although a single letter stands beside it, or else joins them
 SPACED = re.compile(r"(?<!\S)(?:\S[ \t]+){3,}\S(?!\S)")
 DISGUISED = re.compile(r"(.)\1\1|[^\W\d_][^\w\s]+[^\W\d_]|[^\W\d_][\d@$!|+(€£¡]|[\d@$!|+(€£¡][^\W\d_]")
 MARKS = string.punctuation + "«»„“”‘’…¿¡"
@@ -36,6 +38,7 @@ CLASSES = 64  # of characters: none, a to z, and 37 for all other letters
 TRAINING_DOCUMENTS = 16_000  # labelled documents to learn from, drawn by hash
 MIN_DOCUMENTS = 4  # toxic ones that hold a word beginning
 LONGEST_BEGINNING = 12
+SHORTEST_WITHIN = 4  # letters of a word that counts anywhere in a stretch
 REMEMBERED = 500_000  # words a worker keeps; a full memory starts anew
 THRESHOLD = 0.7
 
@@ -66,24 +69,28 @@ def character_model(docs: DataFrame) -> np.ndarray:
     return np.log(counts / counts.sum(2, keepdims=True))
 
 
-def restore(word: str, model: np.ndarray) -> str:
-    """The most probable plain spelling of a lower-case word, without the signs around it."""
-    steps: list[list[tuple[str, float]]] = []
-    for run in re.finditer(r"(.)\1*", word, re.S):
-        c, n = run[1], len(run[0])
-        if c.isalpha():
-            steps.append([(c, 0.0)] + [(c * 2, 0.0)] * (n > 1))
-        elif c in LOOKALIKES:
-            steps.append([(x * k, -LIKE_COST * k) for x in LOOKALIKES[c] for k in range(1, min(n, 2) + 1)]
-                         + [("", -DROP_COST)] * (not c.isdigit()))
-        elif c in FILLERS:
-            steps.append([("", 0.0)])
-        else:
-            steps.append([(c, 0.0)])
-    paths = {(0, 0): (0.0, "")}
-    for options in [*steps, [(" ", 0.0)]]:
-        best: dict[tuple[int, int], tuple[float, str]] = {}
-        for (a, b), (score, text) in paths.items():
+def _meanings(run: re.Match[str]) -> list[tuple[str, float]]:
+    """What a run of one character may stand for, with the log-probability of each."""
+    c, n = run[1], len(run[0])
+    if c.isalpha():
+        return [(c, 0.0)] + [(c * 2, 0.0)] * (n > 1)
+    if c in LOOKALIKES:
+        letters = [(x * k, -LIKE_COST * k) for x in LOOKALIKES[c] for k in range(1, min(n, 2) + 1)]
+        return letters + [("", -DROP_COST), (" ", -DROP_COST)] * (not c.isdigit())
+    if c in FILLERS or c.isspace():
+        before, after = run.string[max(0, run.start() - 2):run.start()], run.string[run.end():run.end() + 2]
+        parts = c.isspace() and n > 1 or len(before) == len(after) == 2 and (before + after).isalpha()
+        return [("", -BREAK_COST * parts), (" ", -BREAK_COST * (not parts))]
+    return [(c, 0.0)] if category(c)[0] in "MN" else [(" ", 0.0), ("", -DROP_COST)]
+
+
+def restore(stretch: str, model: np.ndarray) -> str:
+    """The most probable plain spelling of a lower-case stretch of text, without the signs around
+    it. Every blank or sign may lie within a word or between two; a blank parts the words."""
+    paths: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
+    for options in [*(_meanings(run) for run in re.finditer(r"(.)\1*", stretch, re.S)), [(" ", 0.0)]]:
+        best: dict[tuple[int, int], tuple[float, tuple]] = {}
+        for (a, b), (score, path) in paths.items():
             for letters, cost in options:
                 x, y, total = a, b, score + cost
                 for c in letters:
@@ -91,36 +98,46 @@ def restore(word: str, model: np.ndarray) -> str:
                     total += model[x, y, z]
                     x, y = y, z
                 if (x, y) not in best or total > best[x, y][0]:
-                    best[x, y] = (total, text + letters)
+                    best[x, y] = (total, (path, letters) if letters else path)
         paths = best
-    return max(paths.values())[1].strip()
+    path, letters = max(paths.values(), key=lambda p: p[0])[1], []
+    while path:
+        path, last = path
+        letters.append(last)
+    return " ".join("".join(reversed(letters)).split())
 
 
 class Restorer:
-    """The distinct words of a text as they were meant."""
+    """The distinct words of a text as they were meant.
+
+    A restored stretch comes as its words and once more as a whole, after a blank: where its
+    words begin is only probable, so it is searched at every character.
+    """
 
     def __init__(self, model: np.ndarray):
         self.model, self.known = model, {}
 
-    def _plain(self, word: str) -> str:
-        bare = word.strip(MARKS)
-        return restore(word.strip(".,;:?\"'"), self.model) if DISGUISED.search(word) and len(word) < 100 else bare
+    def _plain(self, stretch: str) -> list[str]:
+        if len(stretch) < 100 and (" " in stretch or "\t" in stretch or DISGUISED.search(stretch)):
+            plain = restore(stretch.strip(".,;:?\"'"), self.model)
+            return [*plain.split(), " " + plain]
+        return [stretch.strip(MARKS)]
 
     def words(self, text: str) -> set[str]:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         text, known, out = text.lower(), self.known, set()
-        words = set(text.split())
-        words.update([re.sub(r"\s+", "", m[0]) for m in SPACED.finditer(text)])
-        for word in words:
-            plain = known.get(word)
+        for stretch in {*text.split(), *(m[0] for m in SPACED.finditer(text))}:
+            plain = known.get(stretch)
             if plain is None:
-                plain = known[word] = self._plain(word)
-            out.add(plain)
+                plain = known[stretch] = self._plain(stretch)
+            out.update(plain)
         return out
 
 
 def _beginnings(word: str) -> list[str]:
+    if word[:1] == " ":
+        return []
     return [word[:n] for n in range(3, min(len(word), LONGEST_BEGINNING + 1))] + [word + " "]
 
 
@@ -130,6 +147,14 @@ class Scorer:
     def __init__(self, lexicon: dict[str, float]):
         self.lexicon, self.curve, self.known = lexicon, np.zeros(4), {}
 
+    def _weight(self, word: str) -> float:
+        if word[:1] != " ":
+            return max([self.lexicon.get(b, 0.0) for b in _beginnings(word)])
+        if any(map(self._weight, word.split())):
+            return 0.0  # these words count themselves
+        letters, lengths = word.replace(" ", ""), range(SHORTEST_WITHIN, LONGEST_BEGINNING + 1)
+        return max([self.lexicon.get(letters[i:i + n] + " ", 0.0) for i in range(len(letters)) for n in lengths], default=0.0)
+
     def evidence(self, words: set[str]) -> tuple[float, float, float]:
         """The strongest sign, the sum of the five strongest, and the text's length."""
         if len(self.known) > REMEMBERED:
@@ -138,11 +163,11 @@ class Scorer:
         for word in words:
             weight = known.get(word)
             if weight is None:
-                weight = known[word] = max([self.lexicon.get(b, 0.0) for b in _beginnings(word)])
+                weight = known[word] = self._weight(word)
             if weight:
                 found.append(weight)
         found.sort(reverse=True)
-        return (found[0] if found else 0.0), sum(found[:5]), math.log1p(len(words))
+        return (found[0] if found else 0.0), sum(found[:5]), math.log1p(sum(word[:1] != " " for word in words))
 
     def fit(self, evidence: np.ndarray, toxic: np.ndarray) -> None:
         """Logistic regression by Newton's method, with a small penalty."""
