@@ -31,7 +31,7 @@ FILLERS = ".-_*'~^`,:;/\\#"
 LIKE_COST, DROP_COST = 0.5, 2.0  # in nats, for a lookalike and for a sign that is left out
 BREAK_COST = 2.0  # for a blank or filler that parts words although a single letter stands beside it, or else joins them
 SPACED = re.compile(r"(?<!\S)(?:\S[ \t]+){3,}\S(?!\S)")
-DISGUISED = re.compile(r"(.)\1\1|[^\W\d_][^\w\s]+[^\W\d_]|[^\W\d_][\d@$!|+(€£¡]|[\d@$!|+(€£¡][^\W\d_]")
+DISGUISED = re.compile(r"(.)\1\1|[^\W\d_](?:[^\w\s]|_)+[^\W\d_]|[^\W\d_][\d@$!|+(€£¡]|[\d@$!|+(€£¡][^\W\d_]")
 MARKS = string.punctuation + "«»„“”‘’…¿¡"
 
 CLASSES = 64  # of characters: none, a to z, and 37 for all other letters
@@ -39,7 +39,13 @@ TRAINING_DOCUMENTS = 16_000  # labelled documents to learn from, drawn by hash
 MIN_DOCUMENTS = 4  # toxic ones that hold a word beginning
 LONGEST_BEGINNING = 12
 SHORTEST_WITHIN = 4  # letters of a word that counts anywhere in a stretch
+LONG, WORD_LENGTH = 24, 6  # characters; a longer stretch may hold several words of about that length
+# Letters of scripts that set no blanks between words; any of them may begin one.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"
+                      "\uff66-\uff9f\U00020000-\U0003ffff]+")
+UNSPACED_WORD = 4  # characters of such a word that are looked at, two at least
 REMEMBERED = 500_000  # words a worker keeps; a full memory starts anew
+LONGEST_REMEMBERED = 100
 THRESHOLD = 0.7
 
 _letters = [chr(i) for i in range(0x250)]
@@ -110,35 +116,46 @@ def restore(stretch: str, model: np.ndarray) -> str:
 class Restorer:
     """The distinct words of a text as they were meant.
 
-    A restored stretch comes as its words and once more as a whole, after a blank: where its
-    words begin is only probable, so it is searched at every character.
+    A restored or long stretch comes as its words and once more as a whole, after a blank: where
+    its words begin is only probable, so it is searched at every character. In scripts without
+    blanks a word is taken to begin at every character.
     """
 
     def __init__(self, model: np.ndarray):
         self.model, self.known = model, {}
 
-    def _plain(self, stretch: str) -> list[str]:
-        if len(stretch) < 100 and (" " in stretch or "\t" in stretch or DISGUISED.search(stretch)):
+    def _plain(self, stretch: str, unspaced: bool) -> str | tuple[str, ...]:
+        """The word that a stretch of text is, or all that it may hold."""
+        bare = plain = stretch.strip(MARKS)
+        if " " in stretch or "\t" in stretch or DISGUISED.search(stretch):
             plain = restore(stretch.strip(".,;:?\"'"), self.model)
-            return [*plain.split(), " " + plain]
-        return [stretch.strip(MARKS)]
+        runs = UNSPACED.findall(plain) if unspaced else []
+        if not runs and " " not in plain and len(bare) <= LONG and (plain == bare or bare.isalnum()):
+            return plain
+        return (*plain.split(), " " + plain, *(run[i:i + UNSPACED_WORD] for run in runs for i in range(len(run))))
 
     def words(self, text: str) -> set[str]:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         text, known, out = text.lower(), self.known, set()
+        unspaced = UNSPACED.search(text) is not None
         for stretch in {*text.split(), *(m[0] for m in SPACED.finditer(text))}:
             plain = known.get(stretch)
             if plain is None:
-                plain = known[stretch] = self._plain(stretch)
-            out.update(plain)
+                plain = self._plain(stretch, unspaced)
+                if len(stretch) < LONGEST_REMEMBERED:
+                    known[stretch] = plain
+            if type(plain) is str:
+                out.add(plain)
+            else:
+                out.update(plain)
         return out
 
 
 def _beginnings(word: str) -> list[str]:
     if word[:1] == " ":
         return []
-    return [word[:n] for n in range(3, min(len(word), LONGEST_BEGINNING + 1))] + [word + " "]
+    return [word[:n] for n in range(2 if UNSPACED.match(word) else 3, min(len(word), LONGEST_BEGINNING + 1))] + [word + " "]
 
 
 class Scorer:
@@ -146,28 +163,44 @@ class Scorer:
 
     def __init__(self, lexicon: dict[str, float]):
         self.lexicon, self.curve, self.known = lexicon, np.zeros(4), {}
+        self.within: dict[str, list[str]] = {}  # whole words by their first letters, the longest first
+        for word in sorted((w[:-1] for w in lexicon if w[-1] == " " and len(w) > SHORTEST_WITHIN), key=len, reverse=True):
+            self.within.setdefault(word[:SHORTEST_WITHIN], []).append(word)
 
     def _weight(self, word: str) -> float:
-        if word[:1] != " ":
-            return max([self.lexicon.get(b, 0.0) for b in _beginnings(word)])
-        if any(map(self._weight, word.split())):
-            return 0.0  # these words count themselves
-        letters, lengths = word.replace(" ", ""), range(SHORTEST_WITHIN, LONGEST_BEGINNING + 1)
-        return max([self.lexicon.get(letters[i:i + n] + " ", 0.0) for i in range(len(letters)) for n in lengths], default=0.0)
+        return max([self.lexicon.get(b, 0.0) for b in _beginnings(word)])
+
+    def _search(self, stretch: str) -> tuple[int, list[float]]:
+        """How many words a stretch holds besides those it was parted into, and the weights of
+        the signs in it that none of these shows."""
+        words = stretch.split()
+        counted, letters, at, found = [w for w in words if self._weight(w)], "".join(words), 0, set()
+        while at <= len(letters) - SHORTEST_WITHIN:
+            word = next((w for w in self.within.get(letters[at:at + SHORTEST_WITHIN], ()) if letters.startswith(w, at)), "")
+            if word:
+                found.add(word)
+            at += len(word) or 1
+        more = max(0, len(letters) // WORD_LENGTH - len(words)) if len(letters) > LONG else 0
+        return more, [self.lexicon[word + " "] for word in found if not any(word in w for w in counted)]
 
     def evidence(self, words: set[str]) -> tuple[float, float, float]:
         """The strongest sign, the sum of the five strongest, and the text's length."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        known, found = self.known, []
+        known, found, size = self.known, [], len(words)
         for word in words:
             weight = known.get(word)
             if weight is None:
-                weight = known[word] = self._weight(word)
-            if weight:
+                weight = self._search(word) if word[:1] == " " else self._weight(word)
+                if len(word) < LONGEST_REMEMBERED:
+                    known[word] = weight
+            if type(weight) is tuple:
+                size += weight[0] - 1
+                found += weight[1]
+            elif weight:
                 found.append(weight)
         found.sort(reverse=True)
-        return (found[0] if found else 0.0), sum(found[:5]), math.log1p(sum(word[:1] != " " for word in words))
+        return (found[0] if found else 0.0), sum(found[:5]), math.log1p(size)
 
     def fit(self, evidence: np.ndarray, toxic: np.ndarray) -> None:
         """Logistic regression by Newton's method, with a small penalty."""
@@ -194,12 +227,19 @@ def train(docs: DataFrame, labels: DataFrame, model: np.ndarray) -> Scorer:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restorer, found = Restorer(model), (Counter(), Counter())
+
+        def counts() -> pa.RecordBatch:
+            keys = list(found[1] | found[0])
+            return pa.RecordBatch.from_arrays([pa.array(keys, pa.string()), pa.array([found[1][k] for k in keys], pa.int64()),
+                                               pa.array([found[0][k] for k in keys], pa.int64())], names=["word", "bad", "good"])
+
         for batch in batches:
             for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist(), strict=True):
                 found[toxic > 0].update({b for w in restorer.words(text) for b in _beginnings(w)})
-        keys = list(found[1] | found[0])
-        yield pa.RecordBatch.from_arrays([pa.array(keys, pa.string()), pa.array([found[1][k] for k in keys], pa.int64()),
-                                          pa.array([found[0][k] for k in keys], pa.int64())], names=["word", "bad", "good"])
+                if len(found[0]) + len(found[1]) > 2 * REMEMBERED:
+                    yield counts()
+                    found = (Counter(), Counter())
+        yield counts()
 
     n = dict(own.where("half = 0").groupBy((F.col("toxic") > 0).cast("int").alias("toxic")).count().collect())
     if len(n) < 2:
