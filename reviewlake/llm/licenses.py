@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +21,32 @@ AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY
 TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
 SOFTWARE."""
 
+
+
+def _full_texts() -> list[tuple[str, str]]:
+    """The licences in the folder `license_texts`, named by their SPDX identifiers, also without
+    their title, without the numbers of their clauses, and without what follows their terms."""
+    texts = []
+    for file in sorted(files("reviewlake.llm").joinpath("license_texts").iterdir(), key=lambda f: f.name):
+        if not file.name.endswith(".txt"):
+            continue
+        name, text = file.name.removesuffix(".txt"), file.read_text("utf-8")
+        forms = {text, re.sub(r"(?is)(end of terms and conditions).*", r"\1", text), re.sub(r"(?is)end of terms and conditions.*", "", text)}
+        if re.match("BSD|ISC", text):
+            forms |= {form.split("\n", 1)[1] for form in forms}
+            forms |= {re.sub(r"(?m)^\d\. ", "", form) for form in forms}
+            forms |= {form.replace("and/or distribute", "and distribute") for form in forms}
+        texts += [(name, form) for form in sorted(forms)]
+    return texts
+
+
 # Licence texts and the notices that name a licence in one line, with SPDX identifiers.
 KNOWN_TEXTS = (
+    *_full_texts(),
     ("MIT", MIT),
     ("MIT", "MIT License\n" + MIT),
+    ("MIT", "The MIT License\n" + MIT),
+    ("MIT", "The MIT License (MIT)\n" + MIT),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -34,7 +60,11 @@ KNOWN_TEXTS = (
 COPYRIGHT_LINE = r"(?m)^[ \t]*(?:copyright\b|\(c\)|©).*$"
 # Spellings that mean the same in a licence.
 SPELLINGS = (("licence", "license"), ("sub-license", "sublicense"), ("non-infringement", "noninfringement"),
-             ("https://", "http://"), ("per cent", "percent"), ("copyright owner", "copyright holder"))
+             ("https://", "http://"), ("per cent", "percent"), ("copyright owner", "copyright holder"),
+             ("all rights reserved", ""))
+# Where a licence names its owner, any name will do.
+OWNERS = ((r"neither the names? of [^.;]{1,200}?\s+nor\s+the\s+names\s+of\s+(?:its|their|any)\s+contributors",
+           "neither the name of the copyright holder nor the names of its contributors"),)
 
 
 def canonical(text: Column) -> Column:
@@ -43,6 +73,8 @@ def canonical(text: Column) -> Column:
     text = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, "")
     for spelling, usual in SPELLINGS:
         text = F.replace(text, F.lit(spelling), F.lit(usual))
+    for pattern, usual in OWNERS:
+        text = F.regexp_replace(text, pattern.replace(" ", r"\s+"), usual)
     text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
     return F.btrim(F.regexp_replace(text, r" ?\n[ \n]*", "\n"), F.lit(" \n"))
 
@@ -54,8 +86,8 @@ def _digest(text: Column) -> Column:
 
 def known_digests(spark: SparkSession, texts: tuple[tuple[str, str], ...] = KNOWN_TEXTS) -> DataFrame:
     """`license` and `digest` of each known text; as small as the list itself."""
-    table = F.array(*[F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in texts])
-    return spark.range(1).select(F.inline(table)).select("license", _digest(canonical(F.col("text"))).alias("digest")).distinct()
+    table = pa.table({"license": [name for name, _ in texts], "text": [text for _, text in texts]})
+    return spark.createDataFrame(table).select("license", _digest(canonical(F.col("text"))).alias("digest")).distinct()
 
 
 def scan_licenses(docs: DataFrame, texts: tuple[tuple[str, str], ...] = KNOWN_TEXTS) -> DataFrame:
