@@ -57,7 +57,10 @@ KNOWN_TEXTS = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
 )
 
-COPYRIGHT_LINE = r"(?m)^[ \t]*(?:copyright\b|\(c\)|©).*$"
+# A notice has a sign after the word, or a year, or stands alone between blank lines or at the
+# beginning. Other lines that begin with the word belong to a licence that is wrapped there.
+COPYRIGHT_LINE = (r"(?m)^[ \t]*(?:copyright[ \t:]*(?:\(c\)|©).*|©.*|(?:copyright\b|\(c\)).*(?:\b(?:19|20)\d\d\b|yyyy|<year>).*"
+                  r"|(?:(?<=\A[ \t]{0,9})|(?<=\n[ \t]{0,9}\r?\n[ \t]{0,9}))copyright\b.*(?=\r?\n[ \t]*\r?\n|\s*\z))$")
 # Spellings that mean the same in a licence.
 SPELLINGS = (("licence", "license"), ("sub-license", "sublicense"), ("non-infringement", "noninfringement"),
              ("https://", "http://"), ("per cent", "percent"), ("copyright owner", "copyright holder"),
