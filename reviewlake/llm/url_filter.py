@@ -2,7 +2,7 @@
 
 The addresses that a rule decides are the labelled examples. Gradient-boosted trees
 learn from their form only: length, depth, digit ratio, entropy, hyphens, parameters,
-and how often hosts with the same ending were blocked.
+and how often hosts with the same ending, of up to three labels, were blocked.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from reviewlake.session import materialize
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 TRAINING_ROWS = 20_000  # labelled addresses to learn from, drawn by hash; the trees need no more
+SUFFIX_LABELS = 3
+BACK_OFF = 2.0  # addresses that the rate of the shorter suffix counts for
 FEATURES = ("length", "depth", "digits", "entropy", "hyphens", "parameters", "suffix_rate", "suffix_rows")
 
 
@@ -63,8 +65,36 @@ def _features(urls: DataFrame) -> DataFrame:
     return urls.select(
         "*", n.cast("double").alias("length"), F.regexp_count("path", F.lit("/[^/]")).cast("double").alias("depth"),
         (_count("[0-9]") / n).alias("digits"), entropy.alias("entropy"),
-        F.regexp_count("host", F.lit("-")).cast("double").alias("hyphens"), _count(r"[?&][^=&#]+=").alias("parameters"),
-        F.substring_index("host", ".", -1).alias("suffix"))
+        F.regexp_count("host", F.lit("-")).cast("double").alias("hyphens"), _count(r"[?&][^=&#]+=").alias("parameters"))
+
+
+def _suffix(labels: int) -> Column:
+    """The last labels of `host`; NULL if it has fewer."""
+    return F.when(F.size(F.split("host", r"\.")) >= labels, F.substring_index("host", ".", -labels))
+
+
+def suffix_counts(labelled: DataFrame) -> DataFrame:
+    """`seen` addresses and `blocked` ones (`label` 1) of each host suffix (`labels`, `suffix`)."""
+    suffixes = F.array(*[F.struct(F.lit(i).alias("labels"), _suffix(i).alias("suffix")) for i in range(1, SUFFIX_LABELS + 1)])
+    return (labelled.select("label", F.inline(suffixes)).where("suffix IS NOT NULL").groupBy("labels", "suffix")
+            .agg(F.count("*").alias("seen"), F.sum("label").alias("blocked")))
+
+
+def with_suffix_rates(rows: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add `suffix_rate`, the share of blocked addresses under the longest suffix of `host`, drawn
+    towards that of the shorter ones where there are few, and `suffix_rows`, the logarithm of their
+    number. Rows with a `label` are among the counted; theirs is left out."""
+    own = F.lit(1.0 if "label" in rows.columns else 0.0)
+    label = F.col("label") if "label" in rows.columns else F.lit(0.0)
+    out = rows.withColumns({"suffix_rate": F.lit(0.5), "suffix_rows": F.lit(0.0)})
+    for i in range(1, SUFFIX_LABELS + 1):
+        level = counts.where(F.col("labels") == i).select(F.col("suffix").alias("of"), "seen", "blocked")
+        out = out.join(level, _suffix(i) == F.col("of"), "left")
+        others = F.col("seen") - own
+        rate = (F.col("blocked") - label + BACK_OFF * F.col("suffix_rate")) / (others + BACK_OFF)
+        out = out.withColumns({"suffix_rate": F.coalesce(rate, "suffix_rate"), "suffix_rows": F.when(others > 0, F.log1p(others)).otherwise(
+            F.col("suffix_rows"))}).drop("of", "seen", "blocked")
+    return out
 
 
 def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES) -> DataFrame:
@@ -82,21 +112,18 @@ def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES) -> DataFram
         rule, allow = F.when(r.fits(), r.name).otherwise(rule), F.when(r.fits(), r.allow).otherwise(allow)
     urls = urls.select("*", rule.alias("rule"), allow.alias("allow"))
 
-    labelled = (urls.where("allow IS NOT NULL").select("url", "host", "path", (~F.col("allow")).cast("double").alias("label"))
-                .distinct().orderBy(F.xxhash64("url"), "url").limit(TRAINING_ROWS))
-    training = materialize(_features(labelled), "labelled-urls")
+    labelled = urls.where("allow IS NOT NULL").select("url", "host", "path", (~F.col("allow")).cast("double").alias("label")).distinct()
+    training = materialize(_features(labelled.orderBy(F.xxhash64("url"), "url").limit(TRAINING_ROWS)), "labelled-urls")
     kinds = training.agg(F.min("label"), F.max("label")).first()
     if kinds[0] == kinds[1]:
         blocked = F.lit(kinds[0] == 1.0)
         judged = urls
     else:
-        rate = ((F.sum("label") + 1) / (F.count("*") + 2)).alias("suffix_rate")
-        suffixes = materialize(training.groupBy("suffix").agg(rate, F.log1p(F.count("*")).alias("suffix_rows")), "suffixes")
+        suffixes = materialize(suffix_counts(labelled), "suffixes")
         features = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
 
         def vectors(rows: DataFrame) -> DataFrame:
-            known = rows.join(suffixes, "suffix", "left").fillna({"suffix_rate": 0.5, "suffix_rows": 0.0})
-            return features.transform(known)
+            return features.transform(with_suffix_rates(rows, suffixes))
 
         trees = GBTClassifier(maxIter=20, maxDepth=4, seed=7).fit(vectors(training).select("features", "label"))
         judged = trees.transform(vectors(_features(urls)))
