@@ -17,6 +17,7 @@ from reviewlake.llm import (
     url_filter,
     vector_search,
 )
+from reviewlake.session import materialize
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,8 +70,10 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Edit-distance fingerprints of all documents, each compared with an edited text and the next one."""
-    return edit_fingerprints.fingerprint_documents(_table(spark, folder, "documents"))
+    """Edit-distance fingerprints of all documents, each compared with an edited text and the next
+    one, and the first document that is similar."""
+    prints = materialize(edit_fingerprints.fingerprint_documents(_table(spark, folder, "documents")), "document-fingerprints")
+    return edit_fingerprints.first_similar(prints)
 
 
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
