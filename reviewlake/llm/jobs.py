@@ -16,8 +16,9 @@ from reviewlake.llm import (
     toxicity,
     url_filter,
     vector_search,
+    warc,
 )
-from reviewlake.session import materialize
+from reviewlake.session import materialize, new_run_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -82,3 +83,12 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     scored = toxicity.score_documents(docs, _table(spark, folder, "labels"))
     return scored.select("document.doc_id", toxicity.held_out("document.doc_id").alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages as WARC records in archives, made readable record by record and read back."""
+    run = new_run_folder(spark, "archives")
+    warc.write_archives(_table(spark, folder, "pages"), f"{run}/streams")
+    records = warc.read_records(warc.normalise_archives(spark, f"{run}/streams", f"{run}/records"))
+    return records.select(warc.page_of(F.col("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                          warc.page_of(F.col("refers_to")).alias("refers_to"))
