@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reviewlake import session
@@ -31,9 +31,11 @@ def tokenize_reviews(reviews: DataFrame) -> DataFrame:
 
 
 def _terms(reviews: DataFrame, stop_words: Sequence[str], group_cols: Sequence[str],
-           extra: Sequence[Column] = ()) -> DataFrame:
+           extra: Sequence[Column] = (), once: bool = False) -> DataFrame:
+    """One row per kept token, or with `once` per different token of a review."""
     stop = sorted({w.lower() for w in stop_words})
-    terms = reviews.select(*group_cols, *extra, F.explode(tokenize("review")).alias("term"))
+    tokens = F.array_distinct(tokenize("review")) if once else tokenize("review")
+    terms = reviews.select(*group_cols, *extra, F.explode(tokens).alias("term"))
     return terms.where(~F.col("term").isin(stop)) if stop else terms
 
 
@@ -282,3 +284,32 @@ def heavy_hitter_terms(reviews: DataFrame, stop_words: Sequence[str], k: int = 1
             .where(F.col("t.count") >= F.col("total") * min_share)
             .select(F.col("t.item").alias("term"), F.col("t.count").alias("n_est"))
             .orderBy(F.col("n_est").desc(), F.col("term").asc()).limit(k))
+
+
+def emerging_complaints(reviews: DataFrame, stop_words: Sequence[str], min_reviews: int = 5, factor: int = 3,
+                        weeks: int = 4) -> DataFrame:
+    """Words that an app's low-rated reviews suddenly use: (store, app_id, week, term, n, share, base_share).
+
+    `n` reviews of one or two stars hold the term in that week, at least `min_reviews`. Their
+    share is more than `factor` times the term's share over the `weeks` before, taken together
+    (`base_share`, 0 if none held it). An app without low-rated reviews in that time has no rows
+    for the week. Repeated reviews count each time, those without text too.
+    """
+    low = reviews.where(F.col("rating").isin(1, 2) & F.col("review_date").isNotNull())
+    low = low.select("store", "app_id", week_start("review_date").alias("week"), "review")
+    counts = (_terms(low, stop_words, ["store", "app_id", "week"], once=True)
+              .groupBy("store", "app_id", "week", "term").agg(F.count(F.lit(1)).alias("n")))
+    totals = low.groupBy("store", "app_id", "week").agg(F.count(F.lit(1)).alias("total"))
+
+    def before(*keys: str) -> WindowSpec:
+        """The weeks before, whether or not they have rows."""
+        return Window.partitionBy(*keys).orderBy(F.unix_date("week")).rangeBetween(-7 * weeks, -7)
+
+    counts = (counts.withColumn("base_n", F.coalesce(F.sum("n").over(before("store", "app_id", "term")), F.lit(0)))
+              .where(F.col("n") >= min_reviews))
+    totals = totals.withColumn("base_total", F.sum("total").over(before("store", "app_id"))).where("base_total > 0")
+    # Whole numbers, so that equal fractions are equal.
+    risen = F.col("n") * F.col("base_total") > factor * F.col("base_n") * F.col("total")
+    return (join_null_safe(counts, totals, ["store", "app_id", "week"]).where(risen)
+            .select("store", "app_id", "week", "term", "n", (F.col("n") / F.col("total")).alias("share"),
+                    (F.col("base_n") / F.col("base_total")).alias("base_share")))

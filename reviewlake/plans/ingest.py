@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reviewlake import schemas, session
 from reviewlake.functions import next_offset
+from reviewlake.operators.privacy import split_reviewers
 from reviewlake.operators.targets import (
     keep_ok_responses,
     select_target_captures,
@@ -102,7 +103,7 @@ def collect_google(spark: SparkSession, tables_dir: str, root: str | None = None
 
 
 def ingest(targets: DataFrame, captures: DataFrame, records: DataFrame, root: str,
-           feeds: tuple[str, ...] = schemas.FEEDS) -> DataFrame:
+           feeds: tuple[str, ...] = schemas.FEEDS, erased: DataFrame | None = None) -> DataFrame:
     """Collect the targeted apps into the snapshots under `root`; return the run report.
 
     Report columns: feed, app_id, n_reviews (rows in the new snapshot, NULL when
@@ -110,7 +111,8 @@ def ingest(targets: DataFrame, captures: DataFrame, records: DataFrame, root: st
     refreshed. Untargeted apps and apps whose crawl failed keep their snapshot.
     Each feed's apps are replaced in one atomic per-app overwrite, so a run
     stopped midway can simply be run again: finished apps are rewritten with
-    the same rows. `feeds` limits the run to some feeds.
+    the same rows. `feeds` limits the run to some feeds. Reviewers in `erased` (column
+    user_name) are kept out of the snapshots, though the report counts their reviews.
     """
     caps = select_target_captures(captures, targets)
 
@@ -145,6 +147,9 @@ def ingest(targets: DataFrame, captures: DataFrame, records: DataFrame, root: st
     recs = select_target_records(records, targets)
     writes[schemas.GOOGLE] = (google_rows(recs), recs.select("app_id").distinct())
 
+    if erased is not None:
+        writes = {feed: (split_reviewers(rows, feed, erased)[1], apps) for feed, (rows, apps) in writes.items()}
+
     # The feeds are independent: their snapshot writes run as concurrent Spark jobs.
     with ThreadPoolExecutor(max_workers=len(feeds)) as pool:
         for done in [pool.submit(write_raw_snapshot, writes[feed][0], root, feed,
@@ -178,10 +183,13 @@ def ingest_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest(tables.target_apps, tables.captures, tables.play_records, root)
 
 
-def refresh(tables, root: str, warehouse: str | None = None) -> DataFrame:
-    """Collect over snapshots already under `root`, then rebuild and publish the table."""
+def refresh(tables, root: str, warehouse: str | None = None, erased: DataFrame | None = None) -> DataFrame:
+    """Collect over snapshots already under `root`, then rebuild and publish the table.
+
+    Reviewers in `erased` (column user_name) are left out of what this crawl brings.
+    """
     spark = tables.spark
-    ingest(tables.target_apps, tables.captures, tables.play_records, root)
+    ingest(tables.target_apps, tables.captures, tables.play_records, root, erased=erased)
     overwrite_table(all_reviews_from_snapshots(spark, root), SERVING_TABLE,
                     warehouse or session.new_run_folder(spark, "warehouse"))
     return read_reviews_table(spark, SERVING_TABLE)

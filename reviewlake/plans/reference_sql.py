@@ -811,6 +811,133 @@ WINDOW w AS (PARTITION BY app_id ORDER BY first_at, appVersion)
 """
 
 
+def _utc(x: str) -> str:
+    return f"timezone('UTC', {_q(x)})"
+
+
+def _greatest(*cols: str) -> str:
+    """Sort order with the greatest row first, NULL lowest in every column."""
+    return ", ".join(f"{_q(c)} DESC NULLS LAST" for c in cols)
+
+
+RECRAWL_QUEUE_SQL = f"""
+WITH p AS (
+  SELECT app_id, country, page_no, status = 404 OR (status = 200 AND parsed AND next IS NULL) AS ends,
+         status = 200 AND parsed AND next IS NOT NULL AS leads_on, {_offset('next')} AS cursor
+  FROM ({_PAGES}) WHERE feed = 'apple_api' AND page_no >= 0
+  QUALIFY row_number() OVER (PARTITION BY app_id, country, page_no ORDER BY {_greatest('fetched_at', 'status', 'body')}) = 1),
+t AS (SELECT DISTINCT store, app_id, coalesce(country, 'vn') AS country FROM target_apps),
+s AS (  -- the first page after which a crawl did not go on
+  SELECT app_id, country, min(page_no) AS page_no
+  FROM (SELECT app_id, country, 0 AS page_no FROM t WHERE store = 'apple'
+        UNION ALL SELECT app_id, country, page_no + 1 FROM p WHERE leads_on) c
+  WHERE NOT EXISTS (SELECT 1 FROM p WHERE leads_on AND (p.app_id, p.country, p.page_no) = (c.app_id, c.country, c.page_no))
+  GROUP BY ALL)
+SELECT 'apple_api' AS feed, t.app_id, t.country, coalesce(b.cursor, '1') AS "offset"
+FROM t JOIN s USING (app_id, country) LEFT JOIN p USING (app_id, country, page_no)
+LEFT JOIN p b ON (b.app_id, b.country, b.page_no) = (s.app_id, s.country, s.page_no - 1)
+WHERE store = 'apple' AND NOT coalesce(p.ends, false)
+UNION ALL
+SELECT 'apple_web', app_id, country, NULL FROM t
+WHERE store = 'apple' AND (app_id, country) NOT IN (SELECT (app_id, country) FROM captures WHERE feed = 'apple_web' AND status = 200)
+UNION ALL
+SELECT DISTINCT 'google', app_id, NULL, NULL FROM t WHERE store = 'google' AND app_id NOT IN (SELECT app_id FROM play_records)
+"""
+
+_MASTER = "store, app_id, review_id, user_name, title, review, rating, review_date, version, reply, replied_at"
+_MASTER_ORDER = _greatest("review_date", "review", *[c for c in _MASTER.split(", ") if c not in ("review_date", "review")])
+
+REVIEW_MASTER_SQL = f"""
+WITH g AS (
+  SELECT true AS is_fetch, 'google' AS store, app_id, reviewId AS review_id, userName AS user_name, NULL AS title, content AS review,
+         score AS rating, {_utc('at')} AS review_date, appVersion AS version, replyContent AS reply, {_utc('repliedAt')} AS replied_at
+  FROM play_records
+  UNION ALL
+  SELECT false, 'google', app_id, reviewId, userName, NULL, content, score, {_parse('at')}, appVersion, replyContent, {_parse('repliedAt')}
+  FROM play_reviews WHERE reviewId NOT IN (SELECT reviewId FROM play_records)),
+a AS (
+  SELECT 'apple' AS store, app_id, id AS review_id, attributes.userName AS user_name, attributes.title AS title, attributes.review AS review,
+         attributes.rating AS rating, {_utc('attributes.date')} AS review_date, NULL AS version,
+         attributes.developerResponse.body AS reply, {_utc('attributes.developerResponse.modified')} AS replied_at
+  FROM appstore_api_reviews WHERE id IS NOT NULL)
+SELECT {_MASTER} FROM g QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY {_MASTER_ORDER}) = 1
+UNION ALL
+SELECT {_MASTER} FROM a QUALIFY row_number() OVER (PARTITION BY app_id, review_id ORDER BY {_MASTER_ORDER}) = 1
+UNION ALL
+(SELECT DISTINCT 'apple', app_id, NULL, user_name, title, review,
+        TRY_CAST(nullif(regexp_extract(rating, '^\\s*([+-]?[0-9]+)(\\.[0-9]*)?\\s*$', 1), '') AS INTEGER), {_utc('review_date')}, NULL, NULL, NULL
+ FROM appstore_web_reviews w
+ WHERE NOT EXISTS (SELECT 1 FROM a WHERE a.app_id = w.app_id AND a.user_name = w.user_name AND a.review_date = {_utc('w.review_date')}
+                                     AND {_trim('a.review')} = {_trim('w.review')}))
+"""
+
+EMERGING_COMPLAINTS_SQL = f"""
+WITH {_R}, low AS (SELECT store, coalesce(app_id, '<null>') AS app, app_id, date_trunc('week', review_date)::DATE AS week, review
+                   FROM r WHERE rating IN (1, 2) AND review_date IS NOT NULL),
+total AS (SELECT store, app, week, count(*) AS n FROM low GROUP BY ALL),
+term AS (SELECT store, app, any_value(app_id) AS app_id, week, term, count(*) AS n
+         FROM (SELECT *, unnest(list_distinct({_kept('review')})) AS term FROM low) GROUP BY store, app, week, term),
+f AS (SELECT t.*, total.n AS total_n,
+             (SELECT sum(b.n) FROM total b WHERE b.store = t.store AND b.app = t.app AND b.week BETWEEN t.week - 28 AND t.week - 7) AS base_total,
+             coalesce((SELECT sum(b.n) FROM term b WHERE b.store = t.store AND b.app = t.app AND b.term = t.term
+                                                      AND b.week BETWEEN t.week - 28 AND t.week - 7), 0) AS base_n
+      FROM term t JOIN total USING (store, app, week) WHERE t.n >= 5)
+SELECT store, app_id, week, term, n, n / total_n AS share, (base_n / base_total)::DOUBLE AS base_share
+FROM f WHERE base_total > 0 AND n * base_total > 3 * base_n * total_n
+"""
+
+FILL_REVIEW_VERSIONS_SQL = f"""
+WITH v AS ({VERSION_RATINGS_SQL}),
+r AS (SELECT row_number() OVER () AS k, reviewId, app_id, {_parse('at')} AS at_ts, score, appVersion FROM play_reviews),
+f AS (SELECT r.k, arg_max(v.appVersion, (v.first_at, v.appVersion)) AS version
+      FROM r JOIN v ON r.app_id IS NOT DISTINCT FROM v.app_id AND v.first_at <= r.at_ts WHERE r.appVersion IS NULL GROUP BY r.k)
+SELECT reviewId, app_id, at_ts, score, coalesce(appVersion, version) AS version, appVersion IS NULL AND version IS NOT NULL AS inferred
+FROM r LEFT JOIN f USING (k)
+"""
+
+_SHOWN = "reviewId, app_id, content, score, \"at\", replyContent"
+_ONE_SHOWN = f"QUALIFY row_number() OVER (PARTITION BY reviewId ORDER BY {_greatest('at', 'content', 'score', 'replyContent', 'app_id')}) = 1"
+
+REVIEW_HISTORY_SQL = f"""
+WITH a AS (SELECT {_SHOWN} FROM (SELECT * REPLACE ({_parse('at')} AS "at") FROM play_reviews WHERE reviewId IS NOT NULL) {_ONE_SHOWN}),
+b AS (SELECT {_SHOWN} FROM (SELECT * REPLACE ({_utc('at')} AS "at") FROM play_records) {_ONE_SHOWN}),
+s AS (SELECT a.*, b.reviewId IS NOT NULL AS shown, (a.content, a.score, a.replyContent) IS NOT DISTINCT FROM (b.content, b.score, b.replyContent) AS same,
+             a.app_id IN (SELECT app_id FROM play_records) IS TRUE AS fetched
+      FROM a LEFT JOIN b USING (reviewId))
+SELECT {_SHOWN}, TIMESTAMP '2025-01-03' AS valid_from,
+       CASE WHEN (shown AND NOT same) OR (NOT shown AND fetched) THEN TIMESTAMP '2025-01-05' END AS valid_to
+FROM s
+UNION ALL
+SELECT {_SHOWN}, TIMESTAMP '2025-01-05', NULL FROM b WHERE reviewId NOT IN (SELECT reviewId FROM s WHERE same AND shown)
+"""
+
+SEARCH_REVIEWS_SQL = f"""
+WITH {_R}, d AS (SELECT row_number() OVER () AS k, *, {_tokens('review')} AS tokens FROM ({_DEDUP}) WHERE len({_tokens('review')}) > 0),
+q AS (SELECT search, unnest(list_distinct({_tokens('search')})) AS term
+      FROM (SELECT unnest(['login error', 'battery drain', 'lag server', 'mất tiền']) AS search)),
+w AS (SELECT k, len(tokens) AS len, term, count(*) AS tf FROM (SELECT k, tokens, unnest(tokens) AS term FROM d) GROUP BY ALL),
+x AS (SELECT term, count(*) AS df FROM w GROUP BY term),
+t AS (SELECT count(*) AS n, avg(len(tokens)) AS mean FROM d),
+m AS (SELECT search, k, sum(ln(1 + (n - df + 0.5) / (df + 0.5)) * 2.2 * tf / (tf + 1.2 * (0.25 + 0.75 * len / mean))) AS score
+      FROM q JOIN w USING (term) JOIN x USING (term), t GROUP BY search, k)
+SELECT search, (row_number() OVER (PARTITION BY search ORDER BY round(score, 9) DESC, store, app_id NULLS FIRST, user_name NULLS FIRST,
+                                   review_date NULLS FIRST, review NULLS FIRST))::INTEGER AS rank,
+       store, app_id, user_name, review_date, review, score
+FROM m JOIN d USING (k) QUALIFY rank <= 20
+"""
+
+STREAM_OVERDUE_REPLIES_SQL = f"""
+WITH low AS (
+  SELECT reviewId, app_id, score, {_parse('at')} AS "at" FROM play_reviews WHERE score IN (1, 2) AND reviewId IS NOT NULL AND {_parse('at')} IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY reviewId ORDER BY {_parse('at')}, score, app_id NULLS FIRST) = 1),
+a AS (SELECT reviewId, {_parse('repliedAt')} AS t FROM play_reviews WHERE replyContent IS NOT NULL
+      UNION ALL SELECT reviewId, {_utc('repliedAt')} FROM play_records WHERE replyContent IS NOT NULL)
+SELECT *, "at" + INTERVAL 48 HOUR AS due_at FROM low
+WHERE "at" + INTERVAL 48 HOUR <= TIMESTAMP '2025-01-05'
+  AND NOT EXISTS (SELECT 1 FROM a WHERE a.reviewId = low.reviewId AND t BETWEEN "at" AND "at" + INTERVAL 48 HOUR)
+"""
+
+
 # Job name -> statement, for every job whose result this module states.
 BY_JOB = {
     name[: -len("_SQL")].lower(): value

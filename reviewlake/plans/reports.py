@@ -6,21 +6,37 @@ Each job takes (spark, tables_dir), reads the tables it needs from Parquet
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake import schemas, session
 from reviewlake.functions import default_stop_words
-from reviewlake.operators import apple, crawl, google, models, replies, reports, reviewers, sampling
-from reviewlake.operators import similarity, terms
+from reviewlake.operators import apple, audience, crawl, google, history, models, recrawl, replies, reports, reviewers
+from reviewlake.operators import sampling, search, shifts, similarity, terms
 from reviewlake.operators.targets import select_target_inputs
 from reviewlake.plans.ingest import apple_api_rows
 from reviewlake.plans.reviews import open_tables, reviews_of
-from reviewlake.sinks.tables import replace_table
+from reviewlake.sinks.tables import replace_partitions, replace_table
 
 # Latest review time accepted for reporting (the crawl date).
 LATEST_VALID_REVIEW = "2025-01-05 00:00:00"
 
+# When the stored Google snapshot and this fetch were crawled.
+STORED_CRAWL, THIS_CRAWL = "2025-01-03 00:00:00", "2025-01-05 00:00:00"
+
+HISTORY_TABLE = "reviews.review_history"
+DAILY_REVIEWERS_TABLE = "reviews.daily_reviewers"
+SEARCH_INDEX = "reviews.search"
+
+# A week, four weeks, a year, and all time.
+PERIODS = ((dt.date(2024, 12, 29), dt.date(2025, 1, 4)), (dt.date(2024, 12, 8), dt.date(2025, 1, 4)),
+           (dt.date(2024, 1, 1), dt.date(2024, 12, 31)), (dt.date(2017, 1, 1), dt.date(2025, 1, 5)))
+
+SEARCHES = ("login error", "battery drain", "lag server", "mất tiền")
+
 
 def _reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reviews_of(open_tables(spark, tables_dir))
@@ -333,3 +349,64 @@ def review_language_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def version_keyword_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return google.version_keyword_share(open_tables(spark, tables_dir).play_reviews)
+
+
+def emerging_complaints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return terms.emerging_complaints(_reviews(spark, tables_dir), _stop(spark))
+
+
+def rating_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shifts.rating_shifts(_reviews(spark, tables_dir))
+
+
+def recrawl_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = open_tables(spark, tables_dir)
+    return recrawl.recrawl_queue(t.target_apps, t.captures, t.play_records)
+
+
+def fill_review_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.fill_review_versions(open_tables(spark, tables_dir).play_reviews)
+
+
+def review_history(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Start reviews.review_history with the stored crawl, add this one, and return the table."""
+    t = open_tables(spark, tables_dir)
+    warehouse = warehouse or session.new_run_folder(spark, "warehouse")
+    replace_table(spark.createDataFrame([], history.HISTORY), HISTORY_TABLE, warehouse)
+    for rows, time in ((t.play_reviews, STORED_CRAWL), (t.play_records, THIS_CRAWL)):
+        add_crawl_to_history(history.crawled_reviews(rows), time, warehouse)
+    return spark.table(HISTORY_TABLE)
+
+
+def add_crawl_to_history(crawl: DataFrame, time: str, warehouse: str) -> None:
+    """Add one crawl to the stored history; a crawl that it holds already changes nothing."""
+    replace_table(history.add_crawl(crawl.sparkSession.table(HISTORY_TABLE), crawl, time), HISTORY_TABLE, warehouse)
+
+
+def _monthly(summaries: DataFrame) -> DataFrame:
+    return summaries.withColumn("month", F.date_format("day", "yyyy-MM"))
+
+
+def add_daily_reviewers(reviews: DataFrame) -> None:
+    """Add the days of `reviews` to reviews.daily_reviewers, in place of what it has of them.
+
+    Reads stored summaries of the same months, but no earlier reviews.
+    """
+    new = session.materialize(_monthly(audience.daily_reviewers(reviews)), "daily-reviewers")
+    stored = reviews.sparkSession.table(DAILY_REVIEWERS_TABLE).join(new.select("month").distinct(), "month", "left_semi")
+    months = session.materialize(audience.with_new_days(stored, new), "daily-reviewers")
+    replace_partitions(months, DAILY_REVIEWERS_TABLE, ("month",))
+
+
+def reviewers_in_period(spark: SparkSession, tables_dir: str, periods: Sequence[tuple[dt.date, dt.date]] = PERIODS,
+                        warehouse: str | None = None) -> DataFrame:
+    """Summarise all reviews by day in reviews.daily_reviewers, and answer `periods` from that table."""
+    summaries = _monthly(audience.daily_reviewers(_reviews(spark, tables_dir))).repartition("month")
+    replace_table(summaries, DAILY_REVIEWERS_TABLE, warehouse or session.new_run_folder(spark, "warehouse"), partition_by=("month",))
+    return audience.reviewers_in_periods(spark.table(DAILY_REVIEWERS_TABLE), periods)
+
+
+def search_reviews(spark: SparkSession, tables_dir: str, searches: Sequence[str] = SEARCHES, warehouse: str | None = None) -> DataFrame:
+    """Index all distinct reviews, and answer `searches` from the index."""
+    search.build_index(reviewers.dedup_reviews(_reviews(spark, tables_dir)), SEARCH_INDEX, warehouse or session.new_run_folder(spark, "warehouse"))
+    return search.search(spark, SEARCH_INDEX, searches)

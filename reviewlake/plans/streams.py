@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlake import session
+from reviewlake import schemas, session
 from reviewlake.functions import default_stop_words
+from reviewlake.streaming import replies
 from reviewlake.streaming import reviews as streams
 
-SOURCE_FILE = "play_reviews.parquet"
+SOURCE_FILE, FETCH_FILE = "play_reviews.parquet", "play_records.parquet"
 
 
 def _source(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,3 +54,12 @@ def stream_dedup_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
                                f"{run}/output", f"{run}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{run}/output")
+
+
+def stream_overdue_replies(spark: SparkSession, tables_dir: str, now: str = "2025-01-05 00:00:00") -> DataFrame:
+    """Low-rated reviews due by `now` without a reply, from both Google tables as streams."""
+    stored = _source(spark, tables_dir)
+    fetched = streams.review_stream(spark, tables_dir, FETCH_FILE, schema=schemas.GOOGLE_RECORD_SCHEMA)
+    run = session.new_run_folder(spark, "streams")
+    replies.run_reply_states(replies.reply_states(stored, fetched), f"{run}/output", f"{run}/checkpoint").awaitTermination()
+    return replies.overdue_replies(spark, f"{run}/output", now)

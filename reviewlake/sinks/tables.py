@@ -140,45 +140,53 @@ def read_app_reviews(spark: SparkSession, name: str, store: str, app_id: str) ->
             .select(*schemas.UNIFIED_COLUMNS))
 
 
-def replace_apps(new_rows: DataFrame, name: str) -> None:
-    """Replace, per (store, app), the partitions of the apps present in `new_rows`.
+def replace_partitions(rows: DataFrame, name: str, by: tuple[str, ...]) -> None:
+    """Replace the partitions (columns `by`) of table `name` that `rows` holds.
 
-    Each app's partition is staged and swapped in at commit, other apps are not
-    touched, and running it again with the same rows gives the same table.
+    Each partition is staged and swapped in at commit, others are not touched, and
+    running it again with the same rows gives the same table.
     """
-    spark = new_rows.sparkSession
+    spark = rows.sparkSession
     key = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(key)
     # insertInto takes the overwrite mode from the session, not from writer options.
     spark.conf.set(key, "dynamic")
     try:
-        (with_app_partition(new_rows)
-         .hint("rebalance", "store", APP_PARTITION_COLUMN)
-         .write.insertInto(name, overwrite=True))
+        rows.hint("rebalance", *by).write.insertInto(name, overwrite=True)
     finally:
         spark.conf.set(key, previous)
     spark.catalog.refreshTable(name)
 
 
-def delete_apps(spark: SparkSession, name: str, app_ids: DataFrame, root: str) -> bool:
-    """Remove every row whose app_id is in `app_ids` (column app_id), in any store.
+def replace_apps(new_rows: DataFrame, name: str) -> None:
+    """Replace, per (store, app), the partitions of the apps present in `new_rows`."""
+    replace_partitions(with_app_partition(new_rows), name, ("store", APP_PARTITION_COLUMN))
+
+
+def delete_rows(keys: DataFrame, name: str, root: str) -> bool:
+    """Remove every row of table `name` that equals a row of `keys` in its columns.
 
-    Rows with NULL app_id survive. Does nothing and returns False when the
-    table does not exist. The kept rows are written to a new version folder
-    before the table is switched to it, because a table cannot be overwritten
-    while it is being read.
+    NULL equals nothing. Does nothing and returns False when the table does not exist.
+    The kept rows are written to a new version folder before the table is switched
+    to it, because a table cannot be overwritten while it is being read.
     """
+    spark = keys.sparkSession
     if not table_exists(spark, name):
         return False
-    ids = app_ids.select(F.col("app_id").cast("string").alias("app_id")).where(
-        F.col("app_id").isNotNull()).distinct()
-    kept = spark.table(name).join(ids, "app_id", "left_anti")
-    kept = kept.select(*spark.table(name).columns)
+    kept = spark.table(name).join(keys.distinct(), keys.columns, "left_anti").select(*spark.table(name).columns)
     partitions = tuple(c.name for c in spark.catalog.listColumns(name) if c.isPartition)
     replace_table(kept, name, root, partition_by=partitions)
     return True
 
 
+def delete_apps(spark: SparkSession, name: str, app_ids: DataFrame, root: str) -> bool:
+    """Remove every row whose app_id is in `app_ids` (column app_id), in any store.
+
+    Rows with NULL app_id survive. Returns False when the table does not exist.
+    """
+    return delete_rows(app_ids.select(F.col("app_id").cast("string").alias("app_id")), name, root)
+
+
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None,
                num_partitions: int | None = None, batch_size: int | None = None,
                truncate: bool = True) -> None:

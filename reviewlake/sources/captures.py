@@ -42,6 +42,18 @@ def with_page(captures: DataFrame) -> DataFrame:
             .withColumn("page", _typed(F.col("page"), schemas.API_PAGE_SCHEMA)))
 
 
+def with_page_outline(captures: DataFrame) -> DataFrame:
+    """Like `with_page`, but the reviews in `page.data` have only their id: for counting them.
+
+    Leaves out most of the work, as no other field of a review is converted.
+    """
+    body = F.when(F.col("feed") == schemas.APPLE_API, F.col("body"))
+    link = StructType([StructField("next", StringType(), True)])
+    next_page = _typed(F.col("page"), link)["next"]
+    return (captures.withColumn("page", F.from_json(body, "data array<struct<id: variant>>, next variant"))
+            .withColumn("page", F.when(F.col("page").isNotNull(), F.struct(F.col("page.data").alias("data"), next_page.alias("next")))))
+
+
 def parse_api_pages(captures: DataFrame) -> DataFrame:
     """Review API captures with the body decoded into `page` (data array, next link).
 

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from reviewlake import schemas
 from reviewlake.functions import clean_review, is_star_rating, parse_review_time, tokenize
@@ -25,9 +26,9 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 
 
 def review_stream(spark: SparkSession, folder: str, file_pattern: str | None = None,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Google snapshot rows arriving as Parquet files in `folder`."""
-    reader = spark.readStream.schema(schemas.GOOGLE_SCHEMA)
+                  max_files_per_trigger: int | None = None, schema: StructType = schemas.GOOGLE_SCHEMA) -> DataFrame:
+    """Google snapshot rows, or rows of another `schema`, arriving as Parquet files in `folder`."""
+    reader = spark.readStream.schema(schema)
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:

@@ -7,8 +7,11 @@ import tempfile
 from pyspark.sql import functions as F
 
 from reviewlake import schemas
+from reviewlake.plans import reference_sql
+from reviewlake.streaming import replies
 from reviewlake.streaming import reviews as streams
 from reviewlake.sources.tables import read_table
+from tests.compare import bag, duckdb_rows
 from tests.conftest import tables_dir
 
 
@@ -48,3 +51,24 @@ def test_dedup_emits_each_id_once_across_restarts(spark):
 def test_schema_of_stream_source_is_fixed(spark):
     _, src = _split_source(spark, 2)
     assert streams.review_stream(spark, src).schema == schemas.GOOGLE_SCHEMA
+
+
+def test_overdue_replies_in_any_order_and_after_restarts(spark):
+    stored = read_table(spark, tables_dir("odd"), "play_reviews")
+    fetched = read_table(spark, tables_dir("odd"), "play_records")
+    now = "2025-01-05 00:00:00"
+    results = []
+    for order in (stored, fetched), (fetched, stored):
+        run = tempfile.mkdtemp(prefix="stream-run-")
+        folders = {id(stored): run + "/stored", id(fetched): run + "/fetched"}
+        for rows in (stored, fetched):
+            rows.limit(0).write.parquet(folders[id(rows)])
+        for rows in order:  # the second table arrives after a restart, in several batches
+            rows.repartition(3).write.mode("append").parquet(folders[id(rows)])
+            one = streams.review_stream(spark, run + "/stored", max_files_per_trigger=1)
+            two = streams.review_stream(spark, run + "/fetched", max_files_per_trigger=2, schema=schemas.GOOGLE_RECORD_SCHEMA)
+            replies.run_reply_states(replies.reply_states(one, two), run + "/out", run + "/ck").awaitTermination()
+        results.append(sorted(map(tuple, replies.overdue_replies(spark, run + "/out", now).collect()), key=str))
+    assert results[0] == results[1] and len({r[0] for r in results[0]}) == len(results[0]) > 0
+    _, expected = duckdb_rows(tables_dir("odd"), reference_sql.STREAM_OVERDUE_REPLIES_SQL)
+    assert bag(results[0]) == bag((r[0], r[1], r[2], r[3], r[4]) for r in expected)
