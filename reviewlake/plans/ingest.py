@@ -116,8 +116,22 @@ def ingest(targets: DataFrame, captures: DataFrame, records: DataFrame, root: st
     """
     caps = select_target_captures(captures, targets)
 
+    # Apple web page: replaced only when every page request succeeded.
+    web = caps.where(F.col("feed") == schemas.APPLE_WEB)
+    web_outcome = web.groupBy("app_id").agg(F.bool_and(F.col("status") == 200).alias("refreshed"))
+    web_ok = web_outcome.where("refreshed").select("app_id")
+    # Cards come from Python parsing: written once, then stored and counted. API pages are
+    # decoded at the same time.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        decoded = pool.submit(_stored_pages, caps)
+        cards = session.materialize(apple_web_rows(web.join(web_ok, "app_id", "left_semi")), "web-cards")
+        pages = decoded.result().withColumn("parsed", F.col("page.data").isNotNull())
+    web_counts = cards.groupBy("app_id").agg(F.count(F.lit(1)).alias("n_rows"))
+    web_report = web_outcome.join(web_counts, "app_id", "left").select(
+        "app_id", "refreshed", F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
+        F.lit(None).cast("long").alias("max_offset"))
+
     # Apple review API: one outcome per app from page-level facts, no explode.
-    pages = _stored_pages(caps).withColumn("parsed", F.col("page.data").isNotNull())
     full = ((F.col("status") == 200) & F.col("parsed")
             & (F.size("page.data") == schemas.API_PAGE_SIZE))
     cursor = next_offset("page.next")
@@ -127,21 +141,8 @@ def ingest(targets: DataFrame, captures: DataFrame, records: DataFrame, root: st
               .otherwise(0)).cast("long").alias("n_rows"),
         F.max(F.when(full, cursor.try_cast("long"))).alias("max_offset"))
     api_ok = api_report.where("refreshed").select("app_id")
-    writes = {}
-    writes[schemas.APPLE_API] = (
-        unnest_api_pages(keep_ok_responses(pages)).join(api_ok, "app_id", "left_semi"), api_ok)
-
-    # Apple web page: replaced only when every page request succeeded.
-    web = caps.where(F.col("feed") == schemas.APPLE_WEB)
-    web_outcome = web.groupBy("app_id").agg(F.bool_and(F.col("status") == 200).alias("refreshed"))
-    web_ok = web_outcome.where("refreshed").select("app_id")
-    # Cards come from Python parsing: written once, then stored and counted.
-    cards = session.materialize(apple_web_rows(web.join(web_ok, "app_id", "left_semi")), "web-cards")
-    writes[schemas.APPLE_WEB] = (cards, web_ok)
-    web_counts = cards.groupBy("app_id").agg(F.count(F.lit(1)).alias("n_rows"))
-    web_report = web_outcome.join(web_counts, "app_id", "left").select(
-        "app_id", "refreshed", F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
-        F.lit(None).cast("long").alias("max_offset"))
+    writes = {schemas.APPLE_API: (unnest_api_pages(keep_ok_responses(pages)).join(api_ok, "app_id", "left_semi"), api_ok),
+              schemas.APPLE_WEB: (cards, web_ok)}
 
     # Google records: always a full refresh of the fetched apps.
     recs = select_target_records(records, targets)
