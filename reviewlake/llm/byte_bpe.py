@@ -5,7 +5,8 @@ the vocabulary's split pattern names. A recursive query holds one row for each
 token position of each new piece. In every round the rows join the merge table,
 each piece contracts its leftmost pair of the lowest rank, and a piece without
 such a pair is done. Ordered aggregation then lists the ids, and decodes them.
-A worker remembers the chunks that it has seen, so frequent words are encoded once.
+A task remembers the chunks that it has seen, up to a limit in bytes, so frequent words are
+encoded once. Its encoder goes when the task ends.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import duckdb
 import numpy as np
@@ -23,6 +23,9 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
+
+from reviewlake.llm.batches import by_text_size
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
@@ -33,7 +36,10 @@ PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}
 CHUNKS = re.compile(r" ?\S+|\s+(?!\S)|\s+")
 SEPARATORS = re.compile("[\x1c-\x1f]")
 
-REMEMBERED = 700_000  # chunks a worker keeps; a full memory starts anew
+MEMORY = 128 << 20  # bytes of known chunks, counted with their objects; a full memory drops most of them
+ENTRY = 320  # bytes that an entry takes besides its characters
+SLICE_BYTES = 2 << 20  # text encoded at once, unless a single one is longer
+DECODED_ROWS = 1000
 BATCH = 50_000  # pieces of one query
 LONG = 200  # bytes from which a piece contracts all places of a pair at once
 
@@ -124,11 +130,16 @@ class ByteBpe:
         rows = [line.split() for line in ranks.splitlines() if line]
         vocabulary = pa.table({"id": pa.array([int(rank) for _, rank in rows], pa.int32()),
                                "token": pa.array([base64.b64decode(token) for token, _ in rows], pa.binary())})
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
         self.db.register("ranks", vocabulary)
         self.db.execute("CREATE TABLE vocabulary AS SELECT id, hex(token) AS bytes FROM ranks")
         self.db.execute(MERGE_TABLE)
         self.known: dict[str, tuple[str, bytes]] = {}
+        self.size = 0
+
+    def _remember(self, chunk: str, ids: str, decoded: bytes) -> None:
+        self.known[chunk] = ids, decoded
+        self.size += ENTRY + len(chunk) + len(ids) + len(decoded)
 
     def _contract_long(self) -> None:
         size, before = 0, None
@@ -151,8 +162,8 @@ class ByteBpe:
             else:
                 self._contract_long()
             got = self.db.sql(DECODE).to_arrow_table()
-            keys = [pieces[i] for i in got["piece"].to_pylist()]
-            self.known.update(zip(keys, zip(got["ids"].to_pylist(), got["bytes"].to_pylist(), strict=True), strict=True))
+            for i, ids, decoded in zip(*[got[c].to_pylist() for c in ("piece", "ids", "bytes")], strict=True):
+                self._remember(pieces[i], ids, decoded)
 
     def _learn(self, chunks: list[str]) -> None:
         known = self.known
@@ -161,15 +172,18 @@ class ByteBpe:
         for chunk, pieces in zip(chunks, split, strict=True):
             if len(pieces) > 1:
                 ids, decoded = zip(*[known[p] for p in pieces], strict=True)
-                known[chunk] = " ".join(ids), b"".join(decoded)
+                self._remember(chunk, " ".join(ids), b"".join(decoded))
 
     def encode(self, texts: list[str | None]) -> Iterator[list[tuple[str, bytes]]]:
         """For each text, of each of its chunks the ids in decimal, joined by spaces, and their decoded bytes."""
         split = [[] if not t else PIECES.findall(t) if SEPARATORS.search(t) else CHUNKS.findall(t) for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
+        needed = {c for chunks in split for c in chunks}
+        if self.size > MEMORY:  # keep what these texts use, which has the frequent words
+            before, self.known, self.size = self.known, {}, 0
+            for chunk in needed & before.keys():
+                self._remember(chunk, *before[chunk])
         known = self.known
-        new = {c for chunks in split for c in chunks if c not in known}
+        new = needed - known.keys()
         if new:
             self._learn(list(new))
         for chunks in split:
@@ -186,17 +200,6 @@ class ByteBpe:
         return [found.get(i, b"") for i in range(len(ids))]
 
 
-@lru_cache(maxsize=1)
-def _codec(ranks: bytes) -> ByteBpe:
-    """A worker's encoder, kept between tasks."""
-    return ByteBpe(ranks)
-
-
-def _slices(batch: pa.RecordBatch, rows: int = 3000) -> Iterator[pa.RecordBatch]:
-    for at in range(0, batch.num_rows, rows):
-        yield batch.slice(at, rows)
-
-
 def encode_documents(docs: DataFrame, ranks: bytes) -> DataFrame:
     """Token ids of every whole text: `doc_id`, `n_tokens` (long) and `ids` (array<int>).
 
@@ -204,8 +207,8 @@ def encode_documents(docs: DataFrame, ranks: bytes) -> DataFrame:
     never produced; their names in a text are ordinary text.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(ranks)
-        for batch in (part for whole in batches for part in _slices(whole)):
+        codec = ByteBpe(ranks)
+        for batch in by_text_size(batches, SLICE_BYTES):
             coded = [np.array(" ".join([c[0] for c in chunks]).split(), "i4")
                      for chunks in codec.encode(batch["text"].to_pylist())]
             ends = np.cumsum([0] + [len(c) for c in coded]).astype("i4")
@@ -217,15 +220,14 @@ def encode_documents(docs: DataFrame, ranks: bytes) -> DataFrame:
 
 
 def decode_documents(encoded: DataFrame, ranks: bytes) -> DataFrame:
-    """The text of every list of ids, in bytes: `doc_id` and `bytes`. NULL or empty ids give no bytes."""
+    """`encoded` with the text that each row's `ids` stand for, as `bytes`. NULL or empty ids give no bytes."""
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(ranks)
-        for batch in (part for whole in batches for part in _slices(whole)):
+        codec = ByteBpe(ranks)
+        for batch in (whole.slice(at, DECODED_ROWS) for whole in batches for at in range(0, whole.num_rows, DECODED_ROWS)):
             ids = [np.array(x if x is not None else [], "i4") for x in batch["ids"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(codec.decode(ids), pa.binary())],
-                                             names=["doc_id", "bytes"])
+            yield batch.append_column("bytes", pa.array(codec.decode(ids), pa.binary()))
 
-    return encoded.select(F.col("doc_id").cast("long"), "ids").mapInArrow(decode, "doc_id long, bytes binary")
+    return encoded.mapInArrow(decode, StructType([*encoded.schema, StructField("bytes", BinaryType())]))
 
 
 def encoding_digests(docs: DataFrame, ranks: bytes) -> DataFrame:
@@ -233,8 +235,8 @@ def encoding_digests(docs: DataFrame, ranks: bytes) -> DataFrame:
     tokenizers or runs without storing the ids: `doc_id`, `n_tokens`, `ids_sha256` (of the
     decimal ids joined by spaces) and `decoded_sha256`. A NULL text counts as empty."""
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(ranks)
-        for batch in (part for whole in batches for part in _slices(whole)):
+        codec = ByteBpe(ranks)
+        for batch in by_text_size(batches, SLICE_BYTES):
             n, ids, decoded = [], [], []
             for chunks in codec.encode(batch["text"].to_pylist()):
                 coded = " ".join([c[0] for c in chunks])

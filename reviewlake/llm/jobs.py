@@ -72,9 +72,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Edit-distance fingerprints of all documents, each compared with an edited text and the next
-    one, and the first document that is similar."""
+    one, and an earlier document that is similar."""
     prints = materialize(edit_fingerprints.fingerprint_documents(_table(spark, folder, "documents")), "document-fingerprints")
-    return edit_fingerprints.first_similar(prints)
+    return edit_fingerprints.similar_documents(prints)
 
 
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlake.llm.batches import by_text_size
+
 # 15 * 2**27 + 1: products fit 64 bits, and transforms of up to 2**27 words exist.
 PRIME, GENERATOR = 2013265921, 31
 P = np.uint64(PRIME)
@@ -184,17 +186,8 @@ def find_runs(words: np.ndarray, longest: int | None = None) -> np.ndarray:
     return runs[np.r_[True, (np.diff(runs[:, :2], axis=0) != 0).any(axis=1)][:len(runs)]]
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch with about SLICE_BYTES of text each."""
-    sizes = np.array([len(x or b"") for x in batch["text"].cast(pa.binary()).to_pylist()], "i8")
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_BYTES, prepend=0))
-    ends = np.unique(np.r_[0, cuts, batch.num_rows])
-    for at, end in zip(ends[:-1], ends[1:], strict=True):
-        yield batch.slice(at, end - at)
-
-
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in (part for whole in batches for part in _slices(whole)):
+    for batch in by_text_size(batches, SLICE_BYTES):
         # Without arguments, bytes are split at space, tab, LF, VT, FF and CR.
         split = [(x or b"").split() for x in batch["text"].cast(pa.binary()).to_pylist()]
         sizes = np.array([len(x) for x in split], "i8")
