@@ -5,8 +5,8 @@ the vocabulary's split pattern names. A recursive query holds one row for each
 token position of each new piece. In every round the rows join the merge table,
 each piece contracts its leftmost pair of the lowest rank, and a piece without
 such a pair is done. Ordered aggregation then lists the ids, and decodes them.
-A task remembers the chunks that it has seen, up to a limit in bytes, so frequent words are
-encoded once. Its encoder goes when the task ends.
+A worker remembers the chunks that it has seen, up to a limit in bytes, so frequent words are
+encoded once.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import duckdb
 import numpy as np
@@ -23,7 +24,6 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
 
 from reviewlake.llm.batches import by_text_size
 
@@ -36,9 +36,9 @@ PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}
 CHUNKS = re.compile(r" ?\S+|\s+(?!\S)|\s+")
 SEPARATORS = re.compile("[\x1c-\x1f]")
 
-MEMORY = 128 << 20  # bytes of known chunks, counted with their objects; a full memory drops most of them
+MEMORY = 96 << 20  # bytes of known chunks, counted with their objects; a full memory drops most of them
 ENTRY = 320  # bytes that an entry takes besides its characters
-SLICE_BYTES = 2 << 20  # text encoded at once, unless a single one is longer
+SLICE_BYTES = 4 << 20  # text encoded at once, unless a single one is longer
 DECODED_ROWS = 1000
 BATCH = 50_000  # pieces of one query
 LONG = 200  # bytes from which a piece contracts all places of a pair at once
@@ -130,7 +130,7 @@ class ByteBpe:
         rows = [line.split() for line in ranks.splitlines() if line]
         vocabulary = pa.table({"id": pa.array([int(rank) for _, rank in rows], pa.int32()),
                                "token": pa.array([base64.b64decode(token) for token, _ in rows], pa.binary())})
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB", "allocator_flush_threshold": "4MB"})
         self.db.register("ranks", vocabulary)
         self.db.execute("CREATE TABLE vocabulary AS SELECT id, hex(token) AS bytes FROM ranks")
         self.db.execute(MERGE_TABLE)
@@ -200,34 +200,45 @@ class ByteBpe:
         return [found.get(i, b"") for i in range(len(ids))]
 
 
+@lru_cache(maxsize=1)
+def _codec(ranks: bytes) -> ByteBpe:
+    """A worker's encoder, kept between tasks."""
+    return ByteBpe(ranks)
+
+
 def encode_documents(docs: DataFrame, ranks: bytes) -> DataFrame:
-    """Token ids of every whole text: `doc_id`, `n_tokens` (long) and `ids` (array<int>).
+    """Token ids of every whole text, and what they decode to: `doc_id`, `n_tokens` (long), `ids`
+    (array<int>) and `bytes`.
 
-    A NULL or empty text has no ids. Repeated rows are encoded each. Special tokens are
-    never produced; their names in a text are ordinary text.
+    A NULL or empty text has no ids and no bytes. Repeated rows are encoded each. Special tokens
+    are never produced; their names in a text are ordinary text.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = ByteBpe(ranks)
+        codec = _codec(ranks)
         for batch in by_text_size(batches, SLICE_BYTES):
-            coded = [np.array(" ".join([c[0] for c in chunks]).split(), "i4")
-                     for chunks in codec.encode(batch["text"].to_pylist())]
+            coded, decoded = [], []
+            for chunks in codec.encode(batch["text"].to_pylist()):
+                coded.append(np.array(" ".join([c[0] for c in chunks]).split(), "i4"))
+                decoded.append(b"".join([c[1] for c in chunks]))
             ends = np.cumsum([0] + [len(c) for c in coded]).astype("i4")
             ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(coded), pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(np.diff(ends).astype("i8")), ids],
-                                             names=["doc_id", "n_tokens", "ids"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(np.diff(ends).astype("i8")), ids, pa.array(decoded, pa.binary())],
+                                             names=["doc_id", "n_tokens", "ids", "bytes"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, n_tokens long, ids array<int>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        encode, "doc_id long, n_tokens long, ids array<int>, bytes binary")
 
 
 def decode_documents(encoded: DataFrame, ranks: bytes) -> DataFrame:
-    """`encoded` with the text that each row's `ids` stand for, as `bytes`. NULL or empty ids give no bytes."""
+    """The text of every list of ids, in bytes: `doc_id` and `bytes`. NULL or empty ids give no bytes."""
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = ByteBpe(ranks)
+        codec = _codec(ranks)
         for batch in (whole.slice(at, DECODED_ROWS) for whole in batches for at in range(0, whole.num_rows, DECODED_ROWS)):
             ids = [np.array(x if x is not None else [], "i4") for x in batch["ids"].to_pylist()]
-            yield batch.append_column("bytes", pa.array(codec.decode(ids), pa.binary()))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(codec.decode(ids), pa.binary())],
+                                             names=["doc_id", "bytes"])
 
-    return encoded.mapInArrow(decode, StructType([*encoded.schema, StructField("bytes", BinaryType())]))
+    return encoded.select(F.col("doc_id").cast("long"), "ids").mapInArrow(decode, "doc_id long, bytes binary")
 
 
 def encoding_digests(docs: DataFrame, ranks: bytes) -> DataFrame:
@@ -235,7 +246,7 @@ def encoding_digests(docs: DataFrame, ranks: bytes) -> DataFrame:
     tokenizers or runs without storing the ids: `doc_id`, `n_tokens`, `ids_sha256` (of the
     decimal ids joined by spaces) and `decoded_sha256`. A NULL text counts as empty."""
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = ByteBpe(ranks)
+        codec = _codec(ranks)
         for batch in by_text_size(batches, SLICE_BYTES):
             n, ids, decoded = [], [], []
             for chunks in codec.encode(batch["text"].to_pylist()):

@@ -74,7 +74,8 @@ def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Edit-distance fingerprints of all documents, each compared with an edited text and the next
     one, and an earlier document that is similar."""
     prints = materialize(edit_fingerprints.fingerprint_documents(_table(spark, folder, "documents")), "document-fingerprints")
-    return edit_fingerprints.similar_documents(prints)
+    hexed = {c: F.lower(F.hex(c)) for c in ("fingerprint", "edited_fingerprint")}
+    return edit_fingerprints.similar_documents(prints).withColumns(hexed)
 
 
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
