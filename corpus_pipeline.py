@@ -39,9 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every text, and the text that they decode to."""
-    ranks = byte_bpe.read_ranks()
-    decoded = byte_bpe.decode_documents(byte_bpe.encode_documents(docs, ranks), ranks)
-    return decoded.select("doc_id", "n_tokens", "ids", F.col("bytes").cast("string").alias("text"))
+    encoded = byte_bpe.encode_documents(docs, byte_bpe.read_ranks())
+    return encoded.select("doc_id", "n_tokens", "ids", F.col("bytes").cast("string").alias("text"))
 
 
 STAGES = [
