@@ -15,8 +15,9 @@ import base64
 import hashlib
 import os
 import re
+import threading
 from collections.abc import Iterator
-from functools import lru_cache
+from contextlib import contextmanager
 
 import duckdb
 import numpy as np
@@ -38,9 +39,10 @@ SEPARATORS = re.compile("[\x1c-\x1f]")
 
 MEMORY = 96 << 20  # bytes of known chunks, counted with their objects; a full memory drops most of them
 ENTRY = 320  # bytes that an entry takes besides its characters
-SLICE_BYTES = 4 << 20  # text encoded at once, unless a single one is longer
+SLICE_BYTES = 2 << 20  # text encoded at once, unless a single one is longer
 DECODED_ROWS = 1000
-BATCH = 50_000  # pieces of one query
+IDLE_SECONDS = 0.5  # for which an encoder waits for another task
+BATCH = 20_000  # pieces of one query
 LONG = 200  # bytes from which a piece contracts all places of a pair at once
 
 MERGE_TABLE = """
@@ -200,10 +202,38 @@ class ByteBpe:
         return [found.get(i, b"") for i in range(len(ids))]
 
 
-@lru_cache(maxsize=1)
-def _codec(ranks: bytes) -> ByteBpe:
-    """A worker's encoder, kept between tasks."""
-    return ByteBpe(ranks)
+class _Shared:
+    """A worker's encoder. It serves one task after the other and goes soon after the last one,
+    so that other stages have the memory."""
+
+    def __init__(self):
+        self.codec, self.ranks, self.timer, self.lock = None, None, None, threading.Lock()
+
+    @contextmanager
+    def use(self, ranks: bytes) -> Iterator[ByteBpe]:
+        with self.lock:
+            if self.timer:
+                self.timer.cancel()
+            codec = self.codec if self.codec and self.ranks == ranks else ByteBpe(ranks)
+            self.codec, self.ranks = codec, ranks
+        try:
+            yield codec
+        finally:
+            with self.lock:
+                self.timer = threading.Timer(IDLE_SECONDS, self._release, [codec])
+                self.timer.daemon = True
+                self.timer.start()
+            del codec
+
+    def _release(self, codec: ByteBpe) -> None:
+        with self.lock:
+            if threading.current_thread() is self.timer and self.codec is codec:
+                codec.known.clear()
+                codec.db.close()
+                self.codec = self.timer = None
+
+
+SHARED = _Shared()
 
 
 def encode_documents(docs: DataFrame, ranks: bytes) -> DataFrame:
@@ -214,16 +244,16 @@ def encode_documents(docs: DataFrame, ranks: bytes) -> DataFrame:
     are never produced; their names in a text are ordinary text.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(ranks)
-        for batch in by_text_size(batches, SLICE_BYTES):
-            coded, decoded = [], []
-            for chunks in codec.encode(batch["text"].to_pylist()):
-                coded.append(np.array(" ".join([c[0] for c in chunks]).split(), "i4"))
-                decoded.append(b"".join([c[1] for c in chunks]))
-            ends = np.cumsum([0] + [len(c) for c in coded]).astype("i4")
-            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(coded), pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(np.diff(ends).astype("i8")), ids, pa.array(decoded, pa.binary())],
-                                             names=["doc_id", "n_tokens", "ids", "bytes"])
+        with SHARED.use(ranks) as codec:
+            for batch in by_text_size(batches, SLICE_BYTES):
+                coded, decoded = [], []
+                for chunks in codec.encode(batch["text"].to_pylist()):
+                    coded.append(np.array(" ".join([c[0] for c in chunks]).split(), "i4"))
+                    decoded.append(b"".join([c[1] for c in chunks]))
+                ends = np.cumsum([0] + [len(c) for c in coded]).astype("i4")
+                ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(coded), pa.int32()))
+                yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(np.diff(ends).astype("i8")), ids, pa.array(decoded, pa.binary())],
+                                                 names=["doc_id", "n_tokens", "ids", "bytes"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         encode, "doc_id long, n_tokens long, ids array<int>, bytes binary")
@@ -232,11 +262,11 @@ def encode_documents(docs: DataFrame, ranks: bytes) -> DataFrame:
 def decode_documents(encoded: DataFrame, ranks: bytes) -> DataFrame:
     """The text of every list of ids, in bytes: `doc_id` and `bytes`. NULL or empty ids give no bytes."""
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(ranks)
-        for batch in (whole.slice(at, DECODED_ROWS) for whole in batches for at in range(0, whole.num_rows, DECODED_ROWS)):
-            ids = [np.array(x if x is not None else [], "i4") for x in batch["ids"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(codec.decode(ids), pa.binary())],
-                                             names=["doc_id", "bytes"])
+        with SHARED.use(ranks) as codec:
+            for batch in (whole.slice(at, DECODED_ROWS) for whole in batches for at in range(0, whole.num_rows, DECODED_ROWS)):
+                ids = [np.array(x if x is not None else [], "i4") for x in batch["ids"].to_pylist()]
+                yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(codec.decode(ids), pa.binary())],
+                                                 names=["doc_id", "bytes"])
 
     return encoded.select(F.col("doc_id").cast("long"), "ids").mapInArrow(decode, "doc_id long, bytes binary")
 
@@ -246,16 +276,16 @@ def encoding_digests(docs: DataFrame, ranks: bytes) -> DataFrame:
     tokenizers or runs without storing the ids: `doc_id`, `n_tokens`, `ids_sha256` (of the
     decimal ids joined by spaces) and `decoded_sha256`. A NULL text counts as empty."""
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(ranks)
-        for batch in by_text_size(batches, SLICE_BYTES):
-            n, ids, decoded = [], [], []
-            for chunks in codec.encode(batch["text"].to_pylist()):
-                coded = " ".join([c[0] for c in chunks])
-                n.append(coded.count(" ") + bool(coded))
-                ids.append(hashlib.sha256(coded.encode()).hexdigest())
-                decoded.append(hashlib.sha256(b"".join([c[1] for c in chunks])).hexdigest())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(n, pa.int64()), pa.array(ids), pa.array(decoded)],
-                                             names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+        with SHARED.use(ranks) as codec:
+            for batch in by_text_size(batches, SLICE_BYTES):
+                n, ids, decoded = [], [], []
+                for chunks in codec.encode(batch["text"].to_pylist()):
+                    coded = " ".join([c[0] for c in chunks])
+                    n.append(coded.count(" ") + bool(coded))
+                    ids.append(hashlib.sha256(coded.encode()).hexdigest())
+                    decoded.append(hashlib.sha256(b"".join([c[1] for c in chunks])).hexdigest())
+                yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(n, pa.int64()), pa.array(ids), pa.array(decoded)],
+                                                 names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
