@@ -18,6 +18,7 @@ import re
 import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import lru_cache
 
 import duckdb
 import numpy as np
@@ -233,7 +234,9 @@ class _Shared:
                 self.codec = self.timer = None
 
 
-SHARED = _Shared()
+@lru_cache(maxsize=1)
+def _shared() -> _Shared:
+    return _Shared()
 
 
 def encode_documents(docs: DataFrame, ranks: bytes) -> DataFrame:
@@ -244,7 +247,7 @@ def encode_documents(docs: DataFrame, ranks: bytes) -> DataFrame:
     are never produced; their names in a text are ordinary text.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with SHARED.use(ranks) as codec:
+        with _shared().use(ranks) as codec:
             for batch in by_text_size(batches, SLICE_BYTES):
                 coded, decoded = [], []
                 for chunks in codec.encode(batch["text"].to_pylist()):
@@ -262,7 +265,7 @@ def encode_documents(docs: DataFrame, ranks: bytes) -> DataFrame:
 def decode_documents(encoded: DataFrame, ranks: bytes) -> DataFrame:
     """The text of every list of ids, in bytes: `doc_id` and `bytes`. NULL or empty ids give no bytes."""
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with SHARED.use(ranks) as codec:
+        with _shared().use(ranks) as codec:
             for batch in (whole.slice(at, DECODED_ROWS) for whole in batches for at in range(0, whole.num_rows, DECODED_ROWS)):
                 ids = [np.array(x if x is not None else [], "i4") for x in batch["ids"].to_pylist()]
                 yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(codec.decode(ids), pa.binary())],
@@ -276,7 +279,7 @@ def encoding_digests(docs: DataFrame, ranks: bytes) -> DataFrame:
     tokenizers or runs without storing the ids: `doc_id`, `n_tokens`, `ids_sha256` (of the
     decimal ids joined by spaces) and `decoded_sha256`. A NULL text counts as empty."""
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with SHARED.use(ranks) as codec:
+        with _shared().use(ranks) as codec:
             for batch in by_text_size(batches, SLICE_BYTES):
                 n, ids, decoded = [], [], []
                 for chunks in codec.encode(batch["text"].to_pylist()):
