@@ -38,12 +38,12 @@ PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}
 CHUNKS = re.compile(r" ?\S+|\s+(?!\S)|\s+")
 SEPARATORS = re.compile("[\x1c-\x1f]")
 
-MEMORY = 96 << 20  # bytes of known chunks, counted with their objects; a full memory drops most of them
+MEMORY = 128 << 20  # bytes of known chunks, counted with their objects; a full memory drops most of them
 ENTRY = 320  # bytes that an entry takes besides its characters
 SLICE_BYTES = 2 << 20  # text encoded at once, unless a single one is longer
 DECODED_ROWS = 1000
 IDLE_SECONDS = 0.5  # for which an encoder waits for another task
-BATCH = 20_000  # pieces of one query
+BATCH = 50_000  # pieces of one query
 LONG = 200  # bytes from which a piece contracts all places of a pair at once
 
 MERGE_TABLE = """
@@ -165,13 +165,14 @@ class ByteBpe:
             else:
                 self._contract_long()
             got = self.db.sql(DECODE).to_arrow_table()
-            for i, ids, decoded in zip(*[got[c].to_pylist() for c in ("piece", "ids", "bytes")], strict=True):
-                self._remember(pieces[i], ids, decoded)
+            keys = [pieces[i] for i in got["piece"].to_pylist()]
+            self.known.update(zip(keys, zip(got["ids"].to_pylist(), got["bytes"].to_pylist(), strict=True), strict=True))
+            self.size += ENTRY * len(keys) + sum(map(len, keys)) + got["ids"].nbytes + got["bytes"].nbytes
 
     def _learn(self, chunks: list[str]) -> None:
         known = self.known
         split = [PIECES.findall(c) for c in chunks]
-        self._learn_pieces(sorted({p for pieces in split for p in pieces if p not in known}))
+        self._learn_pieces(list({p for pieces in split for p in pieces if p not in known}))
         for chunk, pieces in zip(chunks, split, strict=True):
             if len(pieces) > 1:
                 ids, decoded = zip(*[known[p] for p in pieces], strict=True)
