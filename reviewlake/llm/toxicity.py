@@ -30,8 +30,9 @@ LOOKALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6":
 FILLERS = ".-_*'~^`,:;/\\#"
 LIKE_COST, DROP_COST = 0.5, 2.0  # in nats, for a lookalike and for a sign that is left out
 BREAK_COST = 2.0  # for a blank or filler that parts words although a single letter stands beside it, or else joins them
-SPACED = re.compile(r"(?<!\S)(?:\S[ \t]+){3,}\S(?!\S)")
+SPACED = re.compile(r"(?<!\S)(?:\S[ \t]+){2,}\S(?!\S)")
 DISGUISED = re.compile(r"(.)\1\1|[^\W\d_](?:[^\w\s]|_)+[^\W\d_]|[^\W\d_][\d@$!|+(€£¡]|[\d@$!|+(€£¡][^\W\d_]")
+DOUBLED = re.compile(r"([^\W\d_])\1")
 MARKS = string.punctuation + "«»„“”‘’…¿¡"
 
 CLASSES = 64  # of characters: none, a to z, and 37 for all other letters
@@ -39,7 +40,7 @@ TRAINING_DOCUMENTS = 16_000  # labelled documents to learn from, drawn by hash
 MIN_DOCUMENTS = 4  # toxic ones that hold a word beginning
 LONGEST_BEGINNING = 12
 SHORTEST_WITHIN = 4  # letters of a word that counts anywhere in a stretch
-LONG, WORD_LENGTH = 24, 6  # characters; a longer stretch may hold several words of about that length
+WORD_LENGTH = 6  # characters that count as one word in a text's length
 # Letters of scripts that set no blanks between words; any of them may begin one.
 UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"
                       "\uff66-\uff9f\U00020000-\U0003ffff]+")
@@ -90,7 +91,7 @@ def _meanings(run: re.Match[str]) -> list[tuple[str, float]]:
     return [(c, 0.0)] if category(c)[0] in "MN" else [(" ", 0.0), ("", -DROP_COST)]
 
 
-def restore(stretch: str, model: np.ndarray) -> str:
+def restore(stretch: str, model: np.ndarray | list) -> str:
     """The most probable plain spelling of a lower-case stretch of text, without the signs around
     it. Every blank or sign may lie within a word or between two; a blank parts the words."""
     paths: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
@@ -101,7 +102,7 @@ def restore(stretch: str, model: np.ndarray) -> str:
                 x, y, total = a, b, score + cost
                 for c in letters:
                     z = int(CLASS_OF[ord(c)]) if ord(c) < len(CLASS_OF) else 63
-                    total += model[x, y, z]
+                    total += model[x][y][z]
                     x, y = y, z
                 if (x, y) not in best or total > best[x, y][0]:
                     best[x, y] = (total, (path, letters) if letters else path)
@@ -116,21 +117,25 @@ def restore(stretch: str, model: np.ndarray) -> str:
 class Restorer:
     """The distinct words of a text as they were meant.
 
-    A restored or long stretch comes as its words and once more as a whole, after a blank: where
-    its words begin is only probable, so it is searched at every character. In scripts without
-    blanks a word is taken to begin at every character.
+    A word with doubled letters comes with its restored spelling after a blank, as either may be
+    meant. A stretch that holds several words comes as these and once more as a whole, before which
+    a blank stands: where its words begin is only probable. In scripts without blanks a word is
+    taken to begin at every character.
     """
 
     def __init__(self, model: np.ndarray):
-        self.model, self.known = model, {}
+        self.model, self.known = model.tolist(), {}  # lists are read faster one by one
 
     def _plain(self, stretch: str, unspaced: bool) -> str | tuple[str, ...]:
         """The word that a stretch of text is, or all that it may hold."""
-        bare = plain = stretch.strip(MARKS)
+        plain = stretch.strip(MARKS)
         if " " in stretch or "\t" in stretch or DISGUISED.search(stretch):
             plain = restore(stretch.strip(".,;:?\"'"), self.model)
+        elif DOUBLED.search(plain):
+            other = restore(plain, self.model)
+            return plain if other == plain or " " in other else f"{plain} {other}"
         runs = UNSPACED.findall(plain) if unspaced else []
-        if not runs and " " not in plain and len(bare) <= LONG and (plain == bare or bare.isalnum()):
+        if not runs and " " not in plain:
             return plain
         return (*plain.split(), " " + plain, *(run[i:i + UNSPACED_WORD] for run in runs for i in range(len(run))))
 
@@ -153,9 +158,10 @@ class Restorer:
 
 
 def _beginnings(word: str) -> list[str]:
+    """What a word begins with, in each of its spellings, and the word itself before a blank."""
     if word[:1] == " ":
         return []
-    return [word[:n] for n in range(2 if UNSPACED.match(word) else 3, min(len(word), LONGEST_BEGINNING + 1))] + [word + " "]
+    return [b for w in word.split(" ") for b in (*(w[:n] for n in range(2 if UNSPACED.match(w) else 3, min(len(w), LONGEST_BEGINNING + 1))), w + " ")]
 
 
 class Scorer:
@@ -167,40 +173,45 @@ class Scorer:
         for word in sorted((w[:-1] for w in lexicon if w[-1] == " " and len(w) > SHORTEST_WITHIN), key=len, reverse=True):
             self.within.setdefault(word[:SHORTEST_WITHIN], []).append(word)
 
-    def _weight(self, word: str) -> float:
-        return max([self.lexicon.get(b, 0.0) for b in _beginnings(word)])
-
-    def _search(self, stretch: str) -> tuple[int, list[float]]:
-        """How many words a stretch holds besides those it was parted into, and the weights of
-        the signs in it that none of these shows."""
-        words = stretch.split()
-        counted, letters, at, found = [w for w in words if self._weight(w)], "".join(words), 0, set()
-        while at <= len(letters) - SHORTEST_WITHIN:
-            word = next((w for w in self.within.get(letters[at:at + SHORTEST_WITHIN], ()) if letters.startswith(w, at)), "")
+    def _within(self, letters: str) -> set[str]:
+        """The whole signs that a stretch of letters holds, wherever they stand."""
+        n, at, found = SHORTEST_WITHIN, 0, set()
+        if self.within.keys().isdisjoint([letters[i:i + n] for i in range(len(letters) - n + 1)]):
+            return found
+        while at <= len(letters) - n:
+            word = next((w for w in self.within.get(letters[at:at + n], ()) if letters.startswith(w, at)), "")
             if word:
                 found.add(word)
             at += len(word) or 1
-        more = max(0, len(letters) // WORD_LENGTH - len(words)) if len(letters) > LONG else 0
-        return more, [self.lexicon[word + " "] for word in found if not any(word in w for w in counted)]
+        return found
+
+    def _signs(self, word: str) -> list[float]:
+        """The weights of the signs in a word: of its beginning and of whole signs further on. Of a
+        stretch of several words, only those that none of its words shows."""
+        words = word.split()
+        if word[:1] == " ":
+            return [self.lexicon[w + " "] for w in self._within("".join(words)) if not any(w in own for own in words)]
+        begins = max([self.lexicon.get(b, 0.0) for b in _beginnings(word)])
+        within = {w for own in words for w in self._within(own) if not (begins and own.startswith(w))}
+        return [w for w in (begins, *(self.lexicon[w + " "] for w in within)) if w]
 
     def evidence(self, words: set[str]) -> tuple[float, float, float]:
         """The strongest sign, the sum of the five strongest, and the text's length."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        known, found, size = self.known, [], len(words)
+        known, found, size = self.known, [], 0
         for word in words:
-            weight = known.get(word)
-            if weight is None:
-                weight = self._search(word) if word[:1] == " " else self._weight(word)
+            weights = known.get(word)
+            if weights is None:
+                weights = self._signs(word)
                 if len(word) < LONGEST_REMEMBERED:
-                    known[word] = weight
-            if type(weight) is tuple:
-                size += weight[0] - 1
-                found += weight[1]
-            elif weight:
-                found.append(weight)
+                    known[word] = weights
+            if weights:
+                found += weights
+            if word[:1] != " ":
+                size += len(word)
         found.sort(reverse=True)
-        return (found[0] if found else 0.0), sum(found[:5]), math.log1p(size)
+        return (found[0] if found else 0.0), sum(found[:5]), math.log1p(size / WORD_LENGTH)
 
     def fit(self, evidence: np.ndarray, toxic: np.ndarray) -> None:
         """Logistic regression by Newton's method, with a small penalty."""
