@@ -20,9 +20,9 @@ SHARE = 1.5  # size of the mix, of all sizes together
 MAX_REPEATS = 2
 BLOCK_WORDS = 256
 BUCKET_WORDS = 1 << 18  # about as many words of a source are packed by one task
-DRAWS_PER_ROW = 1 << 14
+DRAWS_PER_ROW = 1 << 12  # made by a task at a time
 OUTPUT_SHARDS = 64
-ROUNDS, WALKS = 4, 64
+ROUNDS = 4
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE,
@@ -47,13 +47,13 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
     return levels.select("source", "source_size", target.alias("target"))
 
 
-def _permuted(index: Column, n: Column, source: Column) -> Column:
-    """The place of `index` in a pseudorandom permutation of 0..n-1 that belongs to the source.
+def _permuted(rows: DataFrame, index: Column, n: Column, source: Column) -> DataFrame:
+    """Add `block`, the place of `index` in a pseudorandom permutation of 0..n-1 that belongs to the source.
 
-    A Feistel network over a * b >= n pairs; results beyond n go through it again.
+    A Feistel network over a * b >= n pairs; results beyond n go through it again. Fewer than
+    a of the a * b places lie beyond n, so a steps bring every index back, and hardly any needs one.
     """
-    a = F.ceil(F.sqrt(n.cast("double")))
-    b = F.ceil(n / a)
+    a, b = F.col("a"), F.col("b")
 
     def once(x: Column) -> Column:
         left, right = F.floor(x / b), F.pmod(x, b)
@@ -64,23 +64,26 @@ def _permuted(index: Column, n: Column, source: Column) -> Column:
                 left = F.pmod(left + F.pmod(F.xxhash64(right, F.lit(i), source), a), a)
         return left * b + right
 
-    return F.aggregate(F.sequence(F.lit(2), F.lit(WALKS)), once(index),
-                       lambda x, _: F.when(x >= n, once(x)).otherwise(x))
+    again = F.aggregate(F.sequence(F.lit(1).cast("long"), a), F.col("block"), lambda x, _: F.when(x >= n, once(x)).otherwise(x))
+    return (rows.withColumn("a", F.ceil(F.sqrt(n.cast("double")))).withColumn("b", F.ceil(n / a)).withColumn("block", once(index))
+            .withColumn("block", F.when(F.col("block") < n, F.col("block")).otherwise(again)).drop("a", "b"))
 
 
-def draw_blocks(sources: DataFrame) -> DataFrame:
-    """One row for each draw of the mix: `source_no`, `shard` and `block`.
+def draw_blocks(sources: DataFrame, shards: int = OUTPUT_SHARDS) -> DataFrame:
+    """One row for each draw of the mix: `source_no`, `draw`, the output `shard` and the `block`.
 
     `sources` has `source_no`, the number of its `blocks` and of its `draws`.
     """
+    tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = F.sequence(F.lit(0).cast("long"), F.floor((F.col("draws") - 1) / DRAWS_PER_ROW))
     spread = (sources.where("draws > 0").select("*", F.explode(rows).alias("row"))
-              .repartition("source_no", "row"))
+              .repartition(tasks, "source_no", "row"))
     first = F.col("row") * DRAWS_PER_ROW
     draw = F.explode(F.sequence(first, F.least(first + DRAWS_PER_ROW, "draws") - 1))
-    return spread.select("source_no", "blocks", draw.alias("draw")).select(
-        "source_no", F.pmod(F.xxhash64("source_no", "draw"), F.lit(OUTPUT_SHARDS)).cast("int").alias("shard"),
-        _permuted(F.pmod("draw", "blocks"), F.col("blocks"), F.col("source_no")).alias("block"))
+    drawn = _permuted(spread.select("source_no", "blocks", draw.alias("draw")),
+                      F.pmod("draw", "blocks"), F.col("blocks"), F.col("source_no"))
+    shard = F.pmod(F.xxhash64("source_no", "draw"), F.lit(shards)).cast("int").alias("shard")
+    return drawn.select("source_no", "draw", shard, "block")
 
 
 def _packed(rows: DataFrame, targets: DataFrame, block_words: int) -> tuple[DataFrame, DataFrame]:
@@ -105,19 +108,23 @@ def _packed(rows: DataFrame, targets: DataFrame, block_words: int) -> tuple[Data
     return placed.join(filled.select("source_no", "bucket", "first_block"), ["source_no", "bucket"]), sources
 
 
-def _taken_blocks(packed: DataFrame, sources: DataFrame, block_words: int, how: str = "inner") -> DataFrame:
-    """For each row (`key`) and block that holds words of it: the words' place and how often they
-    are taken. Blocks that are not drawn are left out, or with `how` "left" have NULL `times`."""
-    drawn = draw_blocks(sources.select("source_no", "blocks", "draws")).groupBy("source_no", "block").agg(
-        F.count("*").alias("times"))
+def _pieces(packed: DataFrame, block_words: int) -> DataFrame:
+    """For each row (`key`) and block that holds words of it: the first of them and their number."""
     end = F.col("start") + F.col("size")
     own = packed.select("source_no", "key", "start", "size", "first_block", F.explode(F.sequence(
         F.floor(F.col("start") / block_words), F.floor((end - 1) / block_words))).alias("i"))
     low = F.greatest(F.col("i") * block_words, "start")
-    own = own.select("source_no", "key", (F.col("first_block") + F.col("i")).alias("block"),
-                     (low - F.col("start")).alias("first"),
-                     (F.least((F.col("i") + 1) * block_words, end) - low).alias("words"))
-    return own.join(drawn, ["source_no", "block"], how)
+    return own.select("source_no", "key", (F.col("first_block") + F.col("i")).alias("block"),
+                      (low - F.col("start")).alias("first"),
+                      (F.least((F.col("i") + 1) * block_words, end) - low).alias("words"))
+
+
+def _taken_blocks(packed: DataFrame, sources: DataFrame, block_words: int, how: str = "inner") -> DataFrame:
+    """The pieces of all rows, how often each is taken (`times`) and into which output `shards`.
+    Blocks that are not drawn are left out, or with `how` "left" have NULL there."""
+    drawn = draw_blocks(sources.select("source_no", "blocks", "draws")).groupBy("source_no", "block").agg(
+        F.count("*").alias("times"), F.collect_list("shard").alias("shards"))  # MAX_REPEATS at most
+    return _pieces(packed, block_words).join(drawn, ["source_no", "block"], how)
 
 
 def _row_key() -> Column:
@@ -137,17 +144,19 @@ def _targets(rows: DataFrame) -> DataFrame:
 def mixed_sizes(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """How many words the mix takes of every document.
 
-    Returns `doc_id`, `size` (its words), `source_size`, `target` (its source's) and
-    `taken` (repeats counted). NULL and empty texts have size 0 and are not taken. Rows
-    equal in id, source and text share what is taken of them evenly. A NULL source is a
-    source of its own.
+    Returns `doc_id`, `size` (its words), `source_size`, `target` (its source's), `taken`
+    (repeats counted) and `shards`, the words that go into each output shard. NULL and empty
+    texts have size 0 and are not taken; their `shards` are empty. Rows equal in id, source and
+    text share what is taken of them evenly, and each lists the shards of all. A NULL source
+    is a source of its own.
     """
     rows = materialize(_sized(docs).groupBy("key", "source", "size").agg(F.count("*").alias("copies")), "sizes")
     every = rows.select("key", "source", (F.col("size") * F.col("copies")).alias("size"))
     targets = _targets(every)
     packed, sources = _packed(every, targets, block_words)
-    taken = (_taken_blocks(packed, sources, block_words).groupBy("source_no", "key")
-             .agg(F.sum(F.col("words") * F.col("times")).alias("taken"))
+    taken = (_taken_blocks(packed, sources, block_words).select("source_no", "key", "words", F.explode("shards").alias("shard"))
+             .groupBy("source_no", "key", "shard").agg(F.sum("words").alias("words")).groupBy("source_no", "key")
+             .agg(F.sum("words").alias("taken"), F.sort_array(F.collect_list(F.struct("shard", "words"))).alias("shards"))
              .join(sources.select("source_no", F.col("source").alias("taken_source")), "source_no"))
     out = rows.join(targets, rows["source"].eqNullSafe(targets["source"])).drop(targets["source"])
     out = out.join(taken.withColumnRenamed("key", "taken_key"),
@@ -156,7 +165,37 @@ def mixed_sizes(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     total = F.coalesce("taken", F.lit(0))
     return out.select("*", copy.alias("copy")).select(
         F.col("key.doc_id").alias("doc_id"), "size", "source_size", "target",
-        (F.floor(total / F.col("copies")) + (F.col("copy") < F.pmod(total, F.col("copies"))).cast("long")).alias("taken"))
+        (F.floor(total / F.col("copies")) + (F.col("copy") < F.pmod(total, F.col("copies"))).cast("long")).alias("taken"),
+        F.coalesce("shards", F.array().cast("array<struct<shard: int, words: bigint>>")).alias("shards"))
+
+
+def mixed_blocks(docs: DataFrame, shards: int = OUTPUT_SHARDS, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """The mix as blocks of words, to be written by output shard: `shard`, `source`, `draw`,
+    `doc_ids` and `text`.
+
+    A block has `block_words` words, or fewer at the end of a bucket of its source. They come from
+    the documents `doc_ids`, in this order, with one line feed between documents and the blanks
+    after each word as they were. In every shard the sources' counts are a multinomial draw by
+    their targets. Rows equal in id and text count as one.
+    """
+    rows = materialize(_sized(docs).distinct(), "sizes")
+    packed, sources = _packed(rows, _targets(rows), block_words)
+    sources = materialize(sources, "mixed-sources")
+    own = F.sort_array(F.collect_list(F.struct("first", "words", "block"))).alias("pieces")
+    pieces = _pieces(packed, block_words).groupBy("source_no", "key").agg(own)
+    texts = docs.select(_row_key().alias("key"), F.col("source").cast("string").alias("source"), "text").distinct()
+    texts = texts.join(sources.select("source", "source_no"), texts["source"].eqNullSafe(sources["source"])).select("source_no", "key", "text")
+    words = F.regexp_extract_all("text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0)).alias("all_words")
+    cut = (texts.join(pieces, ["source_no", "key"]).select("source_no", "key", words, F.col("pieces"))
+           .select("source_no", "key", F.explode(F.transform("pieces", lambda p: F.struct(
+               p["block"].alias("block"), F.array_join(F.slice("all_words", (p["first"] + 1).cast("int"), p["words"].cast("int")), "")
+               .alias("text")))).alias("piece")))
+    # Documents of a block lie in the order of their hashes, as they were packed.
+    place = F.struct(F.xxhash64("key").alias("hash"), F.col("key"), F.col("piece.text").alias("text"))
+    blocks = (cut.groupBy("source_no", F.col("piece.block").alias("block")).agg(F.sort_array(F.collect_list(place)).alias("parts"))
+              .select("source_no", "block", F.col("parts.key.doc_id").alias("doc_ids"), F.array_join("parts.text", "\n").alias("text")))
+    return (draw_blocks(sources.select("source_no", "blocks", "draws"), shards).join(blocks, ["source_no", "block"])
+            .join(sources.select("source_no", "source"), "source_no").select("shard", "source", "draw", "doc_ids", "text"))
 
 
 def mix_documents(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
