@@ -80,7 +80,7 @@ def _meanings(run: re.Match[str]) -> list[tuple[str, float]]:
     """What a run of one character may stand for, with the log-probability of each."""
     c, n = run[1], len(run[0])
     if c.isalpha():
-        return [(c, 0.0)] + [(c * 2, 0.0)] * (n > 1)
+        return [(c, 0.0), (c * 2, 0.0)] if n > 1 else [(c, 0.0)]
     if c in LOOKALIKES:
         letters = [(x * k, -LIKE_COST * k) for x in LOOKALIKES[c] for k in range(1, min(n, 2) + 1)]
         return letters + [("", -DROP_COST), (" ", -DROP_COST)] * (not c.isdigit())
@@ -169,6 +169,7 @@ class Scorer:
 
     def __init__(self, lexicon: dict[str, float]):
         self.lexicon, self.curve, self.known = lexicon, np.zeros(4), {}
+        self.heads = {sign[:2] for sign in lexicon}  # most words begin with none of them
         self.within: dict[str, list[str]] = {}  # whole words by their first letters, the longest first
         for word in sorted((w[:-1] for w in lexicon if w[-1] == " " and len(w) > SHORTEST_WITHIN), key=len, reverse=True):
             self.within.setdefault(word[:SHORTEST_WITHIN], []).append(word)
@@ -191,7 +192,9 @@ class Scorer:
         words = word.split()
         if word[:1] == " ":
             return [self.lexicon[w + " "] for w in self._within("".join(words)) if not any(w in own for own in words)]
-        begins = max([self.lexicon.get(b, 0.0) for b in _beginnings(word)])
+        begins = 0.0
+        if not self.heads.isdisjoint([(w + " ")[:2] for w in words]):
+            begins = max([self.lexicon.get(b, 0.0) for b in _beginnings(word)])
         within = {w for own in words for w in self._within(own) if not (begins and own.startswith(w))}
         return [w for w in (begins, *(self.lexicon[w + " "] for w in within)) if w]
 
