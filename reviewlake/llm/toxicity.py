@@ -32,6 +32,8 @@ LIKE_COST, DROP_COST = 0.5, 2.0  # in nats, for a lookalike and for a sign that
 BREAK_COST = 2.0  # for a blank or filler that parts words although a single letter stands beside it, or else joins them
 SPACED = re.compile(r"(?<!\S)(?:\S[ \t]+){2,}\S(?!\S)")
 DISGUISED = re.compile(r"(.)\1\1|[^\W\d_](?:[^\w\s]|_)+[^\W\d_]|[^\W\d_][\d@$!|+(€£¡]|[\d@$!|+(€£¡][^\W\d_]")
+# Latin letters that stand single and mean themselves, or a run of one character.
+RUNS = re.compile(r"((?:([a-z\u00df-\u00f6\u00f8-\u024f])(?!\2))+)|(.)\3*", re.S)
 DOUBLED = re.compile(r"([^\W\d_])\1")
 MARKS = string.punctuation + "«»„“”‘’…¿¡"
 
@@ -51,6 +53,7 @@ THRESHOLD = 0.7
 
 _letters = [chr(i) for i in range(0x250)]
 CLASS_OF = np.array([0 if not c.isalpha() else ord(c) - 96 if "a" <= c <= "z" else 27 + ord(c) % 37 for c in _letters], "u1")
+CLASS_OF_LETTER = dict(zip(_letters, CLASS_OF.tolist(), strict=True))
 
 
 def _classes(text: str) -> np.ndarray:
@@ -77,8 +80,10 @@ def character_model(docs: DataFrame) -> np.ndarray:
 
 
 def _meanings(run: re.Match[str]) -> list[tuple[str, float]]:
-    """What a run of one character may stand for, with the log-probability of each."""
-    c, n = run[1], len(run[0])
+    """What a run may stand for, with the log-probability of each."""
+    if run[1]:
+        return [(run[1], 0.0)]
+    c, n = run[3], len(run[0])
     if c.isalpha():
         return [(c, 0.0), (c * 2, 0.0)] if n > 1 else [(c, 0.0)]
     if c in LOOKALIKES:
@@ -95,13 +100,19 @@ def restore(stretch: str, model: np.ndarray | list) -> str:
     """The most probable plain spelling of a lower-case stretch of text, without the signs around
     it. Every blank or sign may lie within a word or between two; a blank parts the words."""
     paths: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
-    for options in [*(_meanings(run) for run in re.finditer(r"(.)\1*", stretch, re.S)), [(" ", 0.0)]]:
+    for options in [*map(_meanings, RUNS.finditer(stretch)), [(" ", 0.0)]]:
+        if len(paths) == len(options) == 1:  # nothing to choose, and what all later paths share needs no score
+            ((a, b), (score, path)), letters = *paths.items(), options[0][0]
+            for c in letters:
+                a, b = b, CLASS_OF_LETTER.get(c, 63)
+            paths = {(a, b): (score, (path, letters))}
+            continue
         best: dict[tuple[int, int], tuple[float, tuple]] = {}
         for (a, b), (score, path) in paths.items():
             for letters, cost in options:
                 x, y, total = a, b, score + cost
                 for c in letters:
-                    z = int(CLASS_OF[ord(c)]) if ord(c) < len(CLASS_OF) else 63
+                    z = CLASS_OF_LETTER.get(c, 63)
                     total += model[x][y][z]
                     x, y = y, z
                 if (x, y) not in best or total > best[x, y][0]:
