@@ -1,6 +1,6 @@
 """Streaming jobs over the Google snapshot rows; each returns its final result.
 
-The stored play_reviews file is replayed as a stream, the query runs until
+The stored play_reviews table is replayed as a stream, the query runs until
 every available file is processed (trigger availableNow) and the sink's
 content is read back. Checkpoints and outputs live in a fresh folder under
 the shared checkpoint directory.
@@ -15,13 +15,19 @@ from reviewlake.functions import default_stop_words
 from reviewlake.streaming import replies
 from reviewlake.streaming import reviews as streams
 
-SOURCE_FILE, FETCH_FILE = "play_reviews.parquet", "play_records.parquet"
+
+def _table(tables_dir: str, name: str) -> str:
+    """The place of a table that is one Parquet file or a folder of them.
+
+    A stream takes a single file only as the match of a pattern; this one matches nothing else.
+    """
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
 
 
 def _source(spark: SparkSession, tables_dir: str) -> DataFrame:
     session.prepare(spark)
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", streams.ROCKSDB_PROVIDER)
-    return streams.review_stream(spark, tables_dir, SOURCE_FILE)
+    return streams.review_stream(spark, _table(tables_dir, "play_reviews"))
 
 
 def _complete(spark: SparkSession, result: DataFrame, finish=None) -> DataFrame:
@@ -59,7 +65,7 @@ def stream_dedup_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_overdue_replies(spark: SparkSession, tables_dir: str, now: str = "2025-01-05 00:00:00") -> DataFrame:
     """Low-rated reviews due by `now` without a reply, from both Google tables as streams."""
     stored = _source(spark, tables_dir)
-    fetched = streams.review_stream(spark, tables_dir, FETCH_FILE, schema=schemas.GOOGLE_RECORD_SCHEMA)
+    fetched = streams.review_stream(spark, _table(tables_dir, "play_records"), schema=schemas.GOOGLE_RECORD_SCHEMA)
     run = session.new_run_folder(spark, "streams")
     replies.run_reply_states(replies.reply_states(stored, fetched), f"{run}/output", f"{run}/checkpoint").awaitTermination()
     return replies.overdue_replies(spark, f"{run}/output", now)

@@ -25,12 +25,13 @@ from reviewlake.functions import clean_review, is_star_rating, parse_review_time
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def review_stream(spark: SparkSession, folder: str, file_pattern: str | None = None,
-                  max_files_per_trigger: int | None = None, schema: StructType = schemas.GOOGLE_SCHEMA) -> DataFrame:
-    """Google snapshot rows, or rows of another `schema`, arriving as Parquet files in `folder`."""
+def review_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+                  schema: StructType = schemas.GOOGLE_SCHEMA) -> DataFrame:
+    """Google snapshot rows, or rows of another `schema`, arriving as Parquet files in `folder`.
+
+    `folder` may be a glob pattern; what it matches are folders or single files.
+    """
     reader = spark.readStream.schema(schema)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)

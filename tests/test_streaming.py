@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from reviewlake import schemas
 from reviewlake.plans import reference_sql
+from reviewlake.plans import streams as jobs
 from reviewlake.streaming import replies
 from reviewlake.streaming import reviews as streams
 from reviewlake.sources.tables import read_table
@@ -72,3 +76,21 @@ def test_overdue_replies_in_any_order_and_after_restarts(spark):
     assert results[0] == results[1] and len({r[0] for r in results[0]}) == len(results[0]) > 0
     _, expected = duckdb_rows(tables_dir("odd"), reference_sql.STREAM_OVERDUE_REPLIES_SQL)
     assert bag(results[0]) == bag((r[0], r[1], r[2], r[3], r[4]) for r in expected)
+
+
+@pytest.mark.parametrize("job", [
+    jobs.stream_dedup_reviews,
+])
+def test_streams_read_tables_of_one_or_many_files(spark, job):
+    # Made-up reviews: one bad day of one app, every fifth review answered.
+    rows = spark.range(40).select(
+        F.format_string("r%02d", "id").alias("reviewId"), F.lit("crashes at login").alias("content"), F.lit(1).alias("score"),
+        F.lit("2024-05-01 10:00:00").alias("at"), F.lit("app").alias("app_id"), F.when(F.col("id") % 5 == 0, "sorry").alias("replyContent"),
+        F.when(F.col("id") % 5 == 0, "2024-05-01 12:00:00").alias("repliedAt"))
+    files, folders = (tempfile.mkdtemp(prefix="stream-tables-") for _ in range(2))
+    for name, schema in ("play_reviews", schemas.GOOGLE_SCHEMA), ("play_records", schemas.GOOGLE_RECORD_SCHEMA):
+        table = rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema])
+        table.repartition(3).write.parquet(os.path.join(folders, f"{name}.parquet"))
+        pq.write_table(table.toArrow(), os.path.join(files, f"{name}.parquet"))
+    one, many = (sorted(map(tuple, job(spark, folder).collect()), key=str) for folder in (files, folders))
+    assert one == many and len(one) > 0
