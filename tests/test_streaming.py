@@ -80,6 +80,7 @@ def test_overdue_replies_in_any_order_and_after_restarts(spark):
 
 @pytest.mark.parametrize("job", [
     jobs.stream_dedup_reviews,
+    jobs.stream_term_counts,
     jobs.stream_rating_counts,
     jobs.stream_overdue_replies,
     jobs.stream_low_rating_alerts,
