@@ -117,3 +117,17 @@ def test_near_duplicates_recall_on_larger_tables(spark):
     got = {(r.id_a, r.id_b) for r in similarity.near_duplicate_reviews(stored).collect()}
     assert got <= truth
     assert len(got & truth) >= 0.9 * len(truth)
+
+
+def test_only_near_duplicates_share_band_keys(spark):
+    # 1,000 made-up pairs of 14 words each, with 8 words (Jaccard 0.4) or all but one (0.87) in common.
+    def sets(common):
+        return [(f"{i:04d}{side}".encode(), [f"{i} {j}" for j in range(common)] + [f"{i} {side} {j}" for j in range(14 - common)])
+                for i in range(1000) for side in "ab"]
+
+    shared = {}
+    for common in (8, 13):
+        keys = similarity.band_keys(spark.createDataFrame(sets(common), "set_id binary, words array<string>"), 40, 10)
+        pairs = keys.groupBy("key").agg(F.collect_set("set_id").alias("ids")).where(F.size("ids") > 1)
+        shared[common] = pairs.select("ids").distinct().count()
+    assert shared[8] < 30 and shared[13] > 980
