@@ -18,16 +18,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlake.llm.graphs import connected_components
 from reviewlake.session import materialize
 
 SLOTS = 128  # sampled places; each gives one byte of the fingerprint
-BAND_SLOTS, BANDS = 6, 21
-SPLIT_SLOTS = 3  # further symbols that split a band
+BLOCK_ROWS = 1000  # fingerprints of a group, about, that one step compares with as many others
 BUCKET_BYTES = 32 << 20  # of text, about, that one task walks through at once
 LAST_ID = (1 << 63) - 1  # stands for a NULL id, which comes after all others
 RANDOM = np.random.default_rng(20_240_601)
 MOVES = RANDOM.integers(0, 2, 1 << 16, dtype="u1")
-BAND_PLACES = [sorted(RANDOM.choice(SLOTS, BAND_SLOTS, replace=False).tolist()) for _ in range(BANDS)]
+SLOT_ORDER = RANDOM.permutation(SLOTS)  # bands take their slots in this order
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -233,44 +233,91 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     return walked.select(F.nullif("id", F.lit(LAST_ID)).alias("doc_id"), *walked.columns[1:])
 
 
+def _unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Give rows that `a` and `b` link the same root, in place."""
+    while (apart := root[a] != root[b]).any():
+        a, b = a[apart], b[apart]
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while ((above := root[root]) != root).any():
+            root[:] = above
+
+
+def _compare_groups(rows: pa.Table, least: int) -> pa.RecordBatch:
+    """Compare the fingerprints of each `place` in full, if their blocks are to meet there.
+
+    Two fingerprints can meet in several bands; only the first band that they share counts them.
+    """
+    place, band, own, other, ids = (rows[c].to_numpy() for c in ("place", "band", "own", "other", "id"))
+    marks = np.frombuffer(b"".join(rows["fingerprint"].to_pylist()), "u1").reshape(-1, SLOTS)[:, SLOT_ORDER]
+    begins = np.cumsum([0, *map(len, np.array_split(SLOT_ORDER, SLOTS - least + 1)[:-1])])
+    links, lowest, root = np.zeros(len(ids), "i8"), np.full(len(ids), LAST_ID), np.arange(len(ids))
+    left = np.searchsorted(place, place, "right") - root  # rows of the same place from here on
+    first, ahead = root[left > 1], 1
+    while len(first):
+        a = first[own[first] == other[first + ahead]]
+        same = marks[a] == marks[a + ahead]
+        alike = same.sum(1) >= least
+        a, same = a[alike], same[alike]
+        a = a[(np.logical_and.reduceat(same, begins, axis=1).argmax(1) == band[a]) & (band[a] == band[a + ahead])]
+        b = a + ahead
+        for one, two in (a, b), (b, a):
+            links[one] += 1
+            lowest[one] = np.minimum(lowest[one], ids[two])
+        _unite(root, a, b)
+        ahead += 1
+        first = first[left[first] > ahead]
+    linked = links > 0
+    return pa.RecordBatch.from_arrays([pa.array(x[linked]) for x in (ids, links, lowest, ids[root])], names=["id", "links", "lowest", "root"])
+
+
+def _links(members: DataFrame, least: int) -> DataFrame:
+    """For fingerprints at their places: `id`, `links`, `lowest` of the ids linked with it, and `root`, one that it can reach."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = pa.concat_tables([held, rows]) if held else rows
+            place = rows["place"].to_numpy()
+            whole = int(np.searchsorted(place, place[-1])) if len(place) else 0  # the last place may go on
+            if whole:
+                yield _compare_groups(rows.slice(0, whole), least)
+            held = rows.slice(whole)
+        if held:
+            yield _compare_groups(held, least)
+
+    return (members.repartition("place").sortWithinPartitions("place")
+            .mapInArrow(compare, "id long, links long, lowest long, root long"))
+
+
 def similar_documents(prints: DataFrame, likeness: float = 0.8) -> DataFrame:
-    """Add `similar_to` to fingerprinted documents: a lower doc_id with at least `likeness` of all
-    symbols equal, compared in full; NULL for documents that lead a group or have none.
-
-    Bands of sampled symbols propose groups. In each, the first document leads and all others
-    are compared with it. Those unlike every leader so far meet again in smaller groups, which
-    also share further symbols, until none has two members. So the work of each round grows
-    with the documents, however many are alike. A document can miss one that is just over
-    `likeness` if no group joins the two. Equal fingerprints are compared once. Rows without a
-    doc_id get NULL.
+    """Link fingerprinted documents that have at least `likeness` of all symbols equal.
+
+    Adds `similar_to`, the lowest doc_id linked with the document, if it is lower than its own;
+    `n_similar`, the number of other fingerprints linked with its own; and `similar_group`, the
+    lowest doc_id that links lead to, itself included. Rows without a doc_id get NULL.
+
+    No link is missed: the symbols are dealt to one band more than two linked fingerprints can
+    have differences, so these agree in a whole band. All that agree in one are compared in
+    full, large groups block by block in many tasks. Equal fingerprints are compared once.
     """
     least = math.ceil(likeness * SLOTS)
     nodes = materialize(prints.where("doc_id IS NOT NULL").groupBy("fingerprint").agg(F.min("doc_id").alias("id")), "fingerprints")
-    symbol = lambda place: F.substr(F.col("fingerprint"), place + 1, F.lit(1))
-    band = F.array(*[F.xxhash64(F.lit(i), *[symbol(F.lit(p)) for p in places]) for i, places in enumerate(BAND_PLACES)])
-
-    def followers(grouped: DataFrame) -> DataFrame:
-        """All but the leaders of groups (`id`, `group`), each with its leader."""
-        leaders = grouped.groupBy("group").agg(F.min("id").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
-        return materialize(grouped.join(leaders, "group").where("leader < id"), "fingerprint-groups")
-
-    def alike(pairs: DataFrame) -> DataFrame:
-        """Those of the pairs (`id`, `leader`) that are similar."""
-        same = sum((F.substring("fingerprint", i + 1, 1) == F.substring("other", i + 1, 1)).cast("int") for i in range(SLOTS))
-        leaders = nodes.select(F.col("id").alias("leader"), F.col("fingerprint").alias("other"))
-        return materialize(pairs.distinct().join(nodes, "id").join(leaders, "leader").where(same >= least)
-                           .groupBy("id").agg(F.min("leader").alias("leader")), "similar")
-
-    members = followers(nodes.select("id", F.explode(band).alias("group")))
-    found = alike(members.select("id", "leader"))
-    while True:
-        left = members.join(found.select("id"), "id", "left_anti")
-        # Other symbols for each group, so that bad luck in one is not repeated in all.
-        further = [symbol(F.pmod(F.shiftright("group", 7 * i), F.lit(SLOTS)).cast("int")) for i in range(SPLIT_SLOTS)]
-        members = followers(left.join(nodes, "id").select("id", F.xxhash64("group", *further).alias("group")))
-        if members.isEmpty():
-            break
-        found = found.unionByName(alike(members.select("id", "leader")))
-    answers = nodes.join(found, "id", "left").select("fingerprint", "id", "leader")
-    similar = F.when(F.col("doc_id").isNotNull(), F.coalesce("leader", F.when(F.col("id") < F.col("doc_id"), F.col("id"))))
-    return prints.join(answers, "fingerprint", "left").select(*prints.columns, similar.alias("similar_to"))
+    bands = [F.xxhash64(F.lit(i), *[F.substring("fingerprint", int(slot) + 1, 1) for slot in slots])
+             for i, slots in enumerate(np.array_split(SLOT_ORDER, SLOTS - least + 1))]
+    grouped = nodes.select("id", F.posexplode(F.array(*bands)).alias("band", "group"))
+    blocks = (grouped.groupBy("group").agg(F.count("*").alias("n")).where("n > 1")
+              .select("group", F.ceil(F.col("n") / BLOCK_ROWS).alias("blocks")))
+    members = (grouped.join(blocks, "group")
+               .select("id", "band", "group", F.pmod(F.xxhash64("id"), "blocks").alias("own"),
+                       F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+               .withColumn("place", F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other"))).drop("group"))
+    found = materialize(_links(members.join(nodes, "id"), least), "fingerprint-links")
+    roots = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
+    linked = found.groupBy("id").agg(F.sum("links").alias("links"), F.min("lowest").alias("lowest"))
+    answers = (nodes.join(linked, "id", "left").join(roots.withColumnRenamed("node", "id"), "id", "left")
+               .select("fingerprint", F.least("id", "lowest").alias("lowest"), F.coalesce("links", F.lit(0)).alias("n_similar"),
+                       F.coalesce("root", "id").alias("similar_group")))
+    known = F.col("doc_id").isNotNull()
+    return prints.join(answers, "fingerprint", "left").select(
+        *prints.columns, F.when(F.col("lowest") < F.col("doc_id"), F.col("lowest")).alias("similar_to"),
+        *[F.when(known, F.col(c)).alias(c) for c in ("n_similar", "similar_group")])

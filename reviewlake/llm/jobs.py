@@ -72,7 +72,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Edit-distance fingerprints of all documents, each compared with an edited text and the next
-    one, and an earlier document that is similar."""
+    one, and the links between similar documents."""
     prints = materialize(edit_fingerprints.fingerprint_documents(_table(spark, folder, "documents")), "document-fingerprints")
     hexed = {c: F.lower(F.hex(c)) for c in ("fingerprint", "edited_fingerprint")}
     return edit_fingerprints.similar_documents(prints).withColumns(hexed)

@@ -242,6 +242,29 @@ def test_similar_documents_in_a_family_of_texts(spark):
     assert len(with_one) > 350 and sum(got[i] is not None for i in with_one) >= 0.9 * len(with_one)
 
 
+def test_similar_documents_miss_no_link(spark, monkeypatch):
+    monkeypatch.setattr(edit_fingerprints, "BLOCK_ROWS", 20)  # so that groups have several blocks
+    rng = np.random.default_rng(5)
+    marks = [rng.integers(1, 256, 128)]
+    for _ in range(300):  # each differs in 20 to 27 places from one before it, so many links are just over the threshold
+        mark = marks[rng.integers(max(0, len(marks) - 40), len(marks))].copy()
+        places = rng.choice(128, rng.integers(20, 28), replace=False)
+        mark[places] = mark[places] % 255 + 1
+        marks.append(mark)
+    marks = np.array([*marks, marks[7]])
+    prints = spark.createDataFrame([*((i, bytes(m.tolist())) for i, m in enumerate(marks)), (None, bytes(marks[7].tolist()))],
+                                   "doc_id long, fingerprint binary")
+    got = {r.doc_id: (r.similar_to, r.n_similar, r.similar_group) for r in edit_fingerprints.similar_documents(prints).collect()}
+    linked = (marks[:, None] == marks[None]).mean(2) >= 0.8
+    group = np.arange(len(marks))
+    while ((lower := np.where(linked, group, len(marks)).min(1)) != group).any():
+        group = lower
+    first = linked.argmax(1)
+    assert got.pop(None) == (None, None, None)
+    assert got == {i: (first[i] if first[i] < i else None, linked[i, :-1].sum() - 1, group[i]) for i in range(len(marks))}
+    assert linked.sum() > 2 * len(marks) and len(set(group)) > 5
+
+
 def test_licences_match_whatever_case_punctuation_and_owner(spark):
     mit = "Copyright (c) 2020 Somebody\n\n" + licenses.MIT.upper().replace(",", " ,")
     rows = [(1, mit), (2, "text\nLicenced under the Apache Licence Version 2.0\nmore"), (3, None), (4, licenses.MIT + " not"), (5, "")]
