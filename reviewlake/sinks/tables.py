@@ -81,7 +81,7 @@ def replace_table(df: DataFrame, name: str, root: str, partition_by: tuple[str,
     namespace, table = _split(name)
     ensure_namespace(spark, namespace, root)
     location = f"{root.rstrip('/')}/{namespace}.db/{table}/v-{uuid.uuid4().hex}"
-    writer = df.write.format("parquet")
+    writer = df.write.format("parquet").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(location)

@@ -72,3 +72,16 @@ def test_erasing_from_snapshots(spark):
         publish.erase_from_snapshots(spark, root, erased)
         for feed, rows in scan_snapshots(spark, root).items():
             assert bag(rows.collect()) == bag(r for r in before[feed] if name[feed](r) not in gone)
+
+
+def test_erasure_does_not_shuffle_the_published_table(spark, monkeypatch):
+    plans, delete = [], publish.delete_rows
+
+    def noted(keys, name, root):
+        kept = spark.table(name).join(keys.distinct(), keys.columns, "left_anti")
+        plans.append(kept._jdf.queryExecution().executedPlan().toString())
+        return delete(keys, name, root)
+
+    monkeypatch.setattr(publish, "delete_rows", noted)
+    publish.erase_reviewers(spark, tables_dir("sf0.001"))
+    assert "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
