@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake import session
 from reviewlake.functions import is_star_rating, trim_whitespace
-from reviewlake.operators.pairs import pair_within
 from reviewlake.operators.ranking import top_k_per_group
 
+BLOCK_APPS = 1000  # apps, about, whose shared names one task counts with those of as many others
+
 
 def _star():
     return is_star_rating("rating")
@@ -46,31 +51,61 @@ def repeat_reviewers(deduped: DataFrame, min_rows: int = 3) -> DataFrame:
             .where(F.col("n") >= min_rows))
 
 
+def _shared_names(members: DataFrame, apps: DataFrame, min_shared: int) -> DataFrame:
+    """(block_a, place_a, block_b, place_b, shared): each two apps with at least `min_shared` names, once.
+
+    `apps` has a block and a place in it for every app. A name sends its places in two blocks to
+    the task that counts these blocks, which adds them to a table of app by app.
+    """
+    width = (apps.agg(F.max("place")).first()[0] or 0) + 1
+    held = session.materialize(members.join(apps, ["store", "app_id"]).groupBy("user_name", "block")
+                               .agg(F.collect_list("place").alias("places")), "audience-places")
+    a = held.select("user_name", F.col("block").alias("block_a"), F.col("places").alias("places_a"))
+    b = held.select("user_name", F.col("block").alias("block_b"), F.col("places").alias("places_b"))
+    together = (a.join(b, "user_name").where("block_a < block_b OR (block_a = block_b AND size(places_a) > 1)").drop("user_name")
+                .repartition("block_a", "block_b").sortWithinPartitions("block_a", "block_b"))
+
+    def counted(blocks: tuple[int, int], counts: np.ndarray) -> pa.RecordBatch:
+        one, two = np.nonzero((np.triu(counts, 1) if blocks[0] == blocks[1] else counts) >= min_shared)
+        columns = np.full(len(one), blocks[0]), one, np.full(len(one), blocks[1]), two, counts[one, two]
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["block_a", "place_a", "block_b", "place_b", "shared"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now = counts = None
+        for batch in batches:
+            for *blocks, ours, theirs in zip(*(batch[c].to_numpy(zero_copy_only=False) for c in ("block_a", "block_b", "places_a", "places_b")), strict=True):
+                if blocks != now:
+                    if now:
+                        yield counted(now, counts)
+                    now, counts = blocks, np.zeros((width, width), "i8")
+                counts[ours[:, None], theirs] += 1
+        if now:
+            yield counted(now, counts)
+
+    return together.mapInArrow(count, "block_a long, place_a long, block_b long, place_b long, shared long")
+
+
 def similar_audience_apps(reviews: DataFrame, k: int = 10, min_shared: int = 3) -> DataFrame:
     """For each app, the k apps whose reviewer-name sets overlap most (Jaccard).
 
-    Each name gives every pair of apps that it reviewed once; per-pair counts are
-    partially aggregated before the shuffle. The pairs of a name that reviewed
-    very many apps are made by many tasks.
+    Apps are dealt to blocks, and the names that each two apps share are counted block by
+    block, so the pairs of apps of a single name never become rows.
     """
     members = session.materialize(
         reviews.where(F.col("user_name").isNotNull() & F.col("app_id").isNotNull())
         .select("user_name", "store", "app_id").distinct(), "audience-members")
     sizes = members.groupBy("store", "app_id").agg(F.count(F.lit(1)).alias("size"))
-    shared = (pair_within(members, ["user_name"], ["store", "app_id"])
-              .select(F.col("a.store").alias("a_store"), F.col("a.app_id").alias("a_app"),
-                      F.col("b.store").alias("b_store"), F.col("b.app_id").alias("b_app"))
-              .groupBy("a_store", "a_app", "b_store", "b_app")
-              .agg(F.count(F.lit(1)).alias("shared"))
-              .where(F.col("shared") >= min_shared))
+    blocks = -(-sizes.count() // BLOCK_APPS) or 1
+    place = F.row_number().over(Window.partitionBy("block").orderBy("store", "app_id")) - 1
+    apps = session.materialize(sizes.withColumn("block", F.pmod(F.xxhash64("store", "app_id"), F.lit(blocks)))
+                               .withColumn("place", place), "audience-apps")
+    shared = session.materialize(_shared_names(members, apps, min_shared), "audience-shared")
     both = shared.unionByName(shared.select(
-        F.col("b_store").alias("a_store"), F.col("b_app").alias("a_app"),
-        F.col("a_store").alias("b_store"), F.col("a_app").alias("b_app"), "shared"))
-    sa = sizes.select(F.col("store").alias("a_store"), F.col("app_id").alias("a_app"),
-                      F.col("size").alias("a_size"))
-    sb = sizes.select(F.col("store").alias("b_store"), F.col("app_id").alias("b_app"),
-                      F.col("size").alias("b_size"))
-    scored = (both.join(sa, ["a_store", "a_app"]).join(sb, ["b_store", "b_app"])
+        F.col("block_b").alias("block_a"), F.col("place_b").alias("place_a"),
+        F.col("block_a").alias("block_b"), F.col("place_a").alias("place_b"), "shared"))
+    sa, sb = (apps.select(F.col("block").alias(f"block_{x}"), F.col("place").alias(f"place_{x}"), F.col("store").alias(f"{x}_store"),
+                          F.col("app_id").alias(f"{x}_app"), F.col("size").alias(f"{x}_size")) for x in "ab")
+    scored = (both.join(sa, ["block_a", "place_a"]).join(sb, ["block_b", "place_b"])
               .withColumn("jaccard", F.col("shared") / (F.col("a_size") + F.col("b_size") - F.col("shared"))))
     order = [F.col("jaccard").desc(), F.col("shared").desc(), F.col("b_store").asc(), F.col("b_app").asc()]
     return (top_k_per_group(scored, ["a_store", "a_app"], order, k)

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from reviewlake import schemas
-from reviewlake.operators import audience, search
+from reviewlake.operators import audience, reviewers, search
 from reviewlake.operators.shifts import rating_shifts, split_series
 from reviewlake.operators.terms import emerging_complaints
 from reviewlake.plans import reports
@@ -115,3 +115,16 @@ def test_search_reads_only_its_index(spark):
     rarity = math.log(1 + (4 - 1 + 0.5) / 1.5)
     fails = next(r.score for r in got if r.search == "fails")
     assert math.isclose(fails, rarity * 2.2 / (1 + 1.2 * (0.25 + 0.75 * 3 / 1.75)))
+
+
+def test_shared_audiences_across_blocks_of_apps(spark, monkeypatch):
+    monkeypatch.setattr(reviewers, "BLOCK_APPS", 3)
+    names = {f"a{i}": {f"u{n}" for n in range(60) if n % (i + 2) < 2} for i in range(10)}
+    given = [("", 1, user, FIRST, app) for app, users in names.items() for user in users]
+    got = reviewers.similar_audience_apps(reviews(spark, *given, *given[:50]), k=4, min_shared=5).collect()
+    want = set()
+    for app, users in names.items():
+        shared = [(len(users & theirs), len(users | theirs), other) for other, theirs in names.items() if other != app]
+        best = sorted((-n / whole, -n, other) for n, whole, other in shared if n >= 5)[:4]
+        want |= {(app, rank, other, -n, -jaccard) for rank, (jaccard, n, other) in enumerate(best, 1)}
+    assert {(r.app_id, r.rank, r.other_app, r.shared, r.jaccard) for r in got} == want and len(got) == len(want)
