@@ -40,5 +40,5 @@ def migrate_snapshots(spark: SparkSession, old_root: str, new_root: str) -> Data
     for feed in schemas.FEEDS:
         rows = scan_feed(spark, old_root, feed)
         if rows is not None:
-            write_raw_snapshot(rows, new_root, feed)
+            write_raw_snapshot(rows, new_root, feed, compression="gzip")
     return snapshot_records(spark, new_root)
