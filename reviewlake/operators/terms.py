@@ -46,56 +46,60 @@ def term_frequencies(reviews: DataFrame, stop_words: Sequence[str],
             .groupBy(*group_cols, "term").agg(F.count(F.lit(1)).alias("n")))
 
 
-def plural_targets(freqs: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
-    """(group..., term, n, target): a term ending in 's' but not 'ss' maps to the
-    term without the final 's' when that term also occurs, else to itself."""
-    group_cols = list(group_cols)
-    plural = F.col("term").endswith("s") & ~F.col("term").endswith("ss")
-    cand = freqs.select(*group_cols, "term", "n",
-                        F.when(plural, F.regexp_replace("term", "s$", "")).alias("base"))
-    vocab = freqs.select(*group_cols, F.col("term").alias("base"), F.lit(True).alias("known"))
-    m = join_null_safe(cand, vocab, group_cols + ["base"], "left")
-    return m.select(*group_cols, "term", "n",
-                    F.when(F.col("known"), F.col("base")).otherwise(F.col("term")).alias("target"))
+def _stem(word: Column) -> Column:
+    """A word ending in 's' but not 'ss' without that 's'; every other word as it is."""
+    plural = word.endswith("s") & ~word.endswith("ss")
+    return F.when(plural, F.left(word, F.length(word) - 1)).otherwise(word)
+
+
+def _term(stem: str, singular: str) -> Column:
+    """What the words of a stem fold into: the singular if it occurs, else the plural."""
+    return F.when(F.col(singular), F.col(stem)).otherwise(F.concat(stem, F.lit("s")))
 
 
 def fold_plurals(freqs: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     """Merge plural counts into their singular when both occur: (group..., term, n)."""
-    return (plural_targets(freqs, group_cols)
-            .groupBy(*group_cols, F.col("target").alias("term"))
-            .agg(F.sum("n").alias("n")))
+    stem = _stem(F.col("term"))
+    return (freqs.groupBy(*group_cols, stem.alias("stem"))
+            .agg(F.sum("n").alias("n"), F.bool_or(F.col("term") == stem).alias("singular"))
+            .select(*group_cols, _term("stem", "singular").alias("term"), "n"))
 
 
-def word_followers(reviews: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
-    """(group..., w1, w2, c): how often token w1 is followed by w2 within a review.
+def word_followers(reviews: DataFrame, stop_words: Sequence[str], group_cols: Sequence[str] = ()) -> DataFrame:
+    """(group..., s1, s2, singular, c): how often a word with stem s1 is followed by one with stem s2.
 
-    w2 is NULL for a review's last token, so every token occurrence is counted
-    exactly once as w1: summing c over w2 gives the token counts, and rows with
-    a w2 give the adjacent-pair counts. One tokenizer pass feeds both, and the
-    result (distinct pairs, far fewer than tokens) is written once to the shared
-    checkpoint folder so every later branch reads the small table.
+    Stop words are left out. s2 is NULL if a stop word or the review's end follows, so every
+    occurrence of a word is counted exactly once as s1: summing c over s2 gives the word counts,
+    and rows with an s2 give the adjacent-pair counts. All words of a stem fold into one term,
+    so pairs need no further folding; `singular` tells whether s1 itself occurred. One
+    tokenizer pass feeds all this, and the result is written once to the shared checkpoint
+    folder so every later branch reads the smaller table.
     """
+    stop = sorted({w.lower() for w in stop_words})
     # No filter on the tokens: it would move below this projection and tokenize again.
     toks = reviews.select(*group_cols, tokenize("review").alias("t"))
     following = F.slice("t", F.lit(2), F.greatest(F.size("t") - 1, F.lit(0)))
     # arrays_zip pads the shorter array with NULL: the last token gets w2 = NULL.
     pairs = F.arrays_zip(F.col("t").alias("w1"), following.alias("w2"))
-    counts = (toks.select(*group_cols, F.explode(pairs).alias("p"))
-              .groupBy(*group_cols, F.col("p.w1").alias("w1"), F.col("p.w2").alias("w2"))
-              .agg(F.count(F.lit(1)).alias("c")))
+    words = toks.select(*group_cols, F.explode(pairs).alias("p")).select(*group_cols, "p.w1", "p.w2")
+    if stop:
+        words = (words.where(~F.col("w1").isin(stop))
+                 .withColumn("w2", F.when(~F.col("w2").isin(stop), F.col("w2"))))
+    s1, s2 = _stem(F.col("w1")), _stem(F.col("w2"))
+    counts = (words.groupBy(*group_cols, s1.alias("s1"), s2.alias("s2"))
+              .agg(F.bool_or(F.col("w1") == s1).alias("singular"), F.count(F.lit(1)).alias("c")))
     return session.materialize(counts, "word-followers")
 
 
-def vocabulary(followers: DataFrame, stop_words: Sequence[str], group_cols: Sequence[str] = ()) -> DataFrame:
-    """Non-stop-word term counts with their plural-folding target, from `word_followers`.
+def vocabulary(followers: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
+    """Term counts with plurals folded, from `word_followers`: (group..., stem, term, n).
 
-    Written once to the shared checkpoint folder: folded counts, the word
-    mapping and the totals all read it.
+    Written once to the shared checkpoint folder: word counts, pair scores and totals all read it.
     """
-    stop = sorted({w.lower() for w in stop_words})
-    kept = followers.where(~F.col("w1").isin(stop)) if stop else followers
-    freqs = kept.groupBy(*group_cols, F.col("w1").alias("term")).agg(F.sum("c").alias("n"))
-    return session.materialize(plural_targets(freqs, group_cols), "vocabulary")
+    counts = (followers.groupBy(*group_cols, F.col("s1").alias("stem"))
+              .agg(F.sum("c").alias("n"), F.bool_or("singular").alias("singular")))
+    return session.materialize(counts.select(*group_cols, "stem", _term("stem", "singular").alias("term"), "n"),
+                               "vocabulary")
 
 
 def _adjacent_pairs(reviews: DataFrame, group_cols: Sequence[str]) -> DataFrame:
@@ -115,45 +119,42 @@ def _log_likelihood(k: Column, n: Column, x: Column) -> Column:
 
 def collocations(reviews: DataFrame, stop_words: Sequence[str], group_cols: Sequence[str] = (),
                  min_score: float = MIN_COLLOCATION_SCORE,
-                 followers: DataFrame | None = None, targets: DataFrame | None = None) -> DataFrame:
+                 followers: DataFrame | None = None, words: DataFrame | None = None) -> DataFrame:
     """Adjacent word pairs far more frequent than chance: (group..., term, n, score, w1, w2).
 
     Pairs are taken within one review before stop-word removal, pairs holding
     a stop word are dropped and both words are mapped through plural folding.
-    The score is Dunning's log-likelihood ratio.
+    The score is Dunning's log-likelihood ratio. A pair found c12 times, with a word found c
+    times among N, scores less than 2 * c12 * (ln(N / c) + 1), so most pairs are dropped before
+    the counts of their words are joined.
     """
     group_cols = list(group_cols)
-    stop = sorted({w.lower() for w in stop_words})
     if followers is None:
-        followers = word_followers(reviews, group_cols)
-    if targets is None:
-        targets = vocabulary(followers, stop_words, group_cols)
-    folded = targets.groupBy(*group_cols, F.col("target").alias("term")).agg(F.sum("n").alias("n"))
-    mapping = targets.select(*group_cols, "term", "target")
-    raw = followers.where(F.col("w2").isNotNull())
-    if stop:
-        raw = raw.where(~F.col("w1").isin(stop) & ~F.col("w2").isin(stop))
-    m1 = mapping.select(*group_cols, F.col("term").alias("w1"), F.col("target").alias("f1"))
-    m2 = mapping.select(*group_cols, F.col("term").alias("w2"), F.col("target").alias("f2"))
-    raw = join_null_safe(join_null_safe(raw, m1, group_cols + ["w1"]), m2, group_cols + ["w2"])
-    c12 = raw.groupBy(*group_cols, F.col("f1").alias("w1"), F.col("f2").alias("w2")).agg(
-        F.sum("c").alias("c12"))
-    c1 = folded.select(*group_cols, F.col("term").alias("w1"), F.col("n").alias("c1"))
-    c2 = folded.select(*group_cols, F.col("term").alias("w2"), F.col("n").alias("c2"))
-    s = join_null_safe(join_null_safe(c12, c1, group_cols + ["w1"]), c2, group_cols + ["w2"])
+        followers = word_followers(reviews, stop_words, group_cols)
+    if words is None:
+        words = vocabulary(followers, group_cols)
+    pairs = followers.where(F.col("s2").isNotNull()).select(*group_cols, "s1", "s2", F.col("c").alias("c12"))
     if group_cols:
-        totals = folded.groupBy(*group_cols).agg(F.sum("n").alias("N"))
-        s = join_null_safe(s, totals, group_cols)
+        # Written, so that its size is known and the pairs need not be shuffled by group.
+        totals = session.materialize(words.groupBy(*group_cols).agg(F.sum("n").alias("N")), "group-totals")
+        pairs = join_null_safe(pairs, totals, group_cols)
     else:
         # One corpus-wide total: a single number, carried as a literal.
-        s = s.withColumn("N", F.lit(folded.agg(F.sum("n")).first()[0] or 0).cast("long"))
+        pairs = pairs.withColumn("N", F.lit(words.agg(F.sum("n")).first()[0] or 0).cast("long"))
+    first = words.select(*group_cols, F.col("stem").alias("s1"), F.col("term").alias("w1"), F.col("n").alias("c1"))
+    second = words.select(*group_cols, F.col("stem").alias("s2"), F.col("term").alias("w2"), F.col("n").alias("c2"))
+
+    def may_reach(count: str) -> Column:
+        return 2 * F.col("c12") * (F.log(F.col("N") / F.col(count)) + 1) > min_score - 1  # 1 for rounding
+
+    pairs = join_null_safe(pairs.where(may_reach("c12")), first, group_cols + ["s1"]).where(may_reach("c1"))
+    s = join_null_safe(pairs, second, group_cols + ["s2"])
     k12, k1, k2, N = (F.col("c12").cast("double"), F.col("c1").cast("double"),
                       F.col("c2").cast("double"), F.col("N").cast("double"))
     p = F.try_divide(k2, N)
     p1 = F.try_divide(k12, k1)
     p2 = F.try_divide(k2 - k12, N - k1)
-    score = -2 * (_log_likelihood(k12, k1, p) + _log_likelihood(k2 - k12, N - k1, p)
-                  - _log_likelihood(k12, k1, p1) - _log_likelihood(k2 - k12, N - k1, p2))
+    score = -2 * (_log_likelihood(k2, N, p) - _log_likelihood(k12, k1, p1) - _log_likelihood(k2 - k12, N - k1, p2))
     score = F.when((N <= k1) | (N <= k2), F.lit(0.0)).otherwise(score)
     return (s.select(*group_cols, "w1", "w2", F.col("c12").alias("n"), score.alias("score"),
                      p1.alias("p1"), F.when(N > k1, p2).alias("p2"))
@@ -169,10 +170,10 @@ def top_terms(reviews: DataFrame, stop_words: Sequence[str], k: int = 200,
     count is subtracted from both of its words and counts <= 0 are dropped.
     """
     group_cols = list(group_cols)
-    followers = word_followers(reviews, group_cols)
-    targets = vocabulary(followers, stop_words, group_cols)
-    folded = targets.groupBy(*group_cols, F.col("target").alias("term")).agg(F.sum("n").alias("n"))
-    coll = collocations(reviews, stop_words, group_cols, followers=followers, targets=targets)
+    followers = word_followers(reviews, stop_words, group_cols)
+    folded = vocabulary(followers, group_cols)
+    coll = collocations(reviews, stop_words, group_cols, followers=followers, words=folded)
+    coll = session.materialize(coll, "collocations")  # read three times below
     used = (coll.select(*group_cols, F.col("w1").alias("term"), "n")
             .unionByName(coll.select(*group_cols, F.col("w2").alias("term"), "n"))
             .groupBy(*group_cols, "term").agg(F.sum("n").alias("used")))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from reviewlake import schemas
 from reviewlake.operators import terms
 from reviewlake.plans.reference_sql import ENGLISH_STOP_WORDS
@@ -41,3 +43,24 @@ def test_top_terms_per_group(spark):
     r = _reviews(spark, ["alpha alpha beta"], app="a").unionByName(_reviews(spark, ["gamma"], app=None))
     top = {(x.app_id, x.term): x.rank for x in terms.top_terms(r, STOP, k=1, group_cols=["store", "app_id"]).collect()}
     assert top == {("a", "alpha"): 1, (None, "gamma"): 1}
+
+
+def test_pairs_are_stored_folded_and_without_stop_words(spark):
+    r = _reviews(spark, ["login errors", "logins error", "the login and error", "glass"])
+    got = {(x.s1, x.s2): (x.singular, x.c) for x in terms.word_followers(r, STOP).collect()}
+    assert got == {("login", "error"): (True, 2), ("login", None): (True, 1), ("error", None): (True, 3),
+                   ("glass", None): (True, 1)}
+
+
+def test_early_filter_loses_no_collocation(spark):
+    rng = random.Random(5)
+    vocabulary = [f"word{i}" for i in range(60)] + [f"word{i}s" for i in range(0, 60, 3)]
+    texts = [" ".join(rng.choices(vocabulary, range(len(vocabulary), 0, -1), k=6)) for _ in range(600)]
+    texts += ["rare couple"] * 3 + ["word1 partner"] * 9 + ["lone pair"] * 2
+    r = _reviews(spark, texts)
+    for group in ([], ["app_id"]):
+        every = terms.collocations(r, STOP, group, min_score=-1e9).collect()
+        for least in (2.0, 30.0):
+            want = {(x.term, x.n) for x in every if x.score > least}
+            assert want and {(x.term, x.n) for x in terms.collocations(r, STOP, group, min_score=least).collect()} == want
+            assert len(want) < len(every)
