@@ -128,3 +128,16 @@ def test_shared_audiences_across_blocks_of_apps(spark, monkeypatch):
         best = sorted((-n / whole, -n, other) for n, whole, other in shared if n >= 5)[:4]
         want |= {(app, rank, other, -n, -jaccard) for rank, (jaccard, n, other) in enumerate(best, 1)}
     assert {(r.app_id, r.rank, r.other_app, r.shared, r.jaccard) for r in got} == want and len(got) == len(want)
+
+
+def test_index_counts_words_in_files_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(search, "WORDS_PER_FILE", 4)
+    texts = ["lag lag server", "server lag server down", "Lag", "", None, "b a b a b"]
+    given = spark.createDataFrame([("google", "a", str(i), None, t) for i, t in enumerate(texts)],
+                                  "store string, app_id string, user_name string, review_date timestamp, review string")
+    search.build_index(given, "t_search.counted", tempfile.mkdtemp(prefix="reviewlake-tests-"))
+    words = spark.table("t_search.counted_words")
+    got = words.join(spark.table("t_search.counted_documents"), "doc").select("user_name", "term", "n", "length").collect()
+    want = {(str(i), w, t.lower().split().count(w), len(t.split())) for i, t in enumerate(texts) if t for w in t.lower().split()}
+    assert sorted(map(tuple, got)) == sorted(want)
+    assert len(words.inputFiles()) > 2
