@@ -23,11 +23,25 @@ from reviewlake.operators.ranking import join_null_safe, top_k_per_group
 MIN_COLLOCATION_SCORE = 30.0
 _EPS = 1e-10
 
+# Bytes of text that one part of the token table covers, and how many of them may belong to
+# texts over LONG_TEXT bytes. Parquet stores a repeated text once while the different texts
+# fit in a megabyte; beyond that, long ones cost many times their length.
+TOKEN_PART_BYTES, LONG_PART_BYTES, LONG_TEXT = 4 << 20, 3 << 18, 500
+
 
 def tokenize_reviews(reviews: DataFrame) -> DataFrame:
-    """One row per token: store, app_id, review, pos (0-based), token."""
-    return reviews.select("store", "app_id", "review",
-                          F.posexplode(tokenize("review")).alias("pos", "token"))
+    """One row per token: store, app_id, review, pos (0-based), token.
+
+    Every token repeats its review's text, so the rows grow with the square of a text's
+    length. The reviews are spread over small parts that start with their longest texts,
+    which keeps the stored table in proportion to the texts. One pass adds up their sizes first.
+    """
+    texts = reviews.select("store", "app_id", "review")
+    size = F.octet_length("review")
+    total, long = texts.agg(F.sum(size), F.sum(F.when(size > LONG_TEXT, size))).first()
+    parts = max((total or 0) // TOKEN_PART_BYTES, (long or 0) // LONG_PART_BYTES) + 1
+    return (texts.repartition(parts).sortWithinPartitions(size.desc())
+            .select("store", "app_id", "review", F.posexplode(tokenize("review")).alias("pos", "token")))
 
 
 def _terms(reviews: DataFrame, stop_words: Sequence[str], group_cols: Sequence[str],

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from reviewlake import schemas
 from reviewlake.operators import terms
 from reviewlake.plans.reference_sql import ENGLISH_STOP_WORDS
@@ -64,3 +66,15 @@ def test_early_filter_loses_no_collocation(spark):
             want = {(x.term, x.n) for x in every if x.score > least}
             assert want and {(x.term, x.n) for x in terms.collocations(r, STOP, group, min_score=least).collect()} == want
             assert len(want) < len(every)
+
+
+def test_token_table_stores_each_text_about_once(spark, tmp_path):
+    # Made-up reviews: many short texts, then some long ones, all different.
+    words = F.expr("transform(sequence(1, if(id < 10000, 14, 1000)), "
+                   "i -> concat('w', substr(md5(concat(id, ' ', i)), 1, 5)))")
+    r = spark.range(0, 10300, 1, 1).select(
+        F.array_join(words, " ").alias("review"), F.lit("a").alias("app_id"), F.lit("google").alias("store"))
+    terms.tokenize_reviews(r).write.parquet(str(tmp_path / "tokens"))
+    assert spark.read.parquet(str(tmp_path / "tokens")).count() == 10000 * 14 + 300 * 1000
+    written = sum(f.stat().st_size for f in (tmp_path / "tokens").glob("*.parquet"))
+    assert written < 4 * r.agg(F.sum(F.length("review"))).first()[0]
